@@ -5,6 +5,7 @@ The data folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -50,6 +51,8 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 9) if not math.isnan(v) else "nan"
     if isinstance(v, (list, tuple)):

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickpath.operators import approx
 from clickpath.operators import categories as cat
+from clickpath.operators import graph
 from clickpath.operators import pageflow as pf
 from clickpath.operators import profile as prof
 from clickpath.operators import sessions as ses
@@ -228,3 +230,38 @@ def category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_page_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most likely next page of every page and its probability."""
     return prof.next_page_model(read_actions(spark, data_dir))
+
+
+def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of pages in the weighted graph of observed transitions."""
+    return graph.page_rank(transition_counts(spark, data_dir))
+
+
+def page_hubs_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hub and authority scores of pages in the weighted transition graph."""
+    return graph.hubs_authorities(transition_counts(spark, data_dir))
+
+
+def approx_distinct_sessions_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct clicking sessions per category (HyperLogLog++)."""
+    return approx.approx_distinct_sessions_per_category(read_actions(spark, data_dir))
+
+
+def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per logged day (HyperLogLog++)."""
+    return approx.approx_distinct_users_per_day(read_actions(spark, data_dir))
+
+
+def approx_frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search terms making up at least 1% of searches, with their shares."""
+    return approx.frequent_keywords(read_actions(spark, data_dir))
+
+
+def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of rows per session."""
+    return approx.session_length_quantiles(read_actions(spark, data_dir))
+
+
+def sampled_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default-path conversion estimated on a 10% sample of sessions."""
+    return approx.sampled_page_conversion(read_actions(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.operators import approx
 from clickpath.operators import categories as cat
-from clickpath.operators import graph
+from clickpath.operators import graph, models
 from clickpath.operators import pageflow as pf
 from clickpath.operators import profile as prof
 from clickpath.operators import sessions as ses
@@ -265,3 +265,13 @@ def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataF
 def sampled_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default-path conversion estimated on a 10% sample of sessions."""
     return approx.sampled_page_conversion(read_actions(spark, data_dir))
+
+
+def session_pay_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's chance to pay, scored from its first rows by a logistic model."""
+    return models.session_pay_propensity(read_actions(spark, data_dir))
+
+
+def session_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour segments of sessions by k-means on their action mix and page use."""
+    return models.session_clusters(read_actions(spark, data_dir))

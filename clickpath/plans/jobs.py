@@ -9,6 +9,7 @@ read back, so the caller's action never recomputes the job.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +85,10 @@ def ingest_landed(lines: DataFrame, table_path: str, rejected_path: str, quarant
         .parquet(table_path)
     )
     stored = spark.read.schema(loaded.schema).option("basePath", table_path).parquet(table_path)
-    return stored.join(lines.select("file_name").distinct(), "file_name", "left_semi").select(*LOADED_COLUMNS)
+    accepted = lines.select("file_name").distinct().join(
+        spark.read.parquet(rejected_path).select("file_name"), "file_name", "left_anti"
+    )
+    return stored.join(accepted, "file_name", "left_semi").select(*LOADED_COLUMNS)
 
 
 def deduplicate(actions: DataFrame, path: str) -> DataFrame:
@@ -188,13 +192,19 @@ def per_file_job(lines: DataFrame, kind: str, table_path: str, text_path: str) -
 # ---------------------------------------------------------------- jobs over a data folder
 
 
+def source_tag(data_dir: str) -> str:
+    """A short stable name for a data folder, so each source keeps its own tables."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files of ``data_dir`` into the typed table; report rejects."""
+    tag = source_tag(data_dir)
     return ingest_landed(
         read_landed_lines(spark, data_dir),
-        table_dir(spark, "landed_actions"),
-        table_dir(spark, "rejected_files"),
-        table_dir(spark, "quarantined_lines"),
+        table_dir(spark, f"landed_actions/source={tag}"),
+        table_dir(spark, f"rejected_files/source={tag}"),
+        table_dir(spark, f"quarantined_lines/source={tag}"),
     )
 
 
@@ -243,7 +253,7 @@ def upsert_daily_category_counts(spark: SparkSession, data_dir: str) -> DataFram
     The writable copy lives under the shared folder; on the first run it is
     seeded from the data folder's table, later runs upsert into it in place.
     """
-    target = table_dir(spark, DAILY_COUNTS)
+    target = table_dir(spark, f"{DAILY_COUNTS}/source={source_tag(data_dir)}")
     stored = spark.read.parquet(target) if exists(spark, target) else read_daily_counts(spark, data_dir)
     return upsert_daily_counts(read_actions(spark, data_dir), stored, target)
 

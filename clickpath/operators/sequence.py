@@ -6,7 +6,7 @@ each row and the page of the row after it. The plain plan,
 task. One crawler session may hold a large share of the log, so that task
 would sort a large share of the data alone.
 
-This operator never puts a group in one task:
+For a group too large for one task, this operator never puts it in one task:
 
 1. ``repartitionByRange`` on (group keys, order keys). Spark samples the keys
    and cuts the sorted order into balanced ranges, so a hot session is split
@@ -38,6 +38,9 @@ _POS = "_local_pos"
 _STEP = "step"
 _LAST = "is_last"
 
+# Rows above which one group is split across tasks instead of sorted by one task.
+DEFAULT_HOT_ROWS = 2_000_000
+
 
 def next_name(c: str) -> str:
     return f"next_{c}"
@@ -48,14 +51,41 @@ def sequence_rows(
     keys: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str] = (),
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group in order and attach the next row's values.
 
     Returns ``keys + order + carry`` plus ``step`` (1..k within the group),
     ``is_last`` (true on the group's final row) and ``next_<c>`` for every
     carried column (NULL on the final row).
+
+    Group sizes are measured first (one aggregate with partial aggregation).
+    Groups of more than ``hot_rows`` rows (default: the session setting
+    ``clickpath.sequence.hotGroupRows``, else 2,000,000) take the range-split
+    plan of ``sequence_rows_ranged``; all other groups take one plain window
+    each. At most total/hot_rows groups can be hot, which bounds the broadcast
+    list of hot keys.
     """
     keys, order, carry = list(keys), list(order), list(carry)
+    if hot_rows is None:
+        hot_rows = int(rows.sparkSession.conf.get("clickpath.sequence.hotGroupRows", str(DEFAULT_HOT_ROWS)))
+    hot = rows.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys)
+    if hot.isEmpty():
+        return sequence_rows_simple(rows, keys, order, carry)
+    hot = F.broadcast(hot)
+    hot_part = sequence_rows_ranged(rows.join(hot, keys, "left_semi"), keys, order, carry)
+    cold_part = sequence_rows_simple(rows.join(hot, keys, "left_anti"), keys, order, carry)
+    return hot_part.unionByName(cold_part)
+
+
+def sequence_rows_ranged(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """The range-split plan for large groups (see the module notes)."""
+    keys, order, carry = list(keys), list(order), list(carry)
     cols = keys + order + [c for c in carry if c not in keys + order]
     sort_cols = keys + order
 

@@ -18,48 +18,63 @@ from clickpath.schema import LINE_FIELDS, NUMERIC_FIELDS
 
 N_FIELDS = len(LINE_FIELDS)
 _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_POSITION = {name: i for i, (name, _) in enumerate(LINE_FIELDS)}
 
 
-def _field(i: int) -> Column:
-    return F.get(F.col("_fields"), i)
+def _numbers_in_place() -> str:
+    """One pattern for a whole line: the integer fields hold integers, others anything."""
+    number = "[+-]?[0-9]+"
+    other = "[^\t]*"
+    parts = [number if name in NUMERIC_FIELDS else other for name, _ in LINE_FIELDS]
+    return "^" + "\t".join(parts) + "(\t[\\s\\S]*)?\\z"
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``_fields``: the line without one trailing CR, split on every tab."""
-    clean = F.regexp_replace(F.col("line"), r"\r\z", "")
-    return lines.withColumn("_fields", F.split(clean, "\t", -1))
+_ENOUGH_FIELDS = "^([^\t]*\t){%d}" % (N_FIELDS - 1)
+_NUMBERS_IN_PLACE = _numbers_in_place()
 
 
-def _typed_field(i: int, name: str) -> Column:
-    raw = _field(i)
-    return raw.try_cast("long") if name in NUMERIC_FIELDS else raw
+def _clean(line: Column) -> Column:
+    return F.regexp_replace(line, r"\r\z", "")
 
 
-def _number_ok(name: str) -> Column:
-    i = [n for n, _ in LINE_FIELDS].index(name)
-    raw = _field(i)
-    return raw.rlike(_INTEGER_TEXT) & raw.try_cast("long").isNotNull()
+def _fields(line: Column) -> Column:
+    return F.split(_clean(line), "\t", -1)
+
+
+def _reason(line: Column) -> Column:
+    """NULL for a valid line, else 'fields' (under 13 fields) or 'number'.
+
+    The field count and the number formats are two regular expressions over
+    the whole line, so the check stays cheap wherever the optimizer copies it
+    (a filter on the reason is pushed into the scan). Only a line holding a
+    run of 19 or more digits, which may overflow 64 bits, is split and cast.
+    """
+    clean = _clean(line)
+    f = _fields(line)
+    in_range = F.lit(True)
+    for name in NUMERIC_FIELDS:
+        in_range = in_range & F.get(f, _POSITION[name]).try_cast("long").isNotNull()
+    return (
+        F.when(~clean.rlike(_ENOUGH_FIELDS), F.lit("fields"))
+        .when(~clean.rlike(_NUMBERS_IN_PLACE), F.lit("number"))
+        .when(clean.rlike("[0-9]{19}") & ~in_range, F.lit("number"))
+    )
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``reason``: NULL when valid, else 'fields' or 'number'."""
-    split = split_lines(lines)
-    numbers_ok = F.lit(True)
-    for name in NUMERIC_FIELDS:
-        numbers_ok = numbers_ok & _number_ok(name)
-    reason = F.when(F.size("_fields") < N_FIELDS, F.lit("fields")).when(~numbers_ok, F.lit("number"))
-    return split.withColumn("reason", reason)
+    return lines.withColumn("reason", _reason(F.col("line")))
 
 
 def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Valid lines typed by position, and ``reason`` for the others (fields NULL)."""
-    checked = check_lines(lines)
+    checked = lines.select(*keep, _fields(F.col("line")).alias("_f"), _reason(F.col("line")).alias("reason"))
     valid = F.col("reason").isNull()
-    return checked.select(
-        *keep,
-        *[F.when(valid, _typed_field(i, name)).alias(name) for i, (name, _) in enumerate(LINE_FIELDS)],
-        "reason",
-    )
+    typed = []
+    for i, (name, _) in enumerate(LINE_FIELDS):
+        raw = F.get(F.col("_f"), i)
+        typed.append(F.when(valid, raw.try_cast("long") if name in NUMERIC_FIELDS else raw).alias(name))
+    return checked.select(*keep, *typed, "reason")
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
@@ -83,7 +98,13 @@ def loadable_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line
     The failing files are found with one aggregate and removed with an anti
     join; Spark sizes that join at run time (broadcast when the set is small).
     """
-    parsed = parse_lines(lines, keep)
-    bad = parsed.where(F.col("reason").isNotNull()).select("file_name").distinct()
-    good = parsed.where(F.col("reason").isNull()).join(bad, "file_name", "left_anti")
+    parsed = parse_lines(lines, tuple(dict.fromkeys(("file_name", *keep))))
+    bad = (
+        parsed.groupBy("file_name")
+        .agg(F.count_if(F.col("reason").isNotNull()).alias("bad"))
+        .where(F.col("bad") > 0)
+        .select("file_name")
+    )
+    # Every line of a file without a bad line is valid, so no row filter is needed.
+    good = parsed.join(bad, "file_name", "left_anti")
     return good.select(*keep, *[name for name, _ in LINE_FIELDS])

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from clickpath.operators.sequence import sequence_rows, sequence_rows_simple
+from clickpath.operators.sequence import sequence_rows, sequence_rows_ranged, sequence_rows_simple
 
 COLS = ["session_id", "step", "page_id", "is_last", "next_page_id"]
 
@@ -27,20 +27,22 @@ def random_rows(seed: int, hot: int):
 def test_matches_plain_window(spark, seed, hot):
     df = spark.createDataFrame(random_rows(seed, hot), "session_id string, action_time string, seq long, page_id long")
     args = (["session_id"], ["action_time", "seq"], ["page_id"])
-    got = sorted(tuple(r) for r in sequence_rows(df, *args).select(COLS).collect())
     want = sorted(tuple(r) for r in sequence_rows_simple(df, *args).select(COLS).collect())
-    assert got == want
+    assert sorted(tuple(r) for r in sequence_rows_ranged(df, *args).select(COLS).collect()) == want
+    # A low threshold sends the large group down the range-split plan.
+    assert sorted(tuple(r) for r in sequence_rows(df, *args, hot_rows=50).select(COLS).collect()) == want
+    assert sorted(tuple(r) for r in sequence_rows(df, *args).select(COLS).collect()) == want
 
 
 def test_hot_group_spans_partitions(spark):
     df = spark.createDataFrame(random_rows(4, 3000), "session_id string, action_time string, seq long, page_id long")
-    seq = sequence_rows(df, ["session_id"], ["action_time", "seq"], ["page_id"])
+    seq = sequence_rows(df, ["session_id"], ["action_time", "seq"], ["page_id"], hot_rows=100)
     steps = [r.step for r in seq.where("session_id = 's3'").collect()]
     assert sorted(steps) == list(range(1, 3001))
 
 
 def test_plan_has_no_python_and_splits_by_range(spark):
     df = spark.createDataFrame(random_rows(5, 10), "session_id string, action_time string, seq long, page_id long")
-    plan = sequence_rows(df, ["session_id"], ["action_time", "seq"], ["page_id"])._jdf.queryExecution().executedPlan().toString()
+    plan = sequence_rows_ranged(df, ["session_id"], ["action_time", "seq"], ["page_id"])._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" in plan
     assert "Python" not in plan

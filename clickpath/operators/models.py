@@ -130,5 +130,5 @@ def session_clusters(actions: DataFrame, k: int = 5, seed: int = 7) -> DataFrame
     )
     model = pipeline.fit(feats)
     return model.transform(feats).select(
-        "session_id", F.col("cluster").cast("long").alias("cluster"), "actions", *SEGMENT_FEATURES[1:]
+        "session_id", F.col("cluster").cast("long").alias("cluster"), "actions", *SEGMENT_FEATURES
     )

@@ -213,6 +213,11 @@ def quarantine_action_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(landed.quarantine_lines(read_landed_lines(spark, data_dir)), table_dir(spark, "quarantined_lines"))
 
 
+def rejected_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files with malformed lines, and how many each has; such files do not load."""
+    return landed.rejected_files(read_landed_lines(spark, data_dir))
+
+
 def repeated_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files that repeat an earlier file, with the original's name."""
     return files.repeated_files(read_landed_lines(spark, data_dir))

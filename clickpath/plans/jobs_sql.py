@@ -38,6 +38,10 @@ INGEST_ACTION_LOG_SQL = f"WITH {_CHECKED} SELECT * FROM loaded"
 QUARANTINE_ACTION_LINES_SQL = f"""WITH {_CHECKED}
 SELECT file_name, line_no, line, reason FROM checked WHERE reason IS NOT NULL"""
 
+REJECTED_LANDED_FILES_SQL = f"""WITH {_CHECKED}
+SELECT file_name, count(*) FILTER (WHERE reason IS NOT NULL) AS malformed_lines
+FROM checked GROUP BY file_name HAVING count(*) FILTER (WHERE reason IS NOT NULL) > 0"""
+
 _FILE_TYPE = """CASE WHEN click_category_id <> -1 THEN 'click'
          WHEN order_category_ids <> 'null' THEN 'order'
          WHEN pay_category_ids <> 'null' THEN 'pay' END"""

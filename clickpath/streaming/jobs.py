@@ -283,10 +283,22 @@ def run_hourly_clicks(spark: SparkSession, source_dir: str, checkpoint_dir: str,
     Update mode upserts a window's count while it is open; once the watermark
     passes the window's end Spark drops its state, so its row is final.
     """
-    _drain(
-        hourly_clicks(landed_line_stream(spark, source_dir))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_upsert(["window_start", "category_id"], result_root))
-    )
+    # With a single stateful operator, late lines are judged against the
+    # watermark of the batch itself (the greatest event time of all earlier
+    # batches minus the delay), not the one before it.
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        _drain(
+            hourly_clicks(landed_line_stream(spark, source_dir))
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(_upsert(["window_start", "category_id"], result_root))
+        )
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
     return state.read_latest(spark, result_root, WINDOW_SCHEMA)

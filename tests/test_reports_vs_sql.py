@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_dir, duck_for
+from compare import assert_same_rows, duck_for
+from conftest import data_dir
 
 from clickpath.plans import jobs, jobs_sql, reports, reports_sql
 

@@ -53,6 +53,16 @@ def page_visits(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return actions.groupBy(*keys, "page_id").agg(F.count("*").alias("visits"))
 
 
+def path_actions(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH) -> DataFrame:
+    """Rows on a page of ``path`` (page ids compared as 64-bit integers): the visit denominator's input."""
+    return actions.where(F.col("page_id").isin(sorted({int(p) for p in path})))
+
+
+def path_transitions(transitions: DataFrame, edges: DataFrame) -> DataFrame:
+    """Transitions that are a step of the path (a semi join with its small edge list)."""
+    return transitions.join(F.broadcast(edges), ["from_page", "to_page"], "left_semi")
+
+
 def conversion_rates(step_counts: DataFrame) -> DataFrame:
     """``rate = transitions / visits`` as an unrounded double."""
     return step_counts.withColumn("rate", F.col("transitions") / F.col("visits"))
@@ -99,12 +109,10 @@ def page_conversion(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH) -> D
     """Single-hop conversion of each step of ``path``: transitions, visits, rate."""
     spark = actions.sparkSession
     edges = path_edges(spark, path)
-    pages = sorted({int(p) for p in path})
-    transitions = page_transitions(actions)
-    # The path is a parameter, so its edge list is small; broadcast it into a
-    # semi join that cuts the transitions before they are counted.
-    transitions = transitions.join(F.broadcast(edges), ["from_page", "to_page"], "left_semi")
-    visits = page_visits(actions.where(F.col("page_id").isin(pages)))
+    # The path is a parameter, so its edge list is small; it is broadcast into
+    # a semi join that cuts the transitions before they are counted.
+    transitions = path_transitions(page_transitions(actions), edges)
+    visits = page_visits(path_actions(actions, path))
     out = step_conversion(transitions, visits, edges)
     return out.select("from_page", "to_page", "transitions", "visits", "rate")
 

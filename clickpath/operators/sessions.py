@@ -18,6 +18,11 @@ def click_actions(actions: DataFrame) -> DataFrame:
     return actions.where(has_click()).select(click_category().alias("category_id"), "session_id")
 
 
+def clicks_in_categories(clicks: DataFrame, categories: DataFrame) -> DataFrame:
+    """Clicks on one of ``categories`` (at most the top-n list, so it is broadcast)."""
+    return clicks.join(F.broadcast(categories.select("category_id")), "category_id", "left_semi")
+
+
 def session_click_counts(clicks: DataFrame) -> DataFrame:
     """Clicks per (category_id, session_id); two key columns, so 'a_b' stays one session."""
     return clicks.groupBy("category_id", "session_id").agg(F.count("*").alias("click_count"))
@@ -42,8 +47,8 @@ def top_sessions_per_category(
     top-category table has at most ``n_categories`` rows, so it is broadcast
     into a semi join that drops other clicks before the count.
     """
-    top = top_categories(actions, n_categories).select("category_id")
-    clicks = click_actions(actions).join(F.broadcast(top), "category_id", "left_semi")
+    top = top_categories(actions, n_categories)
+    clicks = clicks_in_categories(click_actions(actions), top)
     return rank_sessions(session_click_counts(clicks), n_sessions)
 
 

@@ -11,7 +11,7 @@ valid; the parse is one projection plus an anti join with the failing files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath.schema import LINE_FIELDS, NUMERIC_FIELDS
@@ -108,3 +108,53 @@ def loadable_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line
     # Every line of a file without a bad line is valid, so no row filter is needed.
     good = parsed.join(bad, "file_name", "left_anti")
     return good.select(*keep, *[name for name, _ in LINE_FIELDS])
+
+
+def read_log_lines(spark, path: str) -> DataFrame:
+    """Raw tab-separated log files as landed lines: file_name, line_no, line, landed_at.
+
+    ``spark.read.text`` splits large files into blocks read by separate tasks.
+    A line's number is its position in its block plus the lines of the file's
+    earlier blocks: the per-block line counts form a table with one row per
+    block, whose running sum per file gives each block's offset. landed_at is
+    the file's modification time.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+    )
+    blocks = raw.groupBy("file_name", "_block").agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return raw.join(blocks, ["file_name", "_block"]).select(
+        "file_name",
+        (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
+        "line",
+        "landed_at",
+    )
+
+
+def parse_actions(lines: DataFrame) -> DataFrame:
+    """Landed lines to the typed action table; a malformed line fails the job.
+
+    This is the strict load of one log: any malformed line raises an error
+    naming its file and line, whichever columns the caller reads, because the
+    check sits in a filter that Catalyst cannot prune away. ``seq`` is
+    (file_name, line_no), which orders rows as they stand in the files.
+    """
+    parsed = parse_lines(lines, keep=("file_name", "line_no"))
+    guard = F.when(
+        F.col("reason").isNotNull(),
+        F.raise_error(
+            F.concat(
+                F.lit("malformed line "), F.col("line_no").cast("string"), F.lit(" in "),
+                F.col("file_name"), F.lit(": "), F.col("reason"),
+            )
+        ),
+    ).otherwise(F.lit(True))
+    return parsed.where(guard).select(
+        *[name for name, _ in LINE_FIELDS], F.struct("file_name", "line_no").alias("seq")
+    )

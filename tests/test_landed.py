@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from clickpath.sources import landed
 
 GOOD = ["2024-01-01", "1", "s1", "1", "2024-01-01 10:00:00", "null", "-1", "-1", "null", "null", "null", "null", "1"]
@@ -58,3 +60,29 @@ def test_a_bad_line_rejects_its_file_only(spark):
     assert sorted(r.file_name for r in loaded.collect()) == ["good", "good"]
     rejected = [tuple(r) for r in landed.rejected_files(bad.unionByName(good)).collect()]
     assert rejected == [("bad", 1)]
+
+
+def test_text_files_round_trip(spark, tmp_path):
+    from builders import golden
+
+    from clickpath.schema import LINE_FIELDS
+
+    log = golden(spark)
+    names = [n for n, _ in LINE_FIELDS]
+    text = log.select(F.concat_ws("\t", *[F.col(n).cast("string") for n in names]).alias("value"), "seq")
+    out = str(tmp_path / "log")
+    text.orderBy("seq").coalesce(1).select("value").write.text(out)
+    lines = landed.read_log_lines(spark, out)
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == list(range(1, 14))
+    parsed = landed.parse_actions(lines)
+    got = sorted(tuple(r) for r in parsed.select(*names).collect())
+    assert got == sorted(tuple(r) for r in log.select(*names).collect())
+
+
+def test_strict_parse_fails_on_a_bad_line_even_when_unread(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    lines = lines_df(spark, [line(), line(f12="x")])
+    with pytest.raises(PySparkException):
+        landed.parse_actions(lines).select("session_id").collect()

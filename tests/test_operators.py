@@ -160,3 +160,21 @@ def test_repartitioning_changes_nothing(spark):
     log = golden(spark)
     base = sorted(tuples(pf.page_conversion(log)))
     assert sorted(tuples(pf.page_conversion(log.repartition(7, "seq")))) == base
+
+
+def test_pairs_are_rows_minus_sessions_and_rates_in_unit_interval(spark):
+    log = golden(spark)
+    sessions = log.select("session_id").distinct().count()
+    assert pf.page_transitions(log).count() == log.count() - sessions
+    rates = [r.rate for r in pf.page_transition_rates(log).collect()]
+    assert rates and all(0 < r <= 1 for r in rates)
+
+
+def test_plans_stay_in_the_jvm(spark):
+    log = golden(spark)
+    for df in (cat.top_categories(log), ses.top_sessions_per_category(log), pf.page_conversion(log)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "ArrowEval" not in plan
+    q2 = ses.top_sessions_per_category(log)
+    q2.collect()
+    assert "WindowGroupLimit" in q2._jdf.queryExecution().executedPlan().toString()

@@ -44,7 +44,7 @@ def _relative_change(old: DataFrame, new: DataFrame, cols: list[str]) -> float:
 
 
 def page_rank(
-    edges: DataFrame, damping: float = DAMPING, tol: float = 1e-11, max_iter: int = 1000, block: int = 15
+    edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max_iter: int = 1000, block: int = 15
 ) -> DataFrame:
     """PageRank of weighted edges (from_page, to_page, transitions).
 

@@ -152,17 +152,35 @@ def clicked_categories(actions: DataFrame) -> DataFrame:
     return actions.where(has_click()).select("session_id", click_category().alias("category_id")).distinct()
 
 
-def category_co_clicks(actions: DataFrame) -> DataFrame:
+def category_co_clicks(actions: DataFrame, cell: int = 64) -> DataFrame:
     """For each pair a < b of categories, the distinct sessions that clicked both.
 
     Sessions are first reduced to their distinct clicked categories, so a
-    session contributes at most C*(C-1)/2 pairs for C categories, however many
-    rows it has; the pairs are then counted with partial aggregation.
+    session with millions of rows still has at most C categories. Pairs are
+    formed by a self join on the session; a session with k > ``cell``
+    categories is split into a grid: its categories fall into m = ceil(k/cell)
+    buckets, each row is repeated once per partner bucket, and the join key is
+    (session, left bucket, right bucket). Every pair meets exactly once, and no
+    join key holds more than ``cell`` categories per side, however many
+    categories one session clicked.
     """
     pairs = clicked_categories(actions)
-    a = pairs.select("session_id", F.col("category_id").alias("category_a"))
-    b = pairs.select("session_id", F.col("category_id").alias("category_b"))
-    joined = a.join(b, "session_id").where(F.col("category_a") < F.col("category_b"))
+    sizes = pairs.groupBy("session_id").agg(F.count("*").alias("k"))
+    m = F.greatest(F.lit(1), F.ceil(F.col("k") / F.lit(cell))).cast("int")
+    gridded = pairs.join(sizes, "session_id").select(
+        "session_id",
+        "category_id",
+        m.alias("m"),
+        F.pmod(F.xxhash64("category_id"), m).cast("int").alias("bucket"),
+    )
+    partners = F.explode(F.sequence(F.lit(0), F.col("m") - 1))
+    left = gridded.select(
+        "session_id", F.col("category_id").alias("category_a"), F.col("bucket").alias("i"), partners.alias("j")
+    )
+    right = gridded.select(
+        "session_id", F.col("category_id").alias("category_b"), partners.alias("i"), F.col("bucket").alias("j")
+    )
+    joined = left.join(right, ["session_id", "i", "j"]).where(F.col("category_a") < F.col("category_b"))
     return joined.groupBy("category_a", "category_b").agg(F.count("*").alias("sessions"))
 
 

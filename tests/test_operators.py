@@ -178,3 +178,16 @@ def test_plans_stay_in_the_jvm(spark):
     q2 = ses.top_sessions_per_category(log)
     q2.collect()
     assert "WindowGroupLimit" in q2._jdf.queryExecution().executedPlan().toString()
+
+
+def test_co_clicks_grid_equals_plain_pairs(spark):
+    from clickpath.operators import profile
+
+    # One session clicks 40 categories, others a few; a small cell forces the grid.
+    rows = [action(i, session_id="hot", click_category_id=i) for i in range(1, 41)]
+    rows += [action(100 + i, session_id=f"s{i % 7}", click_category_id=i % 11) for i in range(60)]
+    log = actions_df(spark, rows)
+    plain = sorted(tuples(profile.category_co_clicks(log, cell=1000)))
+    gridded = sorted(tuples(profile.category_co_clicks(log, cell=6)))
+    assert plain == gridded
+    assert any(a == "1" and b == "40" for a, b, _ in plain)

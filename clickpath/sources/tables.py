@@ -16,6 +16,21 @@ DAILY_COUNTS = "daily_category_counts"
 PAGE_PATHS = "page_paths"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer input splits than the cluster has cores.
+
+    A small table stored as one or two Parquet row groups is read by one or
+    two tasks, which then do all the per-row work (parsing, expanding lists)
+    alone. Such a scan is redistributed round-robin over the default
+    parallelism; a large table already has more splits than cores and is left
+    as it is, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -31,7 +46,7 @@ def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed text files, one row per line: file_name, line_no, line, landed_at."""
-    return read_table(spark, data_dir, LANDED_LINES).select("file_name", "line_no", "line", "landed_at")
+    return spread(read_table(spark, data_dir, LANDED_LINES).select("file_name", "line_no", "line", "landed_at"))
 
 
 def read_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

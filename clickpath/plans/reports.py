@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.operators import approx
 from clickpath.operators import categories as cat
-from clickpath.operators import graph, models
+from clickpath.operators import graph, models, trends
 from clickpath.operators import pageflow as pf
 from clickpath.operators import profile as prof
 from clickpath.operators import sessions as ses
@@ -275,3 +275,18 @@ def session_pay_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour segments of sessions by k-means on their action mix and page use."""
     return models.session_clusters(read_actions(spark, data_dir))
+
+
+def category_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per category and day, against the category's previous day with clicks."""
+    return trends.category_daily_trend(read_actions(spark, data_dir))
+
+
+def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and sessions per hour of day."""
+    return trends.hourly_activity(read_actions(spark, data_dir))
+
+
+def path_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions reaching each step of the default path in order (gaps allowed)."""
+    return trends.path_funnel(read_actions(spark, data_dir))

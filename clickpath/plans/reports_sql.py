@@ -396,3 +396,37 @@ NEST_TOP_SESSIONS_SQL = f"""{_TOP_SESSIONS}
 SELECT category_id,
   list({{'session_id': session_id, 'click_count': click_count}} ORDER BY rank) AS sessions
 FROM kept GROUP BY category_id"""
+
+CATEGORY_DAILY_TREND_SQL = """
+WITH d AS (
+  SELECT CAST(click_category_id AS VARCHAR) AS category_id, date, count(*) AS clicks
+  FROM user_visit_action WHERE click_category_id IS NOT NULL AND click_category_id <> -1 GROUP BY ALL
+)
+SELECT category_id, date, clicks,
+  lag(date) OVER w AS previous_date, lag(clicks) OVER w AS previous_clicks, clicks - lag(clicks) OVER w AS change
+FROM d WINDOW w AS (PARTITION BY category_id ORDER BY date)"""
+
+HOURLY_ACTIVITY_SQL = """
+WITH h AS (
+  SELECT session_id, TRY_CAST(NULLIF(regexp_extract(action_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([0-9]{1,2}):', 1), '') AS INT) AS v
+  FROM user_visit_action
+)
+SELECT CASE WHEN v BETWEEN 0 AND 23 THEN v END AS hour, count(*) AS actions, count(DISTINCT session_id) AS sessions
+FROM h GROUP BY 1"""
+
+PATH_FUNNEL_SQL = f"""WITH {_ORDERED},
+r1 AS (SELECT session_id, min(step) AS at FROM ordered WHERE page_id = 1 GROUP BY session_id),
+r2 AS (SELECT o.session_id, min(o.step) AS at FROM ordered o JOIN r1 USING (session_id) WHERE o.page_id = 2 AND o.step > r1.at GROUP BY o.session_id),
+r3 AS (SELECT o.session_id, min(o.step) AS at FROM ordered o JOIN r2 USING (session_id) WHERE o.page_id = 3 AND o.step > r2.at GROUP BY o.session_id),
+r4 AS (SELECT o.session_id, min(o.step) AS at FROM ordered o JOIN r3 USING (session_id) WHERE o.page_id = 4 AND o.step > r3.at GROUP BY o.session_id),
+r5 AS (SELECT o.session_id, min(o.step) AS at FROM ordered o JOIN r4 USING (session_id) WHERE o.page_id = 5 AND o.step > r4.at GROUP BY o.session_id),
+r6 AS (SELECT o.session_id, min(o.step) AS at FROM ordered o JOIN r5 USING (session_id) WHERE o.page_id = 6 AND o.step > r5.at GROUP BY o.session_id),
+c AS (
+  SELECT 1 AS step, 1 AS page_id, (SELECT count(*) FROM r1) AS sessions
+  UNION ALL SELECT 2, 2, (SELECT count(*) FROM r2) UNION ALL SELECT 3, 3, (SELECT count(*) FROM r3)
+  UNION ALL SELECT 4, 4, (SELECT count(*) FROM r4) UNION ALL SELECT 5, 5, (SELECT count(*) FROM r5)
+  UNION ALL SELECT 6, 6, (SELECT count(*) FROM r6)
+)
+SELECT CAST(step AS BIGINT) AS step, CAST(page_id AS BIGINT) AS page_id, sessions,
+  CASE WHEN (SELECT count(*) FROM r1) > 0 THEN sessions / (SELECT count(*) FROM r1) END AS share
+FROM c"""

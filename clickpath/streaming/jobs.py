@@ -54,6 +54,7 @@ SEEN_ROW_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
         T.StructField("page_id", T.LongType()),
         T.StructField("batch", T.LongType()),
+        T.StructField("day", T.StringType()),
     ]
 )
 WINDOW_SCHEMA = T.StructType(
@@ -153,39 +154,60 @@ def _transition_batch(root: str):
     Per batch: for every session in the batch, take its earliest new row
     (action_time, then seq); the stored rows of that session from the one just
     before it onwards form the region the new rows can change. The counts
-    change by pairs(region + new rows) - pairs(region); pairs before the
-    region are untouched. Rows arriving in time order make the region one row.
+    change by pairs(region + new rows) - pairs(region); pairs before the region
+    are untouched, so in-order arrivals make the region one row.
+
+    The stored rows are partitioned by arrival batch and by day (the date
+    prefix of action_time, which orders like the text). A batch reads only the
+    days from its earliest new row on; the row before a session's region, when
+    it lies on an earlier day, comes from a table with one last row per
+    session, day and batch instead of from all rows.
     """
     rows_root = f"{root}/rows"
-    counts_root = f"{root}/counts"
+    tails_root = f"{root}/day_tails"
+    key = F.struct("action_time", "seq")
+    last_row = F.max(F.struct("action_time", "seq", "page_id")).alias("p")
+
+    def stored(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+        if not state.exists(spark, path):
+            return spark.createDataFrame([], SEEN_ROW_SCHEMA)
+        return (
+            spark.read.schema(SEEN_ROW_SCHEMA)
+            .option("basePath", path)
+            .parquet(path)
+            .where(F.col("batch") < batch_id)
+        )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.select("session_id", "action_time", "seq", "page_id")
+        new = batch.select("session_id", "action_time", "seq", "page_id").withColumn(
+            "day", F.concat(F.lit("d"), F.substring("action_time", 1, 10))
+        )
         if new.isEmpty():
             return
-        prev_version = state.latest_below(spark, counts_root, batch_id)
-        prev_counts = state.read_version(spark, counts_root, prev_version, TRANSITION_SCHEMA)
-        if not state.exists(spark, rows_root):
-            seen = spark.createDataFrame([], SEEN_ROW_SCHEMA)
-        else:
-            seen = (
-                spark.read.schema(SEEN_ROW_SCHEMA)
-                .option("basePath", rows_root)
-                .parquet(rows_root)
-                .where(F.col("batch") < batch_id)
-            )
-        key = F.struct("action_time", "seq")
+        prev_counts = state.read_version(
+            spark, f"{root}/counts", state.latest_below(spark, f"{root}/counts", batch_id), TRANSITION_SCHEMA
+        )
         first_new = new.groupBy("session_id").agg(F.min(key).alias("lo"))
-        touched = seen.drop("batch").join(first_new, "session_id")
-        before = (
-            touched.where(key < F.col("lo"))
+        min_day = first_new.agg(F.min(F.concat(F.lit("d"), F.substring("lo.action_time", 1, 10)))).first()[0]
+
+        recent = stored(spark, rows_root, batch_id).where(F.col("day") >= min_day)
+        touched = recent.drop("batch", "day").join(first_new, "session_id")
+        recent_before = touched.where(key < F.col("lo")).groupBy("session_id").agg(last_row)
+        missing = first_new.join(recent_before, "session_id", "left_anti").select("session_id")
+        older_before = (
+            stored(spark, tails_root, batch_id)
+            .where(F.col("day") < min_day)
+            .join(missing, "session_id", "left_semi")
             .groupBy("session_id")
-            .agg(F.max(F.struct("action_time", "seq", "page_id")).alias("p"))
-            .select("session_id", "p.action_time", "p.seq", "p.page_id")
+            .agg(last_row)
+        )
+        before = recent_before.unionByName(older_before).select(
+            "session_id", "p.action_time", "p.seq", "p.page_id"
         )
         region = touched.where(key >= F.col("lo")).drop("lo").unionByName(before)
-        plus = transition_counts(page_transitions(region.unionByName(new)))
+        fresh = new.drop("day")
+        plus = transition_counts(page_transitions(region.unionByName(fresh)))
         minus = transition_counts(page_transitions(region)).withColumn("transitions", -F.col("transitions"))
         merged = (
             prev_counts.unionByName(plus)
@@ -194,8 +216,12 @@ def _transition_batch(root: str):
             .agg(F.sum("transitions").cast("long").alias("transitions"))
             .where(F.col("transitions") != 0)
         )
-        state.write_version(merged, counts_root, batch_id)
-        new.write.mode("overwrite").parquet(f"{rows_root}/batch={batch_id}")
+        state.write_version(merged, f"{root}/counts", batch_id)
+        new.write.mode("overwrite").partitionBy("day").parquet(f"{rows_root}/batch={batch_id}")
+        tails = new.groupBy("session_id", "day").agg(last_row).select(
+            "session_id", "p.action_time", "p.seq", "p.page_id", "day"
+        )
+        tails.write.mode("overwrite").partitionBy("day").parquet(f"{tails_root}/batch={batch_id}")
 
     return apply
 

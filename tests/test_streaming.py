@@ -26,12 +26,18 @@ def logs(spark):
         action(2, session_id="s1", page_id=2, action_time="2024-01-01 10:00:05", order_category_ids="3,3"),
         action(3, session_id="s2", page_id=1, action_time="2024-01-01 10:00:01"),
         action(4, session_id="s2", page_id=2, action_time="2024-01-01 10:00:02", pay_category_ids="4"),
+        action(5, session_id="s4", page_id=7, action_time="2023-12-30 23:00:00"),
+        action(6, session_id="s4", page_id=8, action_time="2023-12-31 01:00:00"),
+        action(7, session_id="s1", page_id=6, action_time="2024-01-02 08:00:00"),
     ]
     second = [
         action(9, session_id="s1", page_id=3, action_time="2024-01-01 10:00:02", click_category_id=4),
         action(10, session_id="s2", page_id=2, action_time="2024-01-01 10:00:02", pay_category_ids="4"),
         action(11, session_id="s3", page_id=5, action_time="2024-01-01 11:00:00"),
         action(12, session_id="s1", page_id=1, action_time="2024-01-01 09:00:00", click_category_id=3),
+        # s4 continues days later; its previous row lies before every day this batch reads.
+        action(13, session_id="s4", page_id=9, action_time="2024-01-02 12:00:00"),
+        action(14, session_id="s1", page_id=4, action_time="2024-01-01T23:00:00"),
     ]
     return actions_df(spark, first), actions_df(spark, second)
 

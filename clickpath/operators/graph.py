@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from clickpath.session import shared_dir
 
 DAMPING = 0.85
+# Up to this many pages, PageRank squares its transition matrix instead of
+# stepping: the matrix has at most N^2 entries and a product costs at most N^3.
+SQUARING_MAX_PAGES = 512
+DOUBLINGS = 8
 
 
 def graph_nodes(edges: DataFrame) -> DataFrame:
@@ -44,7 +48,12 @@ def _relative_change(old: DataFrame, new: DataFrame, cols: list[str]) -> float:
 
 
 def page_rank(
-    edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max_iter: int = 1000, block: int = 15
+    edges: DataFrame,
+    damping: float = DAMPING,
+    tol: float = 1e-10,
+    max_iter: int = 1000,
+    block: int = 15,
+    squaring_max_pages: int = SQUARING_MAX_PAGES,
 ) -> DataFrame:
     """PageRank of weighted edges (from_page, to_page, transitions).
 
@@ -63,6 +72,8 @@ def page_rank(
         .checkpoint()
     )
     nodes = graph_nodes(edges).checkpoint()
+    if nodes.count() <= squaring_max_pages:
+        return _page_rank_by_squaring(norm, nodes)
     y = nodes.withColumn("y", F.lit(1.0))
     prev = y
     for i in range(1, max_iter + 1):
@@ -85,8 +96,88 @@ def page_rank(
     return y.select("page_id", (F.col("y") / F.lit(total)).alias("score"))
 
 
+def _page_rank_by_squaring(norm: DataFrame, nodes: DataFrame, doublings: int = DOUBLINGS) -> DataFrame:
+    """y = sum over t of M^t 1 with M = d P^T, by doubling: S_2n = S_n + M^n S_n, M^2n = M^n M^n.
+
+    After j doublings the sum holds 2^j terms; the rest is below d^(2^j) of the
+    total (about 1e-18 for j = 8 and d = 0.85), so the result is exact to
+    double precision in j matrix products instead of hundreds of steps.
+    """
+    power = norm.select(F.col("to_page").alias("i"), F.col("from_page").alias("j"), F.col("p").alias("v"))
+    total = nodes.select(F.col("page_id").alias("i"), F.lit(1.0).alias("y"))
+    for _ in range(doublings):
+        step = (
+            power.join(total.withColumnRenamed("i", "j").withColumnRenamed("y", "x"), "j")
+            .groupBy("i")
+            .agg(F.sum(F.col("v") * F.col("x")).alias("add"))
+        )
+        total = (
+            total.join(step, "i", "left")
+            .select("i", (F.col("y") + F.coalesce(F.col("add"), F.lit(0.0))).alias("y"))
+            .checkpoint()
+        )
+        left = power.withColumnRenamed("j", "k").withColumnRenamed("v", "a")
+        right = power.withColumnRenamed("i", "k").withColumnRenamed("v", "b")
+        power = (
+            left.join(right, "k")
+            .groupBy("i", "j")
+            .agg(F.sum(F.col("a") * F.col("b")).alias("v"))
+            .where(F.col("v") != 0)
+            .checkpoint()
+        )
+    norm_total = total.agg(F.sum("y")).first()[0] or 1.0
+    return total.select(F.col("i").alias("page_id"), (F.col("y") / F.lit(norm_total)).alias("score"))
+
+
+def _product(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Sparse matrix product of (i, k, v) and (k, j, v) tables."""
+    left = a.withColumnRenamed("j", "k").withColumnRenamed("v", "x")
+    right = b.withColumnRenamed("i", "k").withColumnRenamed("v", "y")
+    return left.join(right, "k").groupBy("i", "j").agg(F.sum(F.col("x") * F.col("y")).alias("v")).where(F.col("v") != 0)
+
+
+def _apply(m: DataFrame, nodes: DataFrame, vec: DataFrame, col: str) -> DataFrame:
+    """m times a per-page vector (page_id, col), scaled to sum 1; pages without entries get 0."""
+    out = (
+        m.join(vec.withColumnRenamed("page_id", "j"), "j")
+        .groupBy("i")
+        .agg(F.sum(F.col("v") * F.col(col)).alias(col))
+        .withColumnRenamed("i", "page_id")
+    )
+    full = nodes.join(out, "page_id", "left").select("page_id", F.coalesce(col, F.lit(0.0)).alias(col)).checkpoint()
+    total = full.agg(F.sum(col)).first()[0] or 1.0
+    return full.select("page_id", (F.col(col) / F.lit(total)).alias(col)).checkpoint()
+
+
+def _hits_by_squaring(edges: DataFrame, nodes: DataFrame, tol: float, max_squarings: int = 30) -> DataFrame:
+    """Authorities from powers of A^T A by repeated squaring; hubs = A authorities.
+
+    Each squaring doubles the number of power steps it stands for, and the
+    matrix is rescaled by its largest entry each time so values stay in range.
+    """
+    a = edges.select(F.col("from_page").alias("i"), F.col("to_page").alias("j"), F.col("w").alias("v"))
+    at = a.select(F.col("j").alias("i"), F.col("i").alias("j"), "v")
+    b = _product(at, a).checkpoint()
+    ones = nodes.withColumn("authority", F.lit(1.0))
+    auth = _apply(b, nodes, ones, "authority")
+    for _ in range(max_squarings):
+        top = b.agg(F.max("v")).first()[0] or 1.0
+        b = _product(b, b).withColumn("v", F.col("v") / F.lit(top * top)).checkpoint()
+        nxt = _apply(b, nodes, ones, "authority")
+        if _relative_change(auth, nxt, ["authority"]) < tol:
+            auth = nxt
+            break
+        auth = nxt
+    hub = _apply(a, nodes, auth, "authority").withColumnRenamed("authority", "hub")
+    return hub.join(auth, "page_id").select("page_id", "hub", "authority")
+
+
 def hubs_authorities(
-    edges: DataFrame, tol: float = 1e-13, max_iter: int = 4000, block: int = 4
+    edges: DataFrame,
+    tol: float = 1e-13,
+    max_iter: int = 4000,
+    block: int = 4,
+    squaring_max_pages: int = SQUARING_MAX_PAGES,
 ) -> DataFrame:
     """HITS scores of weighted edges: authority = A^T hub, hub = A authority.
 
@@ -100,6 +191,8 @@ def hubs_authorities(
     shared_dir(spark)
     edges = edges.select("from_page", "to_page", F.col("transitions").cast("double").alias("w")).checkpoint()
     nodes = graph_nodes(edges).checkpoint()
+    if nodes.count() <= squaring_max_pages:
+        return _hits_by_squaring(edges, nodes, tol)
     w_max = edges.agg(F.max("w")).first()[0] or 1.0
     # Scaling each step by the largest weight keeps the values of a block in range.
     scaled_edges = edges.withColumn("w", F.col("w") / F.lit(w_max))

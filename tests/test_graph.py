@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from clickpath.operators.graph import hubs_authorities, page_rank
 
@@ -24,7 +25,8 @@ def edges_df(spark):
     return spark.createDataFrame(EDGES, "from_page long, to_page long, transitions long")
 
 
-def test_page_rank_matches_eigenvector(spark):
+@pytest.mark.parametrize("squaring", [512, 0])
+def test_page_rank_matches_eigenvector(spark, squaring):
     pages, ix, a = dense(EDGES)
     n = len(pages)
     out = a.sum(1)
@@ -33,19 +35,23 @@ def test_page_rank_matches_eigenvector(spark):
     w, v = np.linalg.eig(m)
     want = np.abs(v[:, np.argmax(w.real)].real)
     want /= want.sum()
-    got = {r.page_id: r.score for r in page_rank(edges_df(spark)).collect()}
+    got = {r.page_id: r.score for r in page_rank(edges_df(spark), squaring_max_pages=squaring).collect()}
     assert set(got) == set(pages)
     for page in pages:
         assert abs(got[page] - want[ix[page]]) <= 1e-9 * want[ix[page]]
 
 
-def test_hubs_and_authorities_match_eigenvectors(spark):
+@pytest.mark.parametrize("squaring", [512, 0])
+def test_hubs_and_authorities_match_eigenvectors(spark, squaring):
     pages, ix, a = dense(EDGES)
     _, va = np.linalg.eigh(a.T @ a)
     _, vh = np.linalg.eigh(a @ a.T)
     auth = np.abs(va[:, -1]) / np.abs(va[:, -1]).sum()
     hub = np.abs(vh[:, -1]) / np.abs(vh[:, -1]).sum()
-    got = {r.page_id: (r.hub, r.authority) for r in hubs_authorities(edges_df(spark)).collect()}
+    got = {
+        r.page_id: (r.hub, r.authority)
+        for r in hubs_authorities(edges_df(spark), squaring_max_pages=squaring).collect()
+    }
     for page in pages:
         h, au = got[page]
         assert abs(h - hub[ix[page]]) <= 1e-8 * max(hub[ix[page]], 1e-300) or hub[ix[page]] < 1e-15 and h == 0

@@ -98,16 +98,22 @@ def loadable_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line
     The failing files are found with one aggregate and removed with an anti
     join; Spark sizes that join at run time (broadcast when the set is small).
     """
-    parsed = parse_lines(lines, tuple(dict.fromkeys(("file_name", *keep))))
     bad = (
-        parsed.groupBy("file_name")
+        check_lines(lines)
+        .groupBy("file_name")
         .agg(F.count_if(F.col("reason").isNotNull()).alias("bad"))
         .where(F.col("bad") > 0)
         .select("file_name")
     )
-    # Every line of a file without a bad line is valid, so no row filter is needed.
-    good = parsed.join(bad, "file_name", "left_anti")
-    return good.select(*keep, *[name for name, _ in LINE_FIELDS])
+    # Every line of a file without a bad line is valid, so the fields are typed
+    # directly, with no per-row validity test for the optimizer to copy around.
+    good = lines.join(bad, "file_name", "left_anti")
+    f = _fields(F.col("line"))
+    typed = [
+        (F.get(f, i).try_cast("long") if name in NUMERIC_FIELDS else F.get(f, i)).alias(name)
+        for i, (name, _) in enumerate(LINE_FIELDS)
+    ]
+    return good.select(*keep, *typed)
 
 
 def read_log_lines(spark, path: str) -> DataFrame:

@@ -11,15 +11,15 @@ restart continues rather than repeats:
 * ingest commits each landed file as one partition overwrite;
 * hourly clicks use an event-time watermark with a one-hour delay.
 
-``foreachBatch`` sinks write versioned tables (``clickpath.streaming.state``):
-a replayed batch rewrites its own version from the same base, so no batch is
-lost or counted twice. Each ``run_*`` function drains what has landed
+``foreachBatch`` sinks write one folder per batch id (``clickpath.streaming.state``):
+a replayed batch rewrites its own folder from the same input and state, so no
+batch is lost or counted twice. Each ``run_*`` function drains what has landed
 (``availableNow``) and returns the newest result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,28 +91,57 @@ def _drain(writer) -> None:
         raise query.exception()
 
 
-def _upsert(keys: list[str], root: str):
-    """foreachBatch body: replace the updated keys' rows in the versioned result."""
+def _append_updates(root: str):
+    """foreachBatch body for update mode: store the batch's updated rows under its id.
+
+    Nothing is read back while the stream runs; a replayed batch rewrites its
+    own folder with the same rows.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = state.read_version(spark, root, state.latest_below(spark, root, batch_id), batch.schema)
-        merged = prev.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        state.write_version(merged, root, batch_id)
+        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
     return apply
 
 
+def _latest_updates(spark: SparkSession, root: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The newest stored row of every key across the per-batch update folders."""
+    if not state.exists(spark, root):
+        return spark.createDataFrame([], schema)
+    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    updates = spark.read.schema(with_batch).option("basePath", root).parquet(root)
+    newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
+    return (
+        updates.withColumn("_n", F.row_number().over(newest))
+        .where(F.col("_n") == 1)
+        .select(*schema.fieldNames())
+    )
+
+
 # ---------------------------------------------------------------- running category counts
 
 
+def _publish(root: str):
+    """foreachBatch body for complete-mode results: the batch is the whole current table."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        state.write_version(batch, root, batch_id)
+
+    return apply
+
+
 def run_category_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str, result_root: str) -> DataFrame:
-    """Keep events per (category_id, action_type) up to date as action files land."""
+    """Keep events per (category_id, action_type) up to date as action files land.
+
+    The running totals live in Spark's aggregation state (one row per pair,
+    however many rows arrive); complete mode hands every batch the whole
+    table, which is written as that batch's version.
+    """
     counts = category_action_counts(action_stream(spark, source_dir))
     _drain(
-        counts.writeStream.outputMode("update")
+        counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_upsert(["category_id", "action_type"], result_root))
+        .foreachBatch(_publish(result_root))
     )
     return state.read_latest(spark, result_root, COUNT_SCHEMA)
 
@@ -125,24 +154,20 @@ def run_top_categories(
 ) -> DataFrame:
     """Publish the current top ``n`` categories after every batch.
 
-    Totals per category live in Spark's aggregation state; each batch upserts
-    the changed totals and ranks the whole (small, per-category) totals table.
+    Totals per category live in Spark's aggregation state; complete mode hands
+    each batch the whole (per-category, so small) totals table, which is ranked
+    and written as that batch's version of the top list.
     """
-    totals_root = f"{result_root}/totals"
-    top_root = f"{result_root}/top"
     totals = count_by_type(category_events(action_stream(spark, source_dir), keep=()), ["category_id"])
-    upsert = _upsert(["category_id"], totals_root)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, batch_id)
-        current = state.read_version(batch.sparkSession, totals_root, batch_id, TOTALS_SCHEMA)
-        state.write_version(rank_categories(current, n), top_root, batch_id)
+        state.write_version(rank_categories(batch, n), result_root, batch_id)
 
     _drain(
-        totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
+        totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     )
     top_schema = T.StructType([T.StructField("rank", T.LongType())] + TOTALS_SCHEMA.fields)
-    return state.read_latest(spark, top_root, top_schema)
+    return state.read_latest(spark, result_root, top_schema)
 
 
 # ---------------------------------------------------------------- transitions with late rows
@@ -320,11 +345,11 @@ def run_hourly_clicks(spark: SparkSession, source_dir: str, checkpoint_dir: str,
             hourly_clicks(landed_line_stream(spark, source_dir))
             .writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(_upsert(["window_start", "category_id"], result_root))
+            .foreachBatch(_append_updates(result_root))
         )
     finally:
         if before is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
-    return state.read_latest(spark, result_root, WINDOW_SCHEMA)
+    return _latest_updates(spark, result_root, ["window_start", "category_id"], WINDOW_SCHEMA)

@@ -47,6 +47,7 @@ def test_valid_odd_forms(spark):
 
 
 def test_malformed_lines(spark):
+    # Broken lines made up for this test: too few fields, a header, bad numbers.
     short = "\t".join(GOOD[:12])
     texts = ["", short, "date\tuser_id\tsession_id"] + [line(f3=v) for v in ["", "5.0", "null", " 5", "5 ", "５", "0x1F"]]
     texts += [line(f1="9223372036854775808"), line(f12="x")]
@@ -54,6 +55,7 @@ def test_malformed_lines(spark):
 
 
 def test_a_bad_line_rejects_its_file_only(spark):
+    # File names and the bad city id are made up for this test.
     bad = lines_df(spark, [line(), line(f12="x")], "bad")
     good = lines_df(spark, [line(), line()], "good")
     loaded = landed.loadable_lines(bad.unionByName(good))

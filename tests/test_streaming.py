@@ -89,7 +89,7 @@ def test_ingest_commits_whole_files_across_restarts(spark):
     landing = os.path.join(root, "landing")
     t0 = datetime.datetime(2024, 1, 1, 12)
     good = lines_df(spark, "a.log", [line(1, "2024-01-01 10:00:00", 3), line(2, "2024-01-01 10:05:00", -1)], t0)
-    # A deliberately malformed line (page id '5.0') keeps its whole file out.
+    # A malformed line made up for this test (page id '5.0') keeps its whole file out.
     bad = lines_df(spark, "b.log", [line(1, "2024-01-01 10:00:00", 3), line("5.0", "2024-01-01 10:05:00", 1)], t0)
     late = lines_df(spark, "c.log", [line(4, "2024-01-01 08:00:00", 7)], t0 - datetime.timedelta(hours=3))
 

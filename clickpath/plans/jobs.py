@@ -65,30 +65,51 @@ def exists(spark: SparkSession, path: str) -> bool:
 # ---------------------------------------------------------------- ingest
 
 
+def landed_day(col: str = "landed_at"):
+    """The day a file landed, ``yyyy-MM-dd``: the partition of the typed table."""
+    return F.date_format(F.col(col), "yyyy-MM-dd")
+
+
 def ingest_landed(lines: DataFrame, table_path: str, rejected_path: str, quarantine_path: str) -> DataFrame:
     """Load every file whose lines all parse into the typed table at ``table_path``.
 
-    The table is partitioned by file, and only the partitions of the files in
-    ``lines`` are overwritten, so a rerun replaces a file's rows instead of
-    adding them again. Files with malformed lines are written to
-    ``rejected_path`` with their count of bad lines, and the bad lines
-    themselves to ``quarantine_path``.
+    The table is partitioned by landing day. A run rewrites only the days its
+    files landed on: the stored rows of those days minus every file of this
+    run, plus the rows of this run's valid files. So a rerun replaces a file's
+    rows instead of adding them again, and a file that no longer parses loses
+    its old rows. The new day partitions are checkpointed before they replace
+    the old ones they were computed from. Files with malformed lines are
+    written to ``rejected_path`` with their count of bad lines, and the bad
+    lines themselves to ``quarantine_path``.
     """
     spark = lines.sparkSession
     landed.rejected_files(lines).write.mode("overwrite").parquet(rejected_path)
     landed.quarantine_lines(lines).write.mode("overwrite").parquet(quarantine_path)
-    loaded = landed.loadable_lines(lines)
+    loaded = landed.loadable_lines(lines).withColumn("land_day", landed_day())
+    run_files = lines.select("file_name").distinct()
+    # The days of one run: a handful of values, used as a partition filter.
+    days = [r[0] for r in lines.select(landed_day().alias("d")).distinct().collect()]
+    schema = loaded.schema
+    merged = loaded
+    if exists(spark, table_path):
+        kept = (
+            spark.read.schema(schema)
+            .option("basePath", table_path)
+            .parquet(table_path)
+            .where(F.col("land_day").isin(days))
+            .join(run_files, "file_name", "left_anti")
+        )
+        merged = kept.unionByName(loaded)
     (
-        loaded.write.mode("overwrite")
+        merged.checkpoint(eager=True)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
+        .partitionBy("land_day")
         .parquet(table_path)
     )
-    stored = spark.read.schema(loaded.schema).option("basePath", table_path).parquet(table_path)
-    accepted = lines.select("file_name").distinct().join(
-        spark.read.parquet(rejected_path).select("file_name"), "file_name", "left_anti"
-    )
-    return stored.join(accepted, "file_name", "left_semi").select(*LOADED_COLUMNS)
+    stored = spark.read.schema(schema).option("basePath", table_path).parquet(table_path)
+    accepted = run_files.join(spark.read.parquet(rejected_path).select("file_name"), "file_name", "left_anti")
+    return stored.where(F.col("land_day").isin(days)).join(accepted, "file_name", "left_semi").select(*LOADED_COLUMNS)
 
 
 def deduplicate(actions: DataFrame, path: str) -> DataFrame:

@@ -264,13 +264,16 @@ def run_transition_counts(spark: SparkSession, source_dir: str, checkpoint_dir:
 
 
 def _ingest_batch(table_path: str, quarantine_path: str):
+    """foreachBatch body: one batch of whole landed files is one commit.
+
+    The valid files' rows and the malformed lines each go to the batch's own
+    folder, written in one job; a replayed batch overwrites its folder with
+    the same rows, so nothing is lost or loaded twice.
+    """
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        landed.quarantine_lines(batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "file_name"
-        ).parquet(quarantine_path)
-        landed.loadable_lines(batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "file_name"
-        ).parquet(table_path)
+        landed.quarantine_lines(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        landed.loadable_lines(batch).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
     return apply
 
@@ -280,10 +283,10 @@ def run_ingest(
 ) -> DataFrame:
     """Load landed files as they arrive; each file is committed whole or not at all.
 
-    A batch holds whole landed files. Its valid files replace their own
-    partitions of the typed table (so a replayed batch rewrites, never
-    duplicates), and its malformed lines go to the quarantine table. The
-    stream's checkpoint records which files were committed.
+    A batch holds whole landed files (the source reads one file per batch).
+    Its valid files are appended to the typed table as the batch's folder, and
+    its malformed lines go to the quarantine table. The stream's checkpoint
+    records which files were committed, so a restart resumes after them.
     """
     _drain(
         landed_line_stream(spark, source_dir)
@@ -292,7 +295,10 @@ def run_ingest(
     )
     schema = landed.loadable_lines(spark.createDataFrame([], LANDED_SCHEMA)).schema
     columns = ["file_name", "line_no", *[f for f in schema.fieldNames() if f not in ("file_name", "line_no", "landed_at")], "landed_at"]
-    return spark.read.schema(schema).option("basePath", table_path).parquet(table_path).select(*columns)
+    if not state.exists(spark, table_path):
+        return spark.createDataFrame([], schema).select(*columns)
+    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    return spark.read.schema(with_batch).option("basePath", table_path).parquet(table_path).select(*columns)
 
 
 # ---------------------------------------------------------------- hourly clicks with a watermark

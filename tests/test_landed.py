@@ -88,3 +88,18 @@ def test_strict_parse_fails_on_a_bad_line_even_when_unread(spark):
     lines = lines_df(spark, [line(), line(f12="x")])
     with pytest.raises(PySparkException):
         landed.parse_actions(lines).select("session_id").collect()
+
+
+def test_ingest_rerun_replaces_rows(spark, tmp_path):
+    from clickpath.plans import jobs
+
+    first = lines_df(spark, [line(), line(f3="5")], "a.log").unionByName(lines_df(spark, [line()], "b.log"))
+    paths = [str(tmp_path / n) for n in ("t", "r", "q")]
+    jobs.ingest_landed(first, *paths)
+    again = jobs.ingest_landed(first, *paths)
+    assert sorted((r.file_name, r.line_no) for r in again.collect()) == [("a.log", 1), ("a.log", 2), ("b.log", 1)]
+    # The same file landing again with a malformed line (made up for this test) drops its old rows.
+    broken = lines_df(spark, [line(), line(f3="x")], "a.log")
+    jobs.ingest_landed(broken, *paths)
+    table = spark.read.parquet(paths[0])
+    assert sorted((r.file_name, r.line_no) for r in table.collect()) == [("b.log", 1)]

@@ -46,3 +46,18 @@ def test_plan_has_no_python_and_splits_by_range(spark):
     plan = sequence_rows_ranged(df, ["session_id"], ["action_time", "seq"], ["page_id"])._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" in plan
     assert "Python" not in plan
+
+
+def test_two_key_groups_match_plain_window(spark):
+    rng = random.Random(9)
+    rows = []
+    for f in ("f1", "f2"):
+        for s in range(6):
+            n = 700 if (f, s) == ("f1", 2) else rng.randint(1, 8)
+            for i in range(n):
+                rows.append((f, f"s{s}", f"2024-01-01 10:{rng.randint(0, 5):02d}:00", i + 1, rng.randint(1, 6)))
+    df = spark.createDataFrame(rows, "file_name string, session_id string, action_time string, line_no long, page_id long")
+    args = (["file_name", "session_id"], ["action_time", "line_no"], ["page_id"])
+    cols = ["file_name", "session_id", "step", "page_id", "is_last", "next_page_id"]
+    want = sorted(tuple(r) for r in sequence_rows_simple(df, *args).select(cols).collect())
+    assert sorted(tuple(r) for r in sequence_rows(df, *args, hot_rows=20).select(cols).collect()) == want

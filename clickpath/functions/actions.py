@@ -69,3 +69,15 @@ def split_ids(c) -> Column:
 def canonical_integer_text(c) -> Column:
     """True when the text is a plain integer: '0', or an optional '-', a digit 1-9, more digits."""
     return _col(c).rlike(r"^(0|-?[1-9][0-9]*)\z")
+
+
+# A readable action time: date, a space or 'T', an hour of one or two digits, minutes, seconds.
+_EVENT_TIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{1,2}):(\d{2}):(\d{2})\z"
+
+
+def event_time(c="action_time") -> Column:
+    """action_time read as a UTC instant; NULL when it is not a readable time."""
+    col = _col(c)
+    parts = [F.regexp_extract(col, _EVENT_TIME, i) for i in range(1, 7)]
+    ts = F.try_make_timestamp(*[p.cast("int") for p in parts[:5]], parts[5].cast("decimal(8,6)"), F.lit("UTC"))
+    return F.when(col.rlike(_EVENT_TIME), ts)

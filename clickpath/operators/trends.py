@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions.actions import click_category, has_click
+from clickpath.functions.actions import click_category, event_time, has_click
 from clickpath.operators.sequence import sequence_rows
 from clickpath.schema import DEFAULT_PATH
 
@@ -78,3 +78,45 @@ def path_funnel(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH) -> DataF
     return steps.join(total.withColumnRenamed("k", "step"), "step").select(
         "step", "page_id", "sessions", F.when(first > 0, F.col("sessions") / first).alias("share")
     )
+
+
+def session_visits(actions: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Split each session into visits at inactivity gaps longer than ``gap_minutes``.
+
+    Rows keep session order (action_time text, then seq). A row ends a visit
+    when it is the session's last or the next row's time is more than the gap
+    later (times read as in ``event_time``; an unreadable time never ends a
+    visit). A visit runs from the row after the previous end, or the first row,
+    to its end: (session_id, start_step, end_step, actions, start_time,
+    end_time). Ends are ordered with the same skew-safe operator, so a session
+    with many visits is never gathered in one task.
+    """
+    rows = actions.select("session_id", "action_time", "seq", event_time().alias("ts"))
+    ordered = sequence_rows(rows, ["session_id"], ["action_time", "seq"], ["ts"])
+    gap = F.col("next_ts").cast("long") - F.col("ts").cast("long")
+    ends = ordered.where(F.col("is_last") | (gap > gap_minutes * 60)).select("session_id", F.col("step").alias("end_step"))
+    chained = sequence_rows(ends, ["session_id"], ["end_step"], ["end_step"])
+    later = chained.where(~F.col("is_last")).select(
+        "session_id", (F.col("end_step") + 1).alias("start_step"), F.col("next_end_step").alias("end_step")
+    )
+    first = ends.groupBy("session_id").agg(F.lit(1).cast("long").alias("start_step"), F.min("end_step").alias("end_step"))
+    visits = first.unionByName(later)
+    times = ordered.select("session_id", "step", "action_time")
+    return (
+        visits.join(
+            times.withColumnRenamed("step", "start_step").withColumnRenamed("action_time", "start_time"),
+            ["session_id", "start_step"],
+        )
+        .join(
+            times.withColumnRenamed("step", "end_step").withColumnRenamed("action_time", "end_time"),
+            ["session_id", "end_step"],
+        )
+        .select(
+            "session_id",
+            "start_step",
+            "end_step",
+            (F.col("end_step") - F.col("start_step") + 1).alias("actions"),
+            "start_time",
+            "end_time",
+        )
+    )

@@ -290,3 +290,8 @@ def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def path_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions reaching each step of the default path in order (gaps allowed)."""
     return trends.path_funnel(read_actions(spark, data_dir))
+
+
+def session_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits inside sessions, split at inactivity gaps of more than 30 minutes."""
+    return trends.session_visits(read_actions(spark, data_dir))

@@ -430,3 +430,26 @@ c AS (
 SELECT CAST(step AS BIGINT) AS step, CAST(page_id AS BIGINT) AS page_id, sessions,
   CASE WHEN (SELECT count(*) FROM r1) > 0 THEN sessions / (SELECT count(*) FROM r1) END AS share
 FROM c"""
+
+SESSION_VISITS_SQL = """
+WITH t AS (
+  SELECT session_id, action_time, seq,
+    CASE WHEN regexp_full_match(action_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{1,2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(replace(action_time, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM user_visit_action
+), o AS (
+  SELECT session_id, action_time,
+    row_number() OVER w AS step, lead(ts) OVER w AS next_ts, ts,
+    lead(seq) OVER w IS NULL AS is_last
+  FROM t WINDOW w AS (PARTITION BY session_id ORDER BY action_time, seq)
+), ends AS (
+  SELECT session_id, step AS end_step FROM o
+  WHERE is_last OR epoch(next_ts) - epoch(ts) > 1800
+), v AS (
+  SELECT session_id, coalesce(lag(end_step) OVER (PARTITION BY session_id ORDER BY end_step), 0) + 1 AS start_step, end_step
+  FROM ends
+)
+SELECT v.session_id, CAST(v.start_step AS BIGINT) AS start_step, CAST(v.end_step AS BIGINT) AS end_step,
+  CAST(v.end_step - v.start_step + 1 AS BIGINT) AS actions, s.action_time AS start_time, e.action_time AS end_time
+FROM v JOIN o s ON s.session_id = v.session_id AND s.step = v.start_step
+JOIN o e ON e.session_id = v.session_id AND e.step = v.end_step"""

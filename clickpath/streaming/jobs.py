@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickpath.functions.actions import event_time
 from clickpath.operators.categories import category_action_counts, category_events, count_by_type, rank_categories
 from clickpath.operators.pageflow import page_transitions, transition_counts
 from clickpath.schema import ACTION_SCHEMA, LANDED_SCHEMA
@@ -303,16 +304,6 @@ def run_ingest(
 
 # ---------------------------------------------------------------- hourly clicks with a watermark
 
-_EVENT_TIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{1,2}):(\d{2}):(\d{2})\z"
-
-
-def event_time(c: str = "action_time"):
-    """action_time read as a UTC instant ('yyyy-MM-dd H:mm:ss', space or 'T'); NULL otherwise."""
-    parts = [F.regexp_extract(c, _EVENT_TIME, i) for i in range(1, 7)]
-    ts = F.try_make_timestamp(*[p.cast("int") for p in parts[:5]], parts[5].cast("decimal(8,6)"), F.lit("UTC"))
-    return F.when(F.col(c).rlike(_EVENT_TIME), ts)
-
-
 def hourly_clicks(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Clicks per clock hour and category from landed lines, late lines dropped.
 

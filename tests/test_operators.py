@@ -191,3 +191,20 @@ def test_co_clicks_grid_equals_plain_pairs(spark):
     gridded = sorted(tuples(profile.category_co_clicks(log, cell=6)))
     assert plain == gridded
     assert any(a == "1" and b == "40" for a, b, _ in plain)
+
+
+def test_session_visits_split_at_gaps_and_survive_range_split(spark):
+    from clickpath.operators import trends
+
+    times = ["10:00:00", "10:10:00", "11:00:00", "11:05:00", "13:00:00"]
+    log = actions_df(spark, [action(i, action_time=f"2024-01-01 {t}") for i, t in enumerate(times, start=1)])
+    got = sorted(tuple(r) for r in trends.session_visits(log).select("start_step", "end_step", "actions").collect())
+    assert got == [(1, 2, 2), (3, 4, 2), (5, 5, 1)]
+    key = "clickpath.sequence.hotGroupRows"
+    plain = sorted(tuple(r) for r in trends.session_visits(golden(spark)).collect())
+    spark.conf.set(key, "1")
+    try:
+        split = sorted(tuple(r) for r in trends.session_visits(golden(spark)).collect())
+    finally:
+        spark.conf.unset(key)
+    assert split == plain

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath.functions.actions import click_category, event_time, has_click
+from clickpath.operators.pageflow import page_visits, path_actions, path_edges, path_transitions, step_conversion
 from clickpath.operators.sequence import sequence_rows
 from clickpath.schema import DEFAULT_PATH
 
@@ -120,3 +121,23 @@ def session_visits(actions: DataFrame, gap_minutes: int = 30) -> DataFrame:
             "end_time",
         )
     )
+
+
+def visit_page_conversion(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH, gap_minutes: int = 30) -> DataFrame:
+    """Single-hop conversion along ``path`` counting only pairs inside one visit.
+
+    Like page conversion, but a pair whose second row comes more than
+    ``gap_minutes`` after the first (a new visit) is not a transition. Visits
+    (the denominator) still count every row on the step's first page.
+    """
+    spark = actions.sparkSession
+    edges = path_edges(spark, path)
+    rows = actions.select("session_id", "action_time", "seq", "page_id", event_time().alias("ts"))
+    ordered = sequence_rows(rows, ["session_id"], ["action_time", "seq"], ["page_id", "ts"])
+    gap = F.col("next_ts").cast("long") - F.col("ts").cast("long")
+    inside = ordered.where(~F.col("is_last") & ~F.coalesce(gap > gap_minutes * 60, F.lit(False))).select(
+        F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page")
+    )
+    transitions = path_transitions(inside, edges)
+    visits = page_visits(path_actions(actions, path))
+    return step_conversion(transitions, visits, edges).select("from_page", "to_page", "transitions", "visits", "rate")

@@ -295,3 +295,8 @@ def path_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits inside sessions, split at inactivity gaps of more than 30 minutes."""
     return trends.session_visits(read_actions(spark, data_dir))
+
+
+def visit_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default-path conversion counting only pairs inside one visit (30-minute gaps)."""
+    return trends.visit_page_conversion(read_actions(spark, data_dir))

@@ -453,3 +453,21 @@ SELECT v.session_id, CAST(v.start_step AS BIGINT) AS start_step, CAST(v.end_step
   CAST(v.end_step - v.start_step + 1 AS BIGINT) AS actions, s.action_time AS start_time, e.action_time AS end_time
 FROM v JOIN o s ON s.session_id = v.session_id AND s.step = v.start_step
 JOIN o e ON e.session_id = v.session_id AND e.step = v.end_step"""
+
+VISIT_PAGE_CONVERSION_SQL = f"""
+WITH t AS (
+  SELECT session_id, action_time, seq, page_id,
+    CASE WHEN regexp_full_match(action_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}')
+         THEN try_strptime(replace(action_time, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM user_visit_action
+), o AS (
+  SELECT page_id AS from_page, lead(page_id) OVER w AS to_page, ts, lead(ts) OVER w AS next_ts
+  FROM t WINDOW w AS (PARTITION BY session_id ORDER BY action_time, seq)
+), tc AS (
+  SELECT from_page, to_page, count(*) AS transitions FROM o
+  WHERE to_page IS NOT NULL AND NOT coalesce(epoch(next_ts) - epoch(ts) > 1800, false)
+  GROUP BY ALL
+), v AS (SELECT page_id, count(*) AS visits FROM user_visit_action GROUP BY page_id)
+SELECT tc.from_page, tc.to_page, transitions, visits, transitions / visits AS rate
+FROM tc JOIN {_PATH_EDGES} ON tc.from_page = e.from_page AND tc.to_page = e.to_page
+JOIN v ON v.page_id = tc.from_page"""

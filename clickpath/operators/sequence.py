@@ -40,6 +40,8 @@ _LAST = "is_last"
 
 # Rows above which one group is split across tasks instead of sorted by one task.
 DEFAULT_HOT_ROWS = 2_000_000
+# Sampled rows expected from a group of DEFAULT_HOT_ROWS rows when looking for hot groups.
+SAMPLE_PER_HOT = 1000
 
 
 def next_name(c: str) -> str:
@@ -59,20 +61,28 @@ def sequence_rows(
     ``is_last`` (true on the group's final row) and ``next_<c>`` for every
     carried column (NULL on the final row).
 
-    Group sizes are measured first (one aggregate with partial aggregation).
-    Groups of more than ``hot_rows`` rows (default: the session setting
-    ``clickpath.sequence.hotGroupRows``, else 2,000,000) take the range-split
-    plan of ``sequence_rows_ranged``; all other groups take one plain window
-    each. At most total/hot_rows groups can be hot, which bounds the broadcast
-    list of hot keys.
+    Hot groups are found from a sample: a Bernoulli sample of about
+    ``SAMPLE_PER_HOT`` rows per ``hot_rows`` rows is counted per group, and a
+    group with at least half the samples a group of ``hot_rows`` rows would get
+    takes the range-split plan of ``sequence_rows_ranged``; all other groups
+    take one plain window each (default threshold: the session setting
+    ``clickpath.sequence.hotGroupRows``, else 2,000,000). Both plans give the
+    same exact result, so the sample only decides the plan, never the answer.
+    At most 2 * total / hot_rows groups can be flagged, which bounds the list
+    of hot keys that is collected and broadcast.
     """
     keys, order, carry = list(keys), list(order), list(carry)
+    spark = rows.sparkSession
     if hot_rows is None:
-        hot_rows = int(rows.sparkSession.conf.get("clickpath.sequence.hotGroupRows", str(DEFAULT_HOT_ROWS)))
-    hot = rows.groupBy(*keys).count().where(F.col("count") > hot_rows).select(*keys)
-    if hot.isEmpty():
+        hot_rows = int(spark.conf.get("clickpath.sequence.hotGroupRows", str(DEFAULT_HOT_ROWS)))
+    fraction = min(1.0, SAMPLE_PER_HOT / hot_rows)
+    sampled = rows.select(*keys) if fraction >= 1.0 else rows.select(*keys).sample(fraction=fraction, seed=29)
+    flagged = (
+        sampled.groupBy(*keys).count().where(F.col("count") >= fraction * hot_rows / 2).select(*keys).collect()
+    )
+    if not flagged:
         return sequence_rows_simple(rows, keys, order, carry)
-    hot = F.broadcast(hot)
+    hot = F.broadcast(spark.createDataFrame(flagged, rows.select(*keys).schema))
     hot_part = sequence_rows_ranged(rows.join(hot, keys, "left_semi"), keys, order, carry)
     cold_part = sequence_rows_simple(rows.join(hot, keys, "left_anti"), keys, order, carry)
     return hot_part.unionByName(cold_part)

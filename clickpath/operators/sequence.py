@@ -15,10 +15,11 @@ For a group too large for one task, this operator never puts it in one task:
    numbers the rows and looks up the next row. Each window partition holds at
    most one range partition, so its size is bounded by the data / partitions.
 3. A group cut by a range boundary continues in the next non-empty range.
-   One row per range partition (its first and last row and the size of its
-   last group) is enough to stitch the pieces: the row counts before a piece
-   become its position offset and the first row of the next range becomes the
-   next row of the last one. That table has one row per partition, so its
+   One row per range partition (its first and last group with their row
+   counts, and its first row), from a hash aggregate of the range-partitioned
+   rows, is enough to stitch the pieces: the row counts before a piece become
+   its position offset and the first row of the next range becomes the next
+   row of the last one. That table has one row per partition, so its
    broadcast size is bounded by the partition count.
 
 The result equals ``row_number()`` and ``lead()`` over
@@ -110,27 +111,28 @@ def sequence_rows_ranged(
         | {"_has_next": F.lead(F.lit(1)).over(in_part).isNotNull()}
     )
 
-    # One row per range partition: its first row, its last row (with the size
-    # of the last group in this partition) and the size of its first group.
-    first_row = F.min(F.struct(*[F.col(c) for c in sort_cols + [c for c in carry if c not in sort_cols]]))
-    last_row = F.max(F.struct(*[F.col(c) for c in sort_cols], F.col(_POS)))
-    first_group = F.min(F.struct(*[F.col(c) for c in keys], (-F.col(_POS)).alias("neg")))
-    ends = local.groupBy(_PART).agg(
-        first_row.alias("first"), last_row.alias("last"), first_group.alias("fg")
+    # One row per range partition, from a hash aggregate over the partition's
+    # groups (a range of hot groups holds only a few): its first group with
+    # its row count and first row, and its last group with its row count.
+    carry_only = [c for c in carry if c not in sort_cols]
+    groups = ranged.groupBy(_PART, *keys).agg(
+        F.count("*").alias("cnt"),
+        F.min(F.struct(*[F.col(c) for c in order + carry_only])).alias("head"),
     )
-    by_part = Window.orderBy(_PART)
-    ends = ends.withColumn("next_first", F.lead("first").over(by_part))
+    ends = groups.groupBy(_PART).agg(
+        F.min(F.struct(*[F.col(c) for c in keys], "cnt", "head")).alias("fg"),
+        F.max(F.struct(*[F.col(c) for c in keys], "cnt")).alias("lg"),
+    )
+    ends = ends.withColumn("next_fg", F.lead("fg").over(Window.orderBy(_PART)))
 
     same_keys_first_last = F.lit(True)
     for k in keys:
-        same_keys_first_last = same_keys_first_last & (F.col(f"fg.{k}") == F.col(f"last.{k}"))
+        same_keys_first_last = same_keys_first_last & (F.col(f"fg.{k}") == F.col(f"lg.{k}"))
 
     # Rows of a group in earlier partitions: offsets for the group's first piece.
-    pieces = ends.select(
-        _PART, *[F.col(f"fg.{k}").alias(k) for k in keys], (-F.col("fg.neg")).alias("cnt")
-    ).unionByName(
+    pieces = ends.select(_PART, *[F.col(f"fg.{k}").alias(k) for k in keys], F.col("fg.cnt").alias("cnt")).unionByName(
         ends.where(~same_keys_first_last).select(
-            _PART, *[F.col(f"last.{k}").alias(k) for k in keys], F.col(f"last.{_POS}").alias("cnt")
+            _PART, *[F.col(f"lg.{k}").alias(k) for k in keys], F.col("lg.cnt").alias("cnt")
         )
     )
     before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -140,15 +142,20 @@ def sequence_rows_ranged(
         .select(_PART, *keys, "offset")
     )
 
-    # The last row of a partition whose group goes on in the next partition.
-    continues = F.col("next_first").isNotNull()
+    # The last row of a partition whose group goes on in the next partition:
+    # its position is the last group's count, its next row the next range's first.
+    continues = F.col("next_fg").isNotNull()
     for k in keys:
-        continues = continues & (F.col(f"next_first.{k}") == F.col(f"last.{k}"))
+        continues = continues & (F.col(f"next_fg.{k}") == F.col(f"lg.{k}"))
+
+    def next_first(c: str):
+        return F.col(f"next_fg.{c}") if c in keys else F.col(f"next_fg.head.{c}")
+
     tails = ends.where(continues).select(
         _PART,
-        *[F.col(f"last.{k}").alias(k) for k in keys],
-        F.col(f"last.{_POS}").alias(_POS),
-        *[F.col(f"next_first.{c}").alias(f"_tail_{c}") for c in carry],
+        *[F.col(f"lg.{k}").alias(k) for k in keys],
+        F.col("lg.cnt").alias(_POS),
+        *[next_first(c).alias(f"_tail_{c}") for c in carry],
     )
 
     # Both side tables have at most two rows per range partition.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions.actions import click_category, event_time, has_click
+from clickpath.functions.actions import click_category, event_time, has_click, has_search
 from clickpath.operators.pageflow import page_visits, path_actions, path_edges, path_transitions, step_conversion
 from clickpath.operators.sequence import sequence_rows
 from clickpath.schema import DEFAULT_PATH
@@ -141,3 +141,30 @@ def visit_page_conversion(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH
     transitions = path_transitions(inside, edges)
     visits = page_visits(path_actions(actions, path))
     return step_conversion(transitions, visits, edges).select("from_page", "to_page", "transitions", "visits", "rate")
+
+
+def keyword_click_through(actions: DataFrame) -> DataFrame:
+    """Per search term: searches, and how many were followed by a click later in the session.
+
+    Terms are normalised as in the keyword report (trimmed, inner spaces
+    collapsed, lower case). A search is followed by a click when any later
+    row of its session (session order) is a click; that is, when its position
+    is below the session's last click position, a per-session aggregate.
+    """
+    term = F.lower(F.regexp_replace(F.trim(F.col("search_keyword")), " +", " "))
+    rows = actions.select(
+        "session_id", "action_time", "seq",
+        F.when(has_search(), term).alias("keyword"),
+        has_click().alias("is_click"),
+    )
+    ordered = sequence_rows(rows, ["session_id"], ["action_time", "seq"], ["keyword", "is_click"])
+    last_click = ordered.where(F.col("is_click")).groupBy("session_id").agg(F.max("step").alias("last_click"))
+    searches = ordered.where(F.col("keyword").isNotNull() & (F.col("keyword") != "")).select("session_id", "step", "keyword")
+    flagged = searches.join(last_click, "session_id", "left").select(
+        "keyword", F.coalesce(F.col("step") < F.col("last_click"), F.lit(False)).alias("clicked")
+    )
+    return flagged.groupBy("keyword").agg(
+        F.count("*").alias("searches"),
+        F.count_if("clicked").alias("followed_by_click"),
+        (F.count_if("clicked") / F.count("*")).alias("click_through"),
+    )

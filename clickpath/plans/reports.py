@@ -300,3 +300,8 @@ def session_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default-path conversion counting only pairs inside one visit (30-minute gaps)."""
     return trends.visit_page_conversion(read_actions(spark, data_dir))
+
+
+def keyword_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search term, the share of searches followed by a click in the same session."""
+    return trends.keyword_click_through(read_actions(spark, data_dir))

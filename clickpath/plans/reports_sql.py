@@ -471,3 +471,20 @@ WITH t AS (
 SELECT tc.from_page, tc.to_page, transitions, visits, transitions / visits AS rate
 FROM tc JOIN {_PATH_EDGES} ON tc.from_page = e.from_page AND tc.to_page = e.to_page
 JOIN v ON v.page_id = tc.from_page"""
+
+KEYWORD_CLICK_THROUGH_SQL = """
+WITH o AS (
+  SELECT session_id,
+    row_number() OVER (PARTITION BY session_id ORDER BY action_time, seq) AS step,
+    CASE WHEN search_keyword IS NOT NULL AND search_keyword <> 'null'
+         THEN lower(regexp_replace(trim(search_keyword), ' +', ' ', 'g')) END AS keyword,
+    coalesce(click_category_id <> -1, false) AS is_click
+  FROM user_visit_action
+), lc AS (SELECT session_id, max(step) AS last_click FROM o WHERE is_click GROUP BY session_id),
+s AS (
+  SELECT keyword, coalesce(step < last_click, false) AS clicked
+  FROM o LEFT JOIN lc USING (session_id) WHERE keyword IS NOT NULL AND keyword <> ''
+)
+SELECT keyword, count(*) AS searches, count(*) FILTER (WHERE clicked) AS followed_by_click,
+  (count(*) FILTER (WHERE clicked)) / count(*) AS click_through
+FROM s GROUP BY keyword"""

@@ -208,3 +208,31 @@ def next_page_model(actions: DataFrame) -> DataFrame:
         best.alias("next_page"), F.max("transitions").alias("top"), F.sum("transitions").alias("total")
     )
     return out.select("from_page", "next_page", (F.col("top") / F.col("total")).alias("probability"))
+
+
+def category_pair_lift(actions: DataFrame) -> DataFrame:
+    """Co-click lift of category pairs: how much more often two categories share sessions than chance.
+
+    lift = sessions(a, b) * S / (sessions(a) * sessions(b)), with S the
+    sessions that clicked any category and sessions(x) those that clicked x.
+    Pairs come from ``category_co_clicks``; the per-category counts are one
+    grouped count and S a scalar subquery.
+    """
+    clicked = clicked_categories(actions)
+    per_category = clicked.groupBy("category_id").agg(F.count("*").alias("n"))
+    total = clicked.select(F.count_distinct("session_id")).scalar()
+    pairs = category_co_clicks(actions)
+    a = per_category.select(F.col("category_id").alias("category_a"), F.col("n").alias("sessions_a"))
+    b = per_category.select(F.col("category_id").alias("category_b"), F.col("n").alias("sessions_b"))
+    return (
+        pairs.join(a, "category_a")
+        .join(b, "category_b")
+        .select(
+            "category_a",
+            "category_b",
+            "sessions",
+            "sessions_a",
+            "sessions_b",
+            (F.col("sessions") * total / (F.col("sessions_a") * F.col("sessions_b"))).alias("lift"),
+        )
+    )

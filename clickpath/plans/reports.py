@@ -305,3 +305,8 @@ def visit_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search term, the share of searches followed by a click in the same session."""
     return trends.keyword_click_through(read_actions(spark, data_dir))
+
+
+def category_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-click lift of every category pair clicked in a common session."""
+    return prof.category_pair_lift(read_actions(spark, data_dir))

@@ -488,3 +488,10 @@ s AS (
 SELECT keyword, count(*) AS searches, count(*) FILTER (WHERE clicked) AS followed_by_click,
   (count(*) FILTER (WHERE clicked)) / count(*) AS click_through
 FROM s GROUP BY keyword"""
+
+CATEGORY_PAIR_LIFT_SQL = f"""WITH {_CO_CLICKS},
+n AS (SELECT category_id, count(*) AS n FROM clicked GROUP BY category_id),
+s AS (SELECT count(DISTINCT session_id) AS total FROM clicked)
+SELECT co.category_a, co.category_b, co.sessions, na.n AS sessions_a, nb.n AS sessions_b,
+  co.sessions * s.total / (na.n * nb.n) AS lift
+FROM co JOIN n na ON na.category_id = co.category_a JOIN n nb ON nb.category_id = co.category_b, s"""

@@ -223,15 +223,16 @@ def ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     tag = source_tag(data_dir)
     return ingest_landed(
         read_landed_lines(spark, data_dir),
-        table_dir(spark, f"landed_actions/source={tag}"),
-        table_dir(spark, f"rejected_files/source={tag}"),
-        table_dir(spark, f"quarantined_lines/source={tag}"),
+        table_dir(spark, f"landed_actions_by_day/source={tag}"),
+        table_dir(spark, f"ingest_rejected_files/source={tag}"),
+        table_dir(spark, f"ingest_quarantine/source={tag}"),
     )
 
 
 def quarantine_action_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed landed line with its reason, stored as the quarantine table."""
-    return store(landed.quarantine_lines(read_landed_lines(spark, data_dir)), table_dir(spark, "quarantined_lines"))
+    target = table_dir(spark, f"quarantine/source={source_tag(data_dir)}")
+    return store(landed.quarantine_lines(read_landed_lines(spark, data_dir)), target)
 
 
 def rejected_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +280,7 @@ def upsert_daily_category_counts(spark: SparkSession, data_dir: str) -> DataFram
     The writable copy lives under the shared folder; on the first run it is
     seeded from the data folder's table, later runs upsert into it in place.
     """
-    target = table_dir(spark, f"{DAILY_COUNTS}/source={source_tag(data_dir)}")
+    target = table_dir(spark, f"upserted_{DAILY_COUNTS}/source={source_tag(data_dir)}")
     stored = spark.read.parquet(target) if exists(spark, target) else read_daily_counts(spark, data_dir)
     return upsert_daily_counts(read_actions(spark, data_dir), stored, target)
 

@@ -1,10 +1,12 @@
-"""Jobs that store their results: ingest, clean, upsert, and the printed reports.
+"""Jobs over landed files and stored tables: ingest, clean, upsert, per-file runs, printed reports.
 
 Library functions take their output locations as arguments. The
 ``(spark, data_dir)`` functions at the end of the module run a job over a data
-folder and store under the session's shared folder (``clickpath.session``);
-a rerun replaces what the previous run stored. Each returns the stored result
-read back, so the caller's action never recomputes the job.
+folder and store under the session's shared folder (``clickpath.session``),
+one location per table and data folder; a rerun replaces what the previous
+run stored. Each storing job returns its stored result read back, so the
+caller's action never recomputes the job. Two checks of landed files
+(rejected and repeated files) only read.
 """
 
 from __future__ import annotations

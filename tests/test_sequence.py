@@ -61,3 +61,13 @@ def test_two_key_groups_match_plain_window(spark):
     cols = ["file_name", "session_id", "step", "page_id", "is_last", "next_page_id"]
     want = sorted(tuple(r) for r in sequence_rows_simple(df, *args).select(cols).collect())
     assert sorted(tuple(r) for r in sequence_rows(df, *args, hot_rows=20).select(cols).collect()) == want
+
+
+def test_sampled_check_flags_a_large_group(spark):
+    df = spark.createDataFrame(random_rows(11, 3000), "session_id string, action_time string, seq long, page_id long")
+    seq = sequence_rows(df, ["session_id"], ["action_time", "seq"], ["page_id"], hot_rows=2000)
+    plan = seq._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan
+    small = sequence_rows(df, ["session_id"], ["action_time", "seq"], ["page_id"], hot_rows=100_000)
+    assert "rangepartitioning" not in small._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in seq.select(COLS).collect()) == sorted(tuple(r) for r in small.select(COLS).collect())

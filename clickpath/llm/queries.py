@@ -12,7 +12,8 @@ from clickpath.llm.phrase_dedup import remove_repeated_passages
 from clickpath.llm.suffix_dedup import remove_repeated_strings
 from clickpath.sources.tables import read_table
 
-REMOVED = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+# Units in the removed spans.
+REMOVED = "aggregate(spans, 0L, (n, s) -> n + s.end - s.start)"
 
 
 def strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select(
         "doc_id",
         F.col("n_units").alias("n_bytes"),
-        REMOVED.alias("n_removed"),
+        F.expr(REMOVED).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
@@ -31,5 +32,5 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-word passages that earlier documents have."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=50)
     return cut.select(
-        "doc_id", F.col("n_units").alias("n_words"), REMOVED.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", F.col("n_units").alias("n_words"), F.expr(REMOVED).alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
     )

@@ -15,23 +15,28 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from clickpath.llm.pieces import Units, remove_repeats
-from clickpath.llm.textarrays import BYTE_CODES, inside_texts, range_codes, sliding_min, windows, word_bounds
+from clickpath.llm.textarrays import BYTE_CODES, gather, inside_texts, range_codes, sliding_min, windows, word_bounds
 
 PHRASE_WORDS = 8
 
 
-def recurring_phrases(codes: np.ndarray, at: np.ndarray, ids: np.ndarray, valid: np.ndarray, window: int, phrase: int) -> np.ndarray:
-    """First word of one occurrence of every chosen phrase that two or more documents hold."""
+def recurring_phrases(codes: np.ndarray, at: np.ndarray, ids: np.ndarray, window: int, phrase: int) -> np.ndarray:
+    """First word of one occurrence of every chosen phrase that two or more documents hold.
+
+    All windows of one text of a shard choose the same phrase.
+    """
     grams = windows(codes, phrase)
-    least = sliding_min(grams, window - phrase + 1)
-    chosen = np.unique(least[valid[: len(least)]])
-    places = np.flatnonzero(np.isin(grams, chosen) & inside_texts(at, phrase)[: len(grams)])
-    owner = ids[np.searchsorted(at, places, "right") - 1]
-    order = np.lexsort((owner, grams[places]))
-    found, owner = grams[places][order], owner[order]
-    heads = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, np.int64)
-    ends = np.append(heads[1:], len(found)) - 1
-    return places[order][heads[owner[heads] != owner[ends]]]
+    full = np.flatnonzero(np.diff(at) >= window)
+    first = at[full]
+    chosen = sliding_min(grams, window - phrase + 1)[first]
+    order = np.lexsort((ids[full], chosen))
+    heads = np.flatnonzero(np.append(True, chosen[order][1:] != chosen[order][:-1]))
+    tails = np.append(heads[1:], len(order)) - 1
+    owner = ids[full][order]
+    keep = order[heads[owner[heads] != owner[tails]]]
+    lengths = np.full(len(keep), window - phrase + 1)
+    same = gather(grams, first[keep], lengths) == np.repeat(chosen[keep], lengths)
+    return first[keep] + np.argmax(same.reshape(len(keep), window - phrase + 1), axis=1)
 
 
 def repeated_passages(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, window: int, phrase: int) -> np.ndarray:
@@ -39,45 +44,34 @@ def repeated_passages(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, wi
     starts, ends, at = word_bounds(data, offsets)
     codes = range_codes(BYTE_CODES[data], starts, ends)
     valid = inside_texts(at, window)
-    flags = np.zeros(int(valid.sum()), dtype=bool)
-    firsts = recurring_phrases(codes, at, ids, valid, window, phrase)
+    again = np.zeros(len(codes), dtype=bool)
+    firsts = recurring_phrases(codes, at, ids, window, phrase) if valid.any() else ()
     if not len(firsts):
-        return flags
-
-    # Latin-1 gives every byte one character, so positions in the text are byte positions.
+        return again[valid]
+
+    # All words with one space after each. Latin-1 gives every byte one character.
+    lengths = ends - starts + 1
+    stops = np.cumsum(lengths)
+    line = gather(np.append(data, np.uint8(32)), starts, lengths)
+    line[stops - 1] = 32
+    line = line.tobytes().decode("latin-1")
     automaton = ahocorasick.Automaton()
-    lengths = ends - starts
-    for number, first in enumerate(firsts.tolist()):
-        words = [data[starts[i] : ends[i]].tobytes() for i in range(first, first + phrase)]
-        automaton.add_word(" " + b" ".join(words).decode("latin-1") + " ", number)
+    for first in firsts.tolist():
+        automaton.add_word(" " + line[stops[first] - lengths[first] : stops[first + phrase - 1]], first)
     automaton.make_automaton()
+    found = np.fromiter((end for end, _ in automaton.iter(" " + line)), dtype=np.int64)
+    found = np.searchsorted(stops, found) - phrase + 1
 
-    # Every text with single spaces between, before and after its words.
-    found, numbers = [], []
-    for text in range(len(at) - 1):
-        low, high = int(at[text]), int(at[text + 1])
-        line = " " + b" ".join(data[offsets[text] : offsets[text + 1]].tobytes().split()).decode("latin-1") + " "
-        hits = list(automaton.iter(line))
-        if hits:
-            stops = np.cumsum(lengths[low:high] + 1)
-            found.append(low + np.searchsorted(stops, [end for end, _ in hits]) - phrase + 1)
-            numbers.append(np.array([number for _, number in hits]))
-    found, numbers = np.concatenate(found), np.concatenate(numbers)
-
-    # Windows around an occurrence, as far as they lie in its text; each is compared once.
-    reach = window - phrase
+    # Windows around an occurrence are compared exactly; one that spans two texts is none.
     near = np.zeros(len(codes) + 1, dtype=np.int32)
-    np.add.at(near, np.maximum(found - reach, 0), 1)
+    np.add.at(near, np.maximum(found - (window - phrase), 0), 1)
     np.subtract.at(near, found + 1, 1)
     places = np.flatnonzero((np.cumsum(near[:-1]) > 0) & valid)
-    if not len(places):
-        return flags
     passages = windows(codes, window)[places]
     owner = ids[np.searchsorted(at, places, "right") - 1]
-    order = np.argsort(passages, kind="stable")
+    order = np.argsort(passages)
     heads = np.append(True, passages[order][1:] != passages[order][:-1])
     smallest = np.minimum.reduceat(owner[order], np.flatnonzero(heads))[np.cumsum(heads) - 1]
-    again = np.zeros(len(codes), dtype=bool)
     again[places[order]] = owner[order] > smallest
     return again[valid]
 

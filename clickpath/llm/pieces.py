@@ -48,7 +48,7 @@ from clickpath.llm.textarrays import (
     word_bounds,
 )
 
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 3_000_000
 # Compressed payloads are sent when this much text has gathered in a task.
 FLUSH_BYTES = 48_000_000
 # Texts travel about this many times inside pieces.
@@ -199,15 +199,17 @@ def find_in_shards(pieces: DataFrame, units: Units, find: Callable, shards: int)
         ids, at, count = all_pieces["id"], all_pieces["at"].astype(np.int64), all_pieces["count"].astype(np.int64)
         offsets = np.concatenate(([0], np.cumsum(all_pieces["size"][~known], dtype=np.int64)))
         flags = find(all_pieces["text"], offsets, ids[~known])
-        owner = np.repeat(np.flatnonzero(~known), count[~known])
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(count[~known]) - count[~known], count[~known])
         hit = np.flatnonzero(flags)
+        until = np.cumsum(count[~known])
+        owner = np.searchsorted(until, hit, "right")
+        place = hit - (until - count[~known])[owner]
+        owner = np.flatnonzero(~known)[owner]
         new = np.ones(len(hit), dtype=bool)
-        new[1:] = (np.diff(hit) > 1) | (owner[hit][1:] != owner[hit][:-1])
-        first, last = hit[new], hit[np.append(new[1:], True)] if len(hit) else hit
-        piece = np.concatenate((np.flatnonzero(known), owner[first]))
-        start = np.concatenate((at[known], at[owner[first]] + place[first]))
-        end = np.concatenate((at[known] + count[known], at[owner[first]] + place[last] + 1)) + units.window - 1
+        new[1:] = (np.diff(hit) > 1) | (owner[1:] != owner[:-1])
+        last = np.append(new[1:], True) if len(hit) else new
+        piece = np.concatenate((np.flatnonzero(known), owner[new]))
+        start = np.concatenate((at[known], at[owner[new]] + place[new]))
+        end = np.concatenate((at[known] + count[known], at[owner[last]] + place[last] + 1)) + units.window - 1
         out = Outbox(shards)
         out.add(shard_of(ids[piece], shards), {}, id=ids[piece], start=start, end=end)
         batches = list(out.flush())

@@ -16,39 +16,33 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from clickpath.llm.pieces import Units, remove_repeats
-from clickpath.llm.textarrays import BYTE_CODES, inside_texts, windows
+from clickpath.llm.textarrays import BYTE_CODES, RunningCodes, inside_texts
 
 # Bytes of one digit; a digit is held as its 64-bit fingerprint.
 DIGIT = 25
 
 
-def groups_with_company(order: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of rows sorted by keys, those that share theirs, and the number of each one's group."""
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = keys[1:] != keys[:-1]
-    alone = new & np.append(new[1:], True)
-    return order[~alone], np.cumsum(new[~alone])
-
-
 def repeated_suffixes(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, threshold: int) -> np.ndarray:
     """For each window of ``threshold`` bytes, whether a text with a smaller id has it too."""
     starts = np.flatnonzero(inside_texts(offsets, threshold))
     flags = np.zeros(len(starts), dtype=bool)
     rows, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    codes = RunningCodes(BYTE_CODES[data])
     done = 0
     while done < threshold and len(rows):
         width = min(DIGIT, threshold - done)
-        digit = windows(BYTE_CODES[data], width)[starts[rows] + done]
+        digit = codes.between(starts[rows] + done, starts[rows] + done + width)
         order = np.lexsort((digit, group)) if done else np.argsort(digit)
         digit, group = digit[order], group[order]
         new = np.ones(len(order), dtype=bool)
         new[1:] = (digit[1:] != digit[:-1]) | (group[1:] != group[:-1])
-        rows, group = groups_with_company(rows[order], np.cumsum(new))
+        shared = ~(new & np.append(new[1:], True))
+        rows, group = rows[order[shared]], np.cumsum(new)[shared]
         done += width
     if len(rows):
         owner = ids[np.searchsorted(offsets, starts[rows], "right") - 1]
-        heads = np.flatnonzero(np.append(True, np.diff(group) > 0))
-        flags[rows] = owner > np.minimum.reduceat(owner, heads)[group - 1]
+        heads = np.append(True, group[1:] != group[:-1])
+        flags[rows] = owner > np.minimum.reduceat(owner, np.flatnonzero(heads))[np.cumsum(heads) - 1]
     return flags
 
 

@@ -24,15 +24,22 @@ _MIX_1, _MIX_2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x2545F4914F6CDD1D  # odd, so that its powers can be inverted modulo 2 ** 64
 _SHIFT = np.uint64(33)
+_BLOCK = 1 << 14
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over the whole range, one to one."""
-    out = values ^ (values >> _SHIFT)
-    out *= _MIX_1
-    out ^= out >> _SHIFT
-    out *= _MIX_2
-    out ^= out >> _SHIFT
+    out = values.copy()
+    spare = np.empty(min(_BLOCK, len(out)), dtype=np.uint64)
+    for at in range(0, len(out), _BLOCK):  # blocks stay in the processor's cache
+        part = out[at : at + _BLOCK]
+        shifted = spare[: len(part)]
+        for factor in (_MIX_1, _MIX_2):
+            np.right_shift(part, _SHIFT, out=shifted)
+            part ^= shifted
+            part *= factor
+        np.right_shift(part, _SHIFT, out=shifted)
+        part ^= shifted
     return out
 
 
@@ -57,12 +64,29 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 _powers.kept = (np.zeros(0, np.uint64), np.zeros(0, np.uint64))
 
 
+class RunningCodes:
+    """Codes summed up once, so that any run of them has its fingerprint in a few operations."""
+
+    def __init__(self, codes: np.ndarray):
+        forward, self.back = _powers(len(codes) + 1)
+        self.sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.multiply(codes, forward[: len(codes)], out=self.sums[1:])
+        np.cumsum(self.sums[1:], out=self.sums[1:])
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A fingerprint of codes[start:end] for each pair, equal for equal contents anywhere."""
+        return mix((self.sums[ends] - self.sums[starts]) * self.back[starts])
+
+    def every(self, width: int) -> np.ndarray:
+        """The same for every ``width`` consecutive codes, by start."""
+        count = max(0, len(self.sums) - width)
+        out = self.sums[width : width + count] - self.sums[:count]
+        out *= self.back[:count]
+        return mix(out)
+
+
 def range_codes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A fingerprint of codes[start:end] for each pair, equal for equal contents anywhere."""
-    forward, back = _powers(len(codes) + 1)
-    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-    np.cumsum(codes * forward[: len(codes)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * back[starts])
+    return RunningCodes(codes).between(starts, ends)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,15 +134,8 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = WOR
 
 
 def windows(codes: np.ndarray, width: int) -> np.ndarray:
-    """A fingerprint of every ``width`` consecutive codes, by start; made by doubling the width."""
-    if len(codes) < width:
-        return np.zeros(0, np.uint64)
-    have, out = 1, codes
-    while have < width:
-        step = min(have, width - have)
-        out = mix(out[: len(out) - step] * _STEP + out[step:])
-        have += step
-    return out
+    """A fingerprint of every ``width`` consecutive codes, by start."""
+    return RunningCodes(codes).every(width)
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -147,6 +164,9 @@ def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     total = int(lengths.sum())
     if not total:
         return data[:0]
+    if data.dtype == np.uint8 and total > 20 * len(starts):
+        raw = data.tobytes()
+        return np.frombuffer(b"".join([raw[a:b] for a, b in zip(starts.tolist(), (starts + lengths).tolist(), strict=True)]), np.uint8)
     shift = starts - np.concatenate(([0], np.cumsum(lengths)[:-1]))
     return data[np.repeat(shift, lengths) + np.arange(total)]
 

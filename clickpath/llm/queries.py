@@ -8,10 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpath.llm.license_scan import scan_licenses
+from clickpath.llm.mixing import mix_sources
 from clickpath.llm.phrase_dedup import remove_repeated_passages
+from clickpath.llm.quality_rules import judge_documents
+from clickpath.llm.sharding import number_slots, shard_by_tree, text_position
 from clickpath.llm.suffix_dedup import remove_repeated_strings
 from clickpath.sources.tables import read_table
 
+# Weights that sources get in turn when documents are mixed.
+SOURCE_WEIGHTS = (5, 2, 1)
+SHARDS = 24
+WORD_COUNT = r"coalesce(regexp_count(text, '[^\\x20\\x09-\\x0D]+'), 0)"
+
 # Units in the removed spans.
 REMOVED = "aggregate(spans, 0L, (n, s) -> n + s.end - s.start)"
 
@@ -34,3 +43,46 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", F.col("n_units").alias("n_words"), F.expr(REMOVED).alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of the sources weighted 5, 2, 1 in turn."""
+    docs = read_table(spark, data_dir, "documents")
+    sized = docs.select("doc_id", F.array("source").alias("sources"), F.expr(WORD_COUNT).cast("long").alias("size"))
+    pick = F.col("picks")[0]
+    return mix_sources(sized, "sources", "size", "doc_id", SOURCE_WEIGHTS).select(
+        "doc_id", "size", pick["source_size"].alias("source_size"), pick["target"].alias("target"), (F.col("size") * pick["copies"]).alias("taken")
+    )
+
+
+def sized_texts(docs: DataFrame) -> DataFrame:
+    """Documents without their texts: size, checksum, a key of the text, and metadata as numbers."""
+    return docs.select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce(F.col("text"), F.lit(""))).alias("text_crc32"),
+        F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("text_key"),
+        text_position("lang").alias("lang_at"),
+        text_position("source").alias("source_at"),
+    )
+
+
+def tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal bytes; equal texts share a shard."""
+    rows = sized_texts(read_table(spark, data_dir, "documents"))
+    placed = shard_by_tree(rows, "size", ["source_at", "lang_at", "size"], "text_key", shards=SHARDS)
+    return number_slots(placed, ["doc_id"]).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality counts and whether to keep it."""
+    judged = judge_documents(read_table(spark, data_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select("doc_id", *[f"quality.{c}" for c in counts], "quality.class_distance", "quality.word_distance")
+
+
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that lines of each document state."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))

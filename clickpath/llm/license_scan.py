@@ -40,8 +40,8 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
 
     Every line is compared with the notices whose number of bigrams allows
     ``min_dice``: with a and b bigrams the coefficient is at most 2 * min(a, b) / (a + b).
-    Returns the id, license, dice (of the best line) and n_matches (lines and
-    notices that match), one row for each document and license. Documents without a
+    Returns the id, license, dice (of the best line) and n_lines (different lines that
+    state it), one row for each document and license. Documents without a
     notice, with a null or an empty text, have no row. Rows that repeat an id are
     taken as one document.
     """
@@ -57,5 +57,7 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
     lines = lines.select(doc_id, bigrams(F.col("_words")).alias("_pairs"))
     near = lines.withColumn("_size", F.coalesce(F.size("_pairs"), F.lit(0))).join(F.broadcast(pairs), "_size")
     dice = 2 * F.size(F.array_intersect("_pairs", "_known")) / (F.size("_pairs") + F.size("_known"))
-    stated = near.select(doc_id, "license", dice.alias("dice")).where(F.col("dice") >= min_dice)
-    return stated.groupBy(doc_id, "license").agg(F.max("dice").alias("dice"), F.count("*").alias("n_matches"))
+    stated = near.select(doc_id, "_pairs", "license", dice.alias("dice")).where(F.col("dice") >= min_dice)
+    # Notices of related licenses are alike; a line states the one it is closest to.
+    best = stated.groupBy(doc_id, "_pairs").agg(F.max(F.struct("dice", "license")).alias("_best"))
+    return best.groupBy(doc_id, F.col("_best.license").alias("license")).agg(F.max("_best.dice").alias("dice"), F.count("*").alias("n_lines"))

@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpath.llm.decontamination import find_benchmark_items
 from clickpath.llm.license_scan import scan_licenses
 from clickpath.llm.mixing import mix_sources
+from clickpath.llm.ngram_join import jaccard_components
 from clickpath.llm.phrase_dedup import remove_repeated_passages
 from clickpath.llm.quality_rules import judge_documents
 from clickpath.llm.sharding import number_slots, shard_by_tree, text_position
@@ -86,3 +88,13 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that lines of each document state."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it they hold."""
+    return find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of five-word shingles and its component of near copies."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))

@@ -17,6 +17,10 @@ import pyarrow as pa
 
 # Texts handled at once; arrays of eight bytes for each byte stay in memory.
 SLICE_BYTES = 2_000_000
+# Bits of a shingle's fingerprint that are kept to compare the shingles of two texts; the rest
+# number the texts of a slice, which has at most SLICE_ROWS.
+CODE_BITS = 50
+SLICE_ROWS = 1 << (64 - CODE_BITS)
 WORD_BYTE = np.ones(256, dtype=bool)
 WORD_BYTE[[9, 10, 11, 12, 13, 32]] = False
 
@@ -112,7 +116,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = SL
         at = 0
         while at < batch.num_rows:
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
-            end = min(end, batch.num_rows)
+            end = min(end, at + SLICE_ROWS, batch.num_rows)
             yield batch.slice(at, end - at), data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at]
             at = end
 
@@ -193,9 +197,8 @@ def shingle_codes(words: np.ndarray, offsets: np.ndarray, width: int = 5) -> tup
 
 
 def distinct_by_text(codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct codes, ordered by text and code."""
-    order = np.lexsort((codes, owner))
-    codes, owner = codes[order], owner[order]
-    new = np.ones(len(codes), dtype=bool)
-    new[1:] = (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1])
-    return codes[new], owner[new]
+    """Each text's distinct codes, ordered by text and code; of a code, the first CODE_BITS bits are kept."""
+    packed = (owner.astype(np.uint64) << np.uint64(CODE_BITS)) | (codes >> np.uint64(64 - CODE_BITS))
+    packed.sort()
+    packed = packed[np.append(True, packed[1:] != packed[:-1])] if len(packed) else packed
+    return packed & np.uint64((1 << CODE_BITS) - 1), (packed >> np.uint64(CODE_BITS)).astype(np.int64)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm.decontamination import find_benchmark_items
+from clickpath.llm.language_model import score_texts
 from clickpath.llm.license_scan import scan_licenses
 from clickpath.llm.mixing import mix_sources
 from clickpath.llm.ngram_join import jaccard_components
@@ -98,3 +99,8 @@ def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of five-word shingles and its component of near copies."""
     return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model learned from six sevenths of the documents."""
+    return score_texts(read_table(spark, data_dir, "documents"), training="crc32(CAST(doc_id AS STRING)) % 7 <> 2")

@@ -11,11 +11,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath.functions.actions import action_type, has_search
-from clickpath.operators.sequence import sequence_rows
 
 EARLY_STEPS = 5
 PROPENSITY_FEATURES = [
@@ -33,18 +32,19 @@ def _split_of(session: str, holdout_pct: int) -> F.Column:
 
 
 def early_features(actions: DataFrame, steps: int = EARLY_STEPS, path_pages=(1, 2, 3, 4, 5, 6)) -> DataFrame:
-    """Per session: what its first ``steps`` rows (session order) did, and whether it ever paid.
+    """Per session: what its first ``steps`` rows (session order) did, and whether it paid after them.
 
-    A payment is not a feature: the label is whether any row of the session is
-    a payment, so payments inside the first rows are not leaked.
+    Sessions that pay within their first rows are left out: their outcome is no longer open,
+    and the counts of their other rows would give it away.
     """
     kind = action_type()
     typed = actions.select(
         "session_id", "action_time", "seq", "page_id",
         kind.alias("kind"), has_search().alias("is_search"),
     )
-    ordered = sequence_rows(typed, ["session_id"], ["action_time", "seq"], ["page_id", "kind", "is_search"])
-    early = ordered.where(F.col("step") <= steps)
+    # Spark drops rows past the limit before the shuffle, so no session is ordered whole.
+    place = F.row_number().over(Window.partitionBy("session_id").orderBy("action_time", "seq"))
+    early = typed.withColumn("step", place).where(F.col("step") <= steps)
     feats = early.groupBy("session_id").agg(
         F.count("*").cast("double").alias("early_actions"),
         F.count_if(F.col("kind") == "click").cast("double").alias("early_clicks"),
@@ -53,7 +53,8 @@ def early_features(actions: DataFrame, steps: int = EARLY_STEPS, path_pages=(1,
         F.count_if(F.col("kind").isNull() & ~F.col("is_search")).cast("double").alias("early_views"),
         F.count_distinct("page_id").cast("double").alias("early_pages"),
         F.count_if(F.col("page_id").isin(list(path_pages))).cast("double").alias("early_path_rows"),
-    )
+        F.count_if(F.col("kind") == "pay").alias("early_pays"),
+    ).where("early_pays = 0").drop("early_pays")
     outcome = actions.groupBy("session_id").agg(
         (F.count_if(kind == "pay") > 0).cast("double").alias("paid"),
         F.max("action_time").alias("last_action_time"),

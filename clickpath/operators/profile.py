@@ -108,12 +108,22 @@ def late_actions(actions: DataFrame) -> DataFrame:
     return actions.where(F.col("date") != F.substring("action_time", 1, 10)).select("seq", "date", "action_time")
 
 
+def search_term():
+    """The search keyword trimmed, with single inner spaces, in lower case character by character.
+
+    ``lower`` would turn a capital sigma at the end of a word into another letter than elsewhere, and a
+    dotted capital I into two characters, so these two are replaced first.
+    """
+    spaced = F.regexp_replace(F.trim(F.col("search_keyword")), " +", " ")
+    return F.lower(F.translate(spaced, "\u0130\u03a3", "i\u03c3"))
+
+
 def search_terms(actions: DataFrame) -> DataFrame:
     """(session_id, keyword) per search: trimmed, inner spaces collapsed, lower case.
 
     Terms left empty are dropped.
     """
-    term = F.lower(F.regexp_replace(F.trim(F.col("search_keyword")), " +", " "))
+    term = search_term()
     return (
         actions.where(has_search())
         .select("session_id", term.alias("keyword"))

@@ -1,30 +1,23 @@
-"""Skew-safe ordering of rows inside groups: positions and next-row values.
+"""Ordering of rows inside groups: positions and next-row values, however large a group is.
 
 Page flow needs, for every session, its rows in time order: the position of
-each row and the page of the row after it. The plain plan,
-``Window.partitionBy(session).orderBy(time)``, sends a whole session to one
-task. One crawler session may hold a large share of the log, so that task
-would sort a large share of the data alone.
-
-For a group too large for one task, this operator never puts it in one task:
-
-1. ``repartitionByRange`` on (group keys, order keys). Spark samples the keys
-   and cuts the sorted order into balanced ranges, so a hot session is split
-   across as many partitions as its size needs.
-2. Inside every range partition, a window over (partition id, group keys)
-   numbers the rows and looks up the next row. Each window partition holds at
-   most one range partition, so its size is bounded by the data / partitions.
-3. A group cut by a range boundary continues in the next non-empty range.
-   One row per range partition (its first and last group with their row
-   counts, and its first row), from a hash aggregate of the range-partitioned
-   rows, is enough to stitch the pieces: the row counts before a piece become
-   its position offset and the first row of the next range becomes the next
-   row of the last one. That table has one row per partition, so its
-   broadcast size is bounded by the partition count.
-
-The result equals ``row_number()`` and ``lead()`` over
-``Window.partitionBy(keys).orderBy(order)``. Keys and order columns must not be
-NULL; rows equal in all order columns are treated as interchangeable.
+each row and the page of the row after it. One window over a session would
+send the whole session to one task, and a crawler's session may hold a large share
+of the log. So each group is cut into pieces by a prefix of its first order column, such
+as the date and hour of a time. Text order agrees with the order of prefixes,
+so the pieces of a group follow each other:
+
+1. Rows are ordered inside each piece.
+2. Each piece is summed up by its number of rows and its first row. A window over
+   these summaries, one row for each piece, tells how many rows come before a
+   piece and which row follows it.
+3. Each row adds its piece's start to its position, and a piece's last row takes
+   the next piece's first row as the one after it.
+
+The plan is the same for every group and every size, and the result equals
+``row_number()`` and ``lead()`` over ``Window.partitionBy(keys).orderBy(order)``.
+Keys and order columns must not be NULL; rows equal in all order columns are
+treated as interchangeable.
 """
 
 from __future__ import annotations
@@ -34,15 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_range_part"
-_POS = "_local_pos"
-_STEP = "step"
-_LAST = "is_last"
-
-# Rows above which one group is split across tasks instead of sorted by one task.
-DEFAULT_HOT_ROWS = 2_000_000
-# Sampled rows expected from a group of DEFAULT_HOT_ROWS rows when looking for hot groups.
-SAMPLE_PER_HOT = 1000
+# Characters of ``yyyy-MM-dd HH``: a piece is one hour of a session.
+HOUR_PREFIX = 13
 
 
 def next_name(c: str) -> str:
@@ -54,136 +40,40 @@ def sequence_rows(
     keys: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str] = (),
-    hot_rows: int | None = None,
+    prefix: int = HOUR_PREFIX,
 ) -> DataFrame:
     """Number the rows of each group in order and attach the next row's values.
 
     Returns ``keys + order + carry`` plus ``step`` (1..k within the group),
     ``is_last`` (true on the group's final row) and ``next_<c>`` for every
-    carried column (NULL on the final row).
-
-    Hot groups are found from a sample: a Bernoulli sample of about
-    ``SAMPLE_PER_HOT`` rows per ``hot_rows`` rows is counted per group, and a
-    group with at least half the samples a group of ``hot_rows`` rows would get
-    takes the range-split plan of ``sequence_rows_ranged``; all other groups
-    take one plain window each (default threshold: the session setting
-    ``clickpath.sequence.hotGroupRows``, else 2,000,000). Both plans give the
-    same exact result, so the sample only decides the plan, never the answer.
-    At most 2 * total / hot_rows groups can be flagged, which bounds the list
-    of hot keys that is collected and broadcast.
+    carried column (NULL on the final row). The first order column is text;
+    groups are cut by its first ``prefix`` characters.
     """
     keys, order, carry = list(keys), list(order), list(carry)
-    spark = rows.sparkSession
-    if hot_rows is None:
-        hot_rows = int(spark.conf.get("clickpath.sequence.hotGroupRows", str(DEFAULT_HOT_ROWS)))
-    fraction = min(1.0, SAMPLE_PER_HOT / hot_rows)
-    sampled = rows.select(*keys) if fraction >= 1.0 else rows.select(*keys).sample(fraction=fraction, seed=29)
-    flagged = (
-        sampled.groupBy(*keys).count().where(F.col("count") >= fraction * hot_rows / 2).select(*keys).collect()
-    )
-    if not flagged:
-        return sequence_rows_simple(rows, keys, order, carry)
-    hot = F.broadcast(spark.createDataFrame(flagged, rows.select(*keys).schema))
-    hot_part = sequence_rows_ranged(rows.join(hot, keys, "left_semi"), keys, order, carry)
-    cold_part = sequence_rows_simple(rows.join(hot, keys, "left_anti"), keys, order, carry)
-    return hot_part.unionByName(cold_part)
-
-
-def sequence_rows_ranged(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    carry: Sequence[str] = (),
-) -> DataFrame:
-    """The range-split plan for large groups (see the module notes)."""
-    keys, order, carry = list(keys), list(order), list(carry)
     cols = keys + order + [c for c in carry if c not in keys + order]
-    sort_cols = keys + order
-
-    ranged = (
+    piece = [*keys, "_piece"]
+    inside = Window.partitionBy(*piece).orderBy(*order)
+    local = (
         rows.select(*cols)
-        .repartitionByRange(*[F.col(c).asc() for c in sort_cols])
-        .withColumn(_PART, F.spark_partition_id())
-    )
-    in_part = Window.partitionBy(_PART, *keys).orderBy(*order)
-    local = ranged.withColumn(_POS, F.row_number().over(in_part).cast("long")).withColumns(
-        {next_name(c): F.lead(c).over(in_part) for c in carry}
-        | {"_has_next": F.lead(F.lit(1)).over(in_part).isNotNull()}
-    )
-
-    # One row per range partition, from a hash aggregate over the partition's
-    # groups (a range of hot groups holds only a few): its first group with
-    # its row count and first row, and its last group with its row count.
-    carry_only = [c for c in carry if c not in sort_cols]
-    groups = ranged.groupBy(_PART, *keys).agg(
-        F.count("*").alias("cnt"),
-        F.min(F.struct(*[F.col(c) for c in order + carry_only])).alias("head"),
-    )
-    ends = groups.groupBy(_PART).agg(
-        F.min(F.struct(*[F.col(c) for c in keys], "cnt", "head")).alias("fg"),
-        F.max(F.struct(*[F.col(c) for c in keys], "cnt")).alias("lg"),
-    )
-    ends = ends.withColumn("next_fg", F.lead("fg").over(Window.orderBy(_PART)))
-
-    same_keys_first_last = F.lit(True)
-    for k in keys:
-        same_keys_first_last = same_keys_first_last & (F.col(f"fg.{k}") == F.col(f"lg.{k}"))
-
-    # Rows of a group in earlier partitions: offsets for the group's first piece.
-    pieces = ends.select(_PART, *[F.col(f"fg.{k}").alias(k) for k in keys], F.col("fg.cnt").alias("cnt")).unionByName(
-        ends.where(~same_keys_first_last).select(
-            _PART, *[F.col(f"lg.{k}").alias(k) for k in keys], F.col("lg.cnt").alias("cnt")
+        .withColumn("_piece", F.substring(order[0], 1, prefix))
+        .withColumns(
+            {"_at": F.row_number().over(inside).cast("long"), "_size": F.count("*").over(Window.partitionBy(*piece))}
+            | {next_name(c): F.lead(c).over(inside) for c in carry}
         )
     )
-    before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        pieces.withColumn("offset", F.sum("cnt").over(before))
-        .where(F.col("offset") > 0)
-        .select(_PART, *keys, "offset")
-    )
-
-    # The last row of a partition whose group goes on in the next partition:
-    # its position is the last group's count, its next row the next range's first.
-    continues = F.col("next_fg").isNotNull()
-    for k in keys:
-        continues = continues & (F.col(f"next_fg.{k}") == F.col(f"lg.{k}"))
-
-    def next_first(c: str):
-        return F.col(f"next_fg.{c}") if c in keys else F.col(f"next_fg.head.{c}")
-
-    tails = ends.where(continues).select(
-        _PART,
-        *[F.col(f"lg.{k}").alias(k) for k in keys],
-        F.col("lg.cnt").alias(_POS),
-        *[next_first(c).alias(f"_tail_{c}") for c in carry],
+    following = Window.partitionBy(*keys).orderBy("_piece")
+    before = following.rowsBetween(Window.unboundedPreceding, -1)
+    pieces = local.where(F.col("_at") == 1).select(
+        *[F.col(c).alias(f"_key_{c}") for c in piece],
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"),
+        F.lead(F.lit(True)).over(following).isNull().alias("_final"),
+        *[F.lead(c).over(following).alias(f"_head_{c}") for c in carry],
     )
-
-    # Both side tables have at most two rows per range partition.
-    out = local.join(F.broadcast(offsets), [_PART, *keys], "left").join(
-        F.broadcast(tails.withColumn("_tail", F.lit(True))), [_PART, *keys, _POS], "left"
-    )
-    is_tail = F.coalesce(F.col("_tail"), F.lit(False))
-    return out.select(
-        *[F.col(c) for c in cols],
-        (F.col(_POS) + F.coalesce(F.col("offset"), F.lit(0))).alias(_STEP),
-        (~(F.col("_has_next") | is_tail)).alias(_LAST),
-        *[
-            F.when(is_tail, F.col(f"_tail_{c}")).otherwise(F.col(next_name(c))).alias(next_name(c))
-            for c in carry
-        ],
-    )
-
-
-def sequence_rows_simple(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
-) -> DataFrame:
-    """The same result with one window per group; for groups known to be small."""
-    keys, order, carry = list(keys), list(order), list(carry)
-    cols = keys + order + [c for c in carry if c not in keys + order]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return rows.select(*cols).select(
+    same = [F.col(c) == F.col(f"_key_{c}") for c in piece]
+    at_end = F.col("_at") == F.col("_size")
+    return local.join(pieces, same).select(
         *cols,
-        F.row_number().over(w).cast("long").alias(_STEP),
-        F.lead(F.lit(1)).over(w).isNull().alias(_LAST),
-        *[F.lead(c).over(w).alias(next_name(c)) for c in carry],
+        (F.col("_before") + F.col("_at")).alias("step"),
+        (at_end & F.col("_final")).alias("is_last"),
+        *[F.when(at_end, F.col(f"_head_{c}")).otherwise(F.col(next_name(c))).alias(next_name(c)) for c in carry],
     )

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.actions import click_category, event_time, has_click, has_search
 from clickpath.operators.pageflow import page_visits, path_actions, path_edges, path_transitions, step_conversion
+from clickpath.operators.profile import search_term
 from clickpath.operators.sequence import sequence_rows
 from clickpath.schema import DEFAULT_PATH
+from clickpath.session import shared_dir
 
 _HOUR = r"^\d{4}-\d{2}-\d{2}[ T](\d{1,2}):"
 
@@ -52,33 +54,26 @@ def path_funnel(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH) -> DataF
 
     A session reaches step 1 at its first row on the first page, and step k at
     its first row on the k-th page after the row where it reached step k-1
-    (session order: action_time text, then seq). One join per step carries each
-    session's position forward; ``share`` is relative to step 1.
+    (session order: action_time text, then seq). Only rows on the path's pages are
+    read, and their places are compared directly; ``share`` is relative to step 1.
     """
     pages = [int(p) for p in path]
-    ordered = sequence_rows(actions, ["session_id"], ["action_time", "seq"], ["page_id"]).select(
-        "session_id", "step", "page_id"
-    )
-    reached = (
-        ordered.where(F.col("page_id") == pages[0])
-        .groupBy("session_id")
-        .agg(F.min("step").alias("at"))
-    )
-    counts = [reached.agg(F.count("*").alias("sessions")).withColumn("k", F.lit(1))]
-    for k, page in enumerate(pages[1:], start=2):
-        later = ordered.where(F.col("page_id") == page).join(reached, "session_id").where(F.col("step") > F.col("at"))
-        reached = later.groupBy("session_id").agg(F.min("step").alias("at"))
-        counts.append(reached.agg(F.count("*").alias("sessions")).withColumn("k", F.lit(k)))
-    steps = actions.sparkSession.createDataFrame(
-        [(k + 1, p) for k, p in enumerate(pages)], "step long, page_id long"
-    )
-    total = counts[0]
-    for c in counts[1:]:
-        total = total.unionByName(c)
-    first = counts[0].select("sessions").scalar()
-    return steps.join(total.withColumnRenamed("k", "step"), "step").select(
-        "step", "page_id", "sessions", F.when(first > 0, F.col("sessions") / first).alias("share")
-    )
+    place = F.struct("action_time", "seq")
+    on_path = actions.where(F.col("page_id").isin(pages)).select("session_id", "page_id", place.alias("place"))
+    reached = None
+    for k, page in enumerate(pages, start=1):
+        rows = on_path.where(F.col("page_id") == page)
+        if reached is not None:
+            rows = rows.join(reached.where(f"at{k - 1} IS NOT NULL"), "session_id").where(F.col("place") > F.col(f"at{k - 1}"))
+        first = rows.groupBy("session_id").agg(F.min("place").alias(f"at{k}"))
+        # Each step is stored, so that the next one and the counts don't repeat it.
+        reached = first if reached is None else reached.join(first, "session_id", "left")
+        shared_dir(actions.sparkSession)
+        reached = reached.checkpoint()
+    counts = reached.agg(*[F.count(f"at{k + 1}").alias(f"n{k + 1}") for k in range(len(pages))])
+    steps = F.array(*[F.struct(F.lit(k + 1).cast("long").alias("step"), F.lit(p).cast("long").alias("page_id"), F.col(f"n{k + 1}").alias("sessions")) for k, p in enumerate(pages)])
+    rows = counts.select("n1", F.explode(steps).alias("s")).select("n1", "s.*")
+    return rows.select("step", "page_id", "sessions", F.when(F.col("n1") > 0, F.col("sessions") / F.col("n1")).alias("share"))
 
 
 def session_visits(actions: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -89,38 +84,29 @@ def session_visits(actions: DataFrame, gap_minutes: int = 30) -> DataFrame:
     later (times read as in ``event_time``; an unreadable time never ends a
     visit). A visit runs from the row after the previous end, or the first row,
     to its end: (session_id, start_step, end_step, actions, start_time,
-    end_time). Ends are ordered with the same skew-safe operator, so a session
-    with many visits is never gathered in one task.
+    end_time). A visit's last row already knows where and when the next one starts, so
+    only these rows are put in order once more.
     """
     rows = actions.select("session_id", "action_time", "seq", event_time().alias("ts"))
-    ordered = sequence_rows(rows, ["session_id"], ["action_time", "seq"], ["ts"])
+    ordered = sequence_rows(rows, ["session_id"], ["action_time", "seq"], ["action_time", "ts"])
     gap = F.col("next_ts").cast("long") - F.col("ts").cast("long")
-    ends = ordered.where(F.col("is_last") | (gap > gap_minutes * 60)).select("session_id", F.col("step").alias("end_step"))
-    chained = sequence_rows(ends, ["session_id"], ["end_step"], ["end_step"])
-    later = chained.where(~F.col("is_last")).select(
-        "session_id", (F.col("end_step") + 1).alias("start_step"), F.col("next_end_step").alias("end_step")
-    )
-    first = ends.groupBy("session_id").agg(F.lit(1).cast("long").alias("start_step"), F.min("end_step").alias("end_step"))
-    visits = first.unionByName(later)
-    times = ordered.select("session_id", "step", "action_time")
-    return (
-        visits.join(
-            times.withColumnRenamed("step", "start_step").withColumnRenamed("action_time", "start_time"),
-            ["session_id", "start_step"],
-        )
-        .join(
-            times.withColumnRenamed("step", "end_step").withColumnRenamed("action_time", "end_time"),
-            ["session_id", "end_step"],
-        )
-        .select(
-            "session_id",
-            "start_step",
-            "end_step",
-            (F.col("end_step") - F.col("start_step") + 1).alias("actions"),
-            "start_time",
-            "end_time",
-        )
+    ends = ordered.where(F.col("is_last") | (gap > gap_minutes * 60) | (F.col("step") == 1)).select(
+        "session_id", "action_time", "step", "next_action_time", (F.col("is_last") | F.coalesce(gap > gap_minutes * 60, F.lit(False))).alias("ends")
     )
+    # The session's first row starts a visit as if one had ended before it.
+    edges = ends.select("session_id", F.explode(F.array(
+        F.struct(F.lit(0).cast("long").alias("step"), F.lit(None).cast("string").alias("end_time"), F.col("action_time").alias("next_start"), (F.col("step") == 1).alias("used")),
+        F.struct("step", F.col("action_time").alias("end_time"), F.col("next_action_time").alias("next_start"), F.col("ends").alias("used")),
+    )).alias("e")).where("e.used").select("session_id", "e.*")
+    previous = Window.partitionBy("session_id").orderBy("step")
+    return edges.select(
+        "session_id",
+        (F.lag("step").over(previous) + 1).alias("start_step"),
+        F.col("step").alias("end_step"),
+        (F.col("step") - F.lag("step").over(previous)).alias("actions"),
+        F.lag("next_start").over(previous).alias("start_time"),
+        "end_time",
+    ).where("start_step IS NOT NULL")
 
 
 def visit_page_conversion(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH, gap_minutes: int = 30) -> DataFrame:
@@ -151,7 +137,7 @@ def keyword_click_through(actions: DataFrame) -> DataFrame:
     row of its session (session order) is a click; that is, when its position
     is below the session's last click position, a per-session aggregate.
     """
-    term = F.lower(F.regexp_replace(F.trim(F.col("search_keyword")), " +", " "))
+    term = search_term()
     rows = actions.select(
         "session_id", "action_time", "seq",
         F.when(has_search(), term).alias("keyword"),

@@ -75,12 +75,13 @@ def landed_day(col: str = "landed_at"):
 def ingest_landed(lines: DataFrame, table_path: str, rejected_path: str, quarantine_path: str) -> DataFrame:
     """Load every file whose lines all parse into the typed table at ``table_path``.
 
-    The table is partitioned by landing day. A run rewrites only the days its
-    files landed on: the stored rows of those days minus every file of this
-    run, plus the rows of this run's valid files. So a rerun replaces a file's
-    rows instead of adding them again, and a file that no longer parses loses
-    its old rows. The new day partitions are checkpointed before they replace
-    the old ones they were computed from. Files with malformed lines are
+    The table is partitioned by landing day. A run rewrites the days its
+    files landed on and the days on which their older versions are stored: the stored rows of
+    those days minus every file of this run, plus the rows of this run's valid files. So a rerun replaces a
+    file's rows instead of adding them again, also when it lands on another day, and a file that no longer
+    parses loses its old rows. A day left without rows keeps one row without a file name, which readers skip, since
+    Spark does not replace a partition by nothing. The new day partitions are checkpointed before they
+    replace the old ones they were computed from. Files with malformed lines are
     written to ``rejected_path`` with their count of bad lines, and the bad
     lines themselves to ``quarantine_path``.
     """
@@ -94,17 +95,16 @@ def ingest_landed(lines: DataFrame, table_path: str, rejected_path: str, quarant
     schema = loaded.schema
     merged = loaded
     if exists(spark, table_path):
-        kept = (
-            spark.read.schema(schema)
-            .option("basePath", table_path)
-            .parquet(table_path)
-            .where(F.col("land_day").isin(days))
-            .join(run_files, "file_name", "left_anti")
-        )
-        merged = kept.unionByName(loaded)
+        old = spark.read.schema(schema).option("basePath", table_path).parquet(table_path)
+        moved = old.join(run_files, "file_name", "left_semi").select("land_day").distinct().collect()
+        rewritten = sorted({*days, *(r[0] for r in moved)})
+        kept = old.where(F.col("land_day").isin(rewritten) & F.col("file_name").isNotNull()).join(run_files, "file_name", "left_anti")
+        merged = kept.unionByName(loaded).checkpoint()
+        filled = {r[0] for r in merged.select("land_day").distinct().collect()}
+        emptied = spark.createDataFrame([(d,) for d in rewritten if d not in filled], "land_day string")
+        merged = merged.unionByName(emptied, allowMissingColumns=True)
     (
-        merged.checkpoint(eager=True)
-        .write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("land_day")
         .parquet(table_path)
@@ -220,20 +220,24 @@ def source_tag(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+def source_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job stores its table ``name`` for one data folder."""
+    return table_dir(spark, f"{name}/source={source_tag(data_dir)}")
+
+
 def ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files of ``data_dir`` into the typed table; report rejects."""
-    tag = source_tag(data_dir)
     return ingest_landed(
         read_landed_lines(spark, data_dir),
-        table_dir(spark, f"landed_actions_by_day/source={tag}"),
-        table_dir(spark, f"ingest_rejected_files/source={tag}"),
-        table_dir(spark, f"ingest_quarantine/source={tag}"),
+        source_table(spark, data_dir, "landed_actions_by_day"),
+        source_table(spark, data_dir, "ingest_rejected_files"),
+        source_table(spark, data_dir, "ingest_quarantine"),
     )
 
 
 def quarantine_action_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed landed line with its reason, stored as the quarantine table."""
-    target = table_dir(spark, f"quarantine/source={source_tag(data_dir)}")
+    target = source_table(spark, data_dir, "quarantine")
     return store(landed.quarantine_lines(read_landed_lines(spark, data_dir)), target)
 
 
@@ -251,7 +255,7 @@ def category_top10_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten categories of every landed file whose lines all parse."""
     return per_file_job(
         read_landed_lines(spark, data_dir), "categories",
-        table_dir(spark, "file_top_categories"), table_dir(spark, "file_top_categories_text"),
+        source_table(spark, data_dir, "file_top_categories"), source_table(spark, data_dir, "file_top_categories_text"),
     )
 
 
@@ -259,7 +263,7 @@ def session_top10_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top sessions of every landed file's top categories."""
     return per_file_job(
         read_landed_lines(spark, data_dir), "sessions",
-        table_dir(spark, "file_top_sessions"), table_dir(spark, "file_top_sessions_text"),
+        source_table(spark, data_dir, "file_top_sessions"), source_table(spark, data_dir, "file_top_sessions_text"),
     ).select("file_name", "category_id", "session_id", "click_count", "rank")
 
 
@@ -267,44 +271,42 @@ def page_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default-path conversion inside every landed file."""
     return per_file_job(
         read_landed_lines(spark, data_dir), "conversion",
-        table_dir(spark, "file_page_conversion"), table_dir(spark, "file_page_conversion_text"),
+        source_table(spark, data_dir, "file_page_conversion"), source_table(spark, data_dir, "file_page_conversion_text"),
     )
 
 
 def dedupe_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action log without re-delivered copies, stored as a table."""
-    return deduplicate(read_actions(spark, data_dir), table_dir(spark, f"{ACTIONS}_deduplicated"))
+    return deduplicate(read_actions(spark, data_dir), source_table(spark, data_dir, f"{ACTIONS}_deduplicated"))
 
 
 def upsert_daily_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily counts with the log's days recounted and replaced.
 
-    The writable copy lives under the shared folder; on the first run it is
-    seeded from the data folder's table, later runs upsert into it in place.
+    The result always starts from the folder's own table, so it follows that table's changes.
     """
-    target = table_dir(spark, f"upserted_{DAILY_COUNTS}/source={source_tag(data_dir)}")
-    stored = spark.read.parquet(target) if exists(spark, target) else read_daily_counts(spark, data_dir)
-    return upsert_daily_counts(read_actions(spark, data_dir), stored, target)
+    target = source_table(spark, data_dir, f"upserted_{DAILY_COUNTS}")
+    return upsert_daily_counts(read_actions(spark, data_dir), read_daily_counts(spark, data_dir), target)
 
 
 def report_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three reports of the log and return the top categories."""
-    return write_reports(read_actions(spark, data_dir), table_dir(spark, "reports"))
+    return write_reports(read_actions(spark, data_dir), source_table(spark, data_dir, "reports"))
 
 
 def category_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-categories report as printed lines."""
     top = cat.top_categories(read_actions(spark, data_dir))
-    return category_report(top, table_dir(spark, "category_report"), table_dir(spark, "category_report_text"))
+    return category_report(top, source_table(spark, data_dir, "category_report"), source_table(spark, data_dir, "category_report_text"))
 
 
 def session_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-sessions report as printed lines, one per category."""
     nested = ses.nest_top_sessions(ses.top_sessions_per_category(read_actions(spark, data_dir)))
-    return session_report(nested, table_dir(spark, "session_report"), table_dir(spark, "session_report_text"))
+    return session_report(nested, source_table(spark, data_dir, "session_report"), source_table(spark, data_dir, "session_report_text"))
 
 
 def page_conversion_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page-conversion report as printed ``from-to=rate`` lines."""
     conv = pf.page_conversion(read_actions(spark, data_dir))
-    return conversion_report(conv, table_dir(spark, "conversion_report"), table_dir(spark, "conversion_report_text"))
+    return conversion_report(conv, source_table(spark, data_dir, "conversion_report"), source_table(spark, data_dir, "conversion_report_text"))

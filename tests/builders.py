@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from clickpath.schema import ACTION_SCHEMA
 
 DEFAULTS = dict(
@@ -22,6 +24,11 @@ DEFAULTS = dict(
 )
 
 
+def data_dir(name: str) -> str:
+    """A folder of stored test tables; TEST_DATA_DIR names the one that holds them all."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def action(seq: int, **fields) -> tuple:
     row = dict(DEFAULTS)
     row["seq"] = seq

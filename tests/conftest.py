@@ -1,7 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
-
-The data folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
-"""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
@@ -13,10 +10,6 @@ import pytest
 from clickpath.session import build_session
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="clickpath-test-")

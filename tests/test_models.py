@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from conftest import data_dir
+from builders import data_dir
 
 from clickpath.operators import models
 from clickpath.sources.tables import read_actions

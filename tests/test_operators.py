@@ -193,18 +193,41 @@ def test_co_clicks_grid_equals_plain_pairs(spark):
     assert any(a == "1" and b == "40" for a, b, _ in plain)
 
 
-def test_session_visits_split_at_gaps_and_survive_range_split(spark):
+def test_session_visits_split_at_gaps(spark):
     from clickpath.operators import trends
 
-    times = ["10:00:00", "10:10:00", "11:00:00", "11:05:00", "13:00:00"]
+    # A pause inside one hour, one over the turn of an hour, and a repeated time.
+    times = ["10:00:00", "10:10:00", "10:50:00", "11:05:00", "11:05:00", "13:00:00"]
     log = actions_df(spark, [action(i, action_time=f"2024-01-01 {t}") for i, t in enumerate(times, start=1)])
-    got = sorted(tuple(r) for r in trends.session_visits(log).select("start_step", "end_step", "actions").collect())
-    assert got == [(1, 2, 2), (3, 4, 2), (5, 5, 1)]
-    key = "clickpath.sequence.hotGroupRows"
-    plain = sorted(tuple(r) for r in trends.session_visits(golden(spark)).collect())
-    spark.conf.set(key, "1")
-    try:
-        split = sorted(tuple(r) for r in trends.session_visits(golden(spark)).collect())
-    finally:
-        spark.conf.unset(key)
-    assert split == plain
+    got = sorted(tuple(r)[1:] for r in trends.session_visits(log).collect())
+    day = "2024-01-01 "
+    assert got == [
+        (1, 2, 2, day + "10:00:00", day + "10:10:00"),
+        (3, 5, 3, day + "10:50:00", day + "11:05:00"),
+        (6, 6, 1, day + "13:00:00", day + "13:00:00"),
+    ]
+
+
+def test_path_funnel_allows_gaps_and_keeps_order(spark):
+    from clickpath.operators import trends
+
+    def visit(session, pages, hour):
+        return [action(i + 100 * hour, session_id=session, page_id=p, action_time=f"2024-01-01 {hour + i}:00:00") for i, p in enumerate(pages)]
+
+    # s1 goes 1, 2, 3 with a detour; s2 has page 2 only before page 1; s3 never sees page 1.
+    log = actions_df(spark, visit("s1", [1, 9, 2, 1, 3], 10) + visit("s2", [2, 1, 3], 11) + visit("s3", [2, 3], 12))
+    got = sorted(tuple(r) for r in trends.path_funnel(log, [1, 2, 3]).collect())
+    assert got == [(1, 1, 2, 1.0), (2, 2, 1, 0.5), (3, 3, 1, 0.5)]
+
+
+def test_keyword_click_through_counts_later_clicks_only(spark):
+    from clickpath.operators import trends
+
+    rows = [
+        action(1, search_keyword=" Red  Shoe ", action_time="2024-01-01 10:00:00"),
+        action(2, click_category_id=3, action_time="2024-01-01 11:00:00"),
+        action(3, search_keyword="red shoe", action_time="2024-01-01 12:00:00"),
+        action(4, search_keyword="\u039f\u0394\u039f\u03a3", session_id="s2"),
+    ]
+    got = sorted(tuple(r) for r in trends.keyword_click_through(actions_df(spark, rows)).collect())
+    assert got == [("red shoe", 2, 1, 0.5), ("\u03bf\u03b4\u03bf\u03c3", 1, 0, 0.0)]

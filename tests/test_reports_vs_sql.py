@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same_rows, duck_for
-from conftest import data_dir
+from builders import data_dir
 
 from clickpath.plans import jobs, jobs_sql, reports, reports_sql
 

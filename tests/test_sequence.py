@@ -1,73 +1,79 @@
-"""The skew-safe ordering operator equals one plain window per group."""
+"""The ordering of rows in groups equals one plain window per group, whatever columns are read."""
 
 from __future__ import annotations
 
 import random
 
 import pytest
+from builders import data_dir
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from clickpath.operators.sequence import sequence_rows, sequence_rows_ranged, sequence_rows_simple
+from clickpath.operators.sequence import sequence_rows
 
-COLS = ["session_id", "step", "page_id", "is_last", "next_page_id"]
+SCHEMA = "session_id string, action_time string, seq long, page_id long"
+
+
+def plain(df, keys, order, carry):
+    """The definition: one window over each whole group."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.select(
+        "*",
+        F.row_number().over(w).cast("long").alias("step"),
+        F.lead(F.lit(1)).over(w).isNull().alias("is_last"),
+        *[F.lead(c).over(w).alias(f"next_{c}") for c in carry],
+    )
+
+
+def ordered(df, cols):
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
 def random_rows(seed: int, hot: int):
-    rng = random.Random(seed)
-    rows, seq = [], 0
+    """Sessions over many hours with few distinct times, so equal times are common and seq decides."""
+    rng, rows = random.Random(seed), []
     for s in range(30):
-        n = hot if s == 3 else rng.randint(1, 5)
-        for _ in range(n):
-            seq += 1
-            # Few distinct times, so equal times are common and seq decides.
-            rows.append((f"s{s}", f"2024-01-01 10:{rng.randint(0, 9):02d}:00", seq, rng.randint(1, 6)))
+        for _ in range(hot if s == 3 else rng.randint(1, 9)):
+            time = f"2024-01-0{rng.randint(1, 3)} {rng.randint(8, 12):02d}:0{rng.randint(0, 3)}:00"
+            if rng.random() < 0.1:  # another way of writing times, ordered as text
+                time = time.replace(" 0", "T")
+            rows.append((f"s{s}", time, len(rows), rng.randint(1, 6)))
     return rows
 
 
-@pytest.mark.parametrize("seed,hot", [(1, 1500), (2, 1), (3, 400)])
-def test_matches_plain_window(spark, seed, hot):
-    df = spark.createDataFrame(random_rows(seed, hot), "session_id string, action_time string, seq long, page_id long")
+@pytest.mark.parametrize("merging", ["true", "false"])
+@pytest.mark.parametrize(
+    "cols",
+    [
+        ["session_id", "step", "page_id", "is_last", "next_page_id"],
+        ["session_id", "step", "action_time"],
+        ["session_id", "step", "is_last"],
+        ["next_page_id"],
+    ],
+)
+def test_equals_plain_window(spark, cols, merging):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    df = spark.createDataFrame(random_rows(1, 1500), SCHEMA)
     args = (["session_id"], ["action_time", "seq"], ["page_id"])
-    want = sorted(tuple(r) for r in sequence_rows_simple(df, *args).select(COLS).collect())
-    assert sorted(tuple(r) for r in sequence_rows_ranged(df, *args).select(COLS).collect()) == want
-    # A low threshold sends the large group down the range-split plan.
-    assert sorted(tuple(r) for r in sequence_rows(df, *args, hot_rows=50).select(COLS).collect()) == want
-    assert sorted(tuple(r) for r in sequence_rows(df, *args).select(COLS).collect()) == want
-
-
-def test_hot_group_spans_partitions(spark):
-    df = spark.createDataFrame(random_rows(4, 3000), "session_id string, action_time string, seq long, page_id long")
-    seq = sequence_rows(df, ["session_id"], ["action_time", "seq"], ["page_id"], hot_rows=100)
-    steps = [r.step for r in seq.where("session_id = 's3'").collect()]
-    assert sorted(steps) == list(range(1, 3001))
-
-
-def test_plan_has_no_python_and_splits_by_range(spark):
-    df = spark.createDataFrame(random_rows(5, 10), "session_id string, action_time string, seq long, page_id long")
-    plan = sequence_rows_ranged(df, ["session_id"], ["action_time", "seq"], ["page_id"])._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan
-    assert "Python" not in plan
-
-
-def test_two_key_groups_match_plain_window(spark):
-    rng = random.Random(9)
-    rows = []
-    for f in ("f1", "f2"):
-        for s in range(6):
-            n = 700 if (f, s) == ("f1", 2) else rng.randint(1, 8)
-            for i in range(n):
-                rows.append((f, f"s{s}", f"2024-01-01 10:{rng.randint(0, 5):02d}:00", i + 1, rng.randint(1, 6)))
-    df = spark.createDataFrame(rows, "file_name string, session_id string, action_time string, line_no long, page_id long")
-    args = (["file_name", "session_id"], ["action_time", "line_no"], ["page_id"])
+    before = spark.conf.get(key)
+    spark.conf.set(key, merging)
+    try:
+        assert ordered(sequence_rows(df, *args), cols) == ordered(plain(df, *args), cols)
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_equals_plain_window_on_the_log(spark):
+    log = spark.read.parquet(f"{data_dir('sf0.01')}/user_visit_action.parquet").select("session_id", "action_time", "seq", "page_id").distinct()
+    args = (["session_id"], ["action_time", "seq"], ["page_id"])
+    cols = ["session_id", "action_time", "seq", "step", "is_last", "next_page_id"]
+    got, want = sequence_rows(log, *args).select(*cols), plain(log, *args).select(*cols)
+    assert got.exceptAll(want).count() == 0 and got.count() == want.count()
+
+
+def test_groups_of_two_keys(spark):
+    rows = [(f"f{i % 2}", *r) for i, r in enumerate(random_rows(9, 700))]
+    df = spark.createDataFrame(rows, f"file_name string, {SCHEMA}")
+    args = (["file_name", "session_id"], ["action_time", "seq"], ["page_id"])
     cols = ["file_name", "session_id", "step", "page_id", "is_last", "next_page_id"]
-    want = sorted(tuple(r) for r in sequence_rows_simple(df, *args).select(cols).collect())
-    assert sorted(tuple(r) for r in sequence_rows(df, *args, hot_rows=20).select(cols).collect()) == want
-
-
-def test_sampled_check_flags_a_large_group(spark):
-    df = spark.createDataFrame(random_rows(11, 3000), "session_id string, action_time string, seq long, page_id long")
-    seq = sequence_rows(df, ["session_id"], ["action_time", "seq"], ["page_id"], hot_rows=2000)
-    plan = seq._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan
-    small = sequence_rows(df, ["session_id"], ["action_time", "seq"], ["page_id"], hot_rows=100_000)
-    assert "rangepartitioning" not in small._jdf.queryExecution().executedPlan().toString()
-    assert sorted(tuple(r) for r in seq.select(COLS).collect()) == sorted(tuple(r) for r in small.select(COLS).collect())
+    assert ordered(sequence_rows(df, *args), cols) == ordered(plain(df, *args), cols)

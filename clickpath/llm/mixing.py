@@ -46,6 +46,7 @@ def min_cost_flow(capacity: dict[tuple, int], quotas: dict, passes: int = MAX_PA
 
     Augments along cheapest paths. A pattern's n-th pass costs n - 1 a word.
     """
+    nothing = object()  # None is a source
     left = {s: int(round(q)) for s, q in quotas.items()}
     flow = {p: dict.fromkeys(p, 0) for p in capacity}
     used = dict.fromkeys(capacity, 0)
@@ -54,8 +55,8 @@ def min_cost_flow(capacity: dict[tuple, int], quotas: dict, passes: int = MAX_PA
         for start, size in capacity.items():
             while used[start] < level * size:
                 # The shortest way to an open quota; words already placed may move to another source.
-                came, queue, end = {start: None}, deque([start]), None
-                while queue and end is None:
+                came, queue, end = {start: nothing}, deque([start]), nothing
+                while queue and end is nothing:
                     p = queue.popleft()
                     for s in p:
                         if ("to", s) in came:
@@ -68,20 +69,20 @@ def min_cost_flow(capacity: dict[tuple, int], quotas: dict, passes: int = MAX_PA
                             if other not in came and flow[other][s] > 0:
                                 came[other] = s
                                 queue.append(other)
-                if end is None:
+                if end is nothing:
                     break
                 steps, s = [], end
                 amount = min(left[end], level * size - used[start])
                 while True:
                     p = came["to", s]
                     steps.append((p, s, came[p]))
-                    if came[p] is None:
+                    if came[p] is nothing:
                         break
                     amount = min(amount, flow[p][came[p]])
                     s = came[p]
                 for p, s, back in steps:
                     flow[p][s] += amount
-                    if back is not None:
+                    if back is not nothing:
                         flow[p][back] -= amount
                 used[start] += amount
                 left[end] -= amount

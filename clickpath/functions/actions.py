@@ -72,7 +72,7 @@ def canonical_integer_text(c) -> Column:
 
 
 # A readable action time: date, a space or 'T', an hour of one or two digits, minutes, seconds.
-_EVENT_TIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{1,2}):(\d{2}):(\d{2})\z"
+_EVENT_TIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{1,2}):(\d{2}):([0-5]\d)\z"
 
 
 def event_time(c="action_time") -> Column:

@@ -130,6 +130,22 @@ def distinct_stored_counts(stored: DataFrame) -> DataFrame:
     return stored.select("count_date", "category_id", "action_type", "n").distinct()
 
 
+def audit_daily_counts(stored: DataFrame, actions: DataFrame) -> DataFrame:
+    """Stored daily counts that disagree with a recount of the log, on days that both sides have.
+
+    A key missing on one side counts as 0 there.
+    """
+    key = ["count_date", "category_id", "action_type"]
+    none = F.lit(None).cast("long")
+    kept = distinct_stored_counts(stored).select(*key, F.col("n").alias("stored_n"), none.alias("log_n"))
+    counted = daily_category_action_counts(actions).select(*key, none.alias("stored_n"), F.col("n").alias("log_n"))
+    both = kept.unionByName(counted).groupBy(*key).agg(F.sum("stored_n").alias("stored_n"), F.sum("log_n").alias("log_n"))
+    day = Window.partitionBy("count_date")
+    shared = both.withColumn("_shared", F.bool_or(F.col("stored_n").isNotNull()).over(day) & F.bool_or(F.col("log_n").isNotNull()).over(day))
+    filled = shared.where("_shared").select(*key, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("stored_n", "log_n")])
+    return filled.where("stored_n <> log_n").withColumn("difference", F.col("log_n") - F.col("stored_n"))
+
+
 def ranking_order(id_col: str = "category_id") -> list[Column]:
     """Clicks, then orders, then payments descending; ties by id in code point order."""
     return [F.col(c).desc() for c in COUNT_COLUMNS] + [F.col(id_col).asc()]
@@ -187,8 +203,8 @@ def odd_category_ids(actions: DataFrame) -> DataFrame:
     )
 
 
-def product_events(actions: DataFrame) -> DataFrame:
-    """One row per product event; the type is decided on the category columns."""
+def product_events(actions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per product event, with ``keep`` columns; the type is decided on the category columns."""
     kind = action_type()
     click_product = F.when(has_click("click_product_id"), F.array(F.col("click_product_id").cast("string"))).otherwise(
         F.array().cast("array<string>")
@@ -198,8 +214,8 @@ def product_events(actions: DataFrame) -> DataFrame:
         .when(kind == "order", F.when(has_list("order_product_ids"), split_ids("order_product_ids")))
         .when(kind == "pay", F.when(has_list("pay_product_ids"), split_ids("pay_product_ids")))
     )
-    typed = actions.select(kind.alias("action_type"), items.alias("_items"))
-    return typed.select(F.explode("_items").alias("product_id"), "action_type")
+    typed = actions.select(*keep, kind.alias("action_type"), items.alias("_items"))
+    return typed.select(*keep, F.explode("_items").alias("product_id"), "action_type")
 
 
 def top_products(actions: DataFrame, n: int = TOP_CATEGORIES) -> DataFrame:

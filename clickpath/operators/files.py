@@ -14,9 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpath.functions.actions import event_time
 from clickpath.operators.categories import rank_top, top_categories_by
 from clickpath.operators.pageflow import page_transitions, page_visits, path_edges, step_conversion
 from clickpath.schema import DEFAULT_PATH, TOP_CATEGORIES, TOP_SESSIONS
+from clickpath.sources.landed import parse_lines
 
 
 def top_categories_per_file(loaded: DataFrame, n: int = TOP_CATEGORIES) -> DataFrame:
@@ -103,3 +105,20 @@ def repeated_files(lines: DataFrame) -> DataFrame:
         candidates.join(matched.where(F.col("diff") == 0), ["file_name", "original_file"])
         .select("file_name", "original_file", "lines")
     )
+
+
+def landed_file_latency(lines: DataFrame) -> DataFrame:
+    """Minutes from a file's last readable action to its landing, summarised per landing day (UTC)."""
+    files = parse_lines(lines, keep=("file_name", "landed_at")).groupBy("file_name").agg(
+        F.max("landed_at").alias("landed_at"), F.max(event_time()).alias("last_action")
+    )
+    minutes = (F.unix_micros("landed_at") - F.unix_micros("last_action")) / 60_000_000
+    day = F.date_format(F.to_utc_timestamp("landed_at", F.current_timezone()), "yyyy-MM-dd")
+    latest_first = F.when(F.col("minutes").isNotNull(), F.struct(-F.col("minutes"), "file_name"))
+    return files.select("file_name", day.alias("landing_date"), minutes.alias("minutes")).groupBy("landing_date").agg(
+        F.count("*").alias("files"),
+        F.count("minutes").alias("timed_files"),
+        F.percentile("minutes", 0.5).alias("median_minutes"),
+        F.max("minutes").alias("max_minutes"),
+        F.min_by("file_name", latest_first).alias("latest_file"),
+    )

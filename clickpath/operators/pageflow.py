@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickpath.functions.actions import event_time
+from clickpath.operators.categories import rank_top
 from clickpath.operators.sequence import sequence_rows
 from clickpath.schema import DEFAULT_PATH
 
@@ -169,3 +171,48 @@ def path_cumulative_conversion(actions: DataFrame, path: Sequence[int] = DEFAULT
     upto = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = F.product("rate").over(upto)
     return joined.select("step", "from_page", "to_page", "rate", cumulative.alias("cumulative_rate"))
+
+
+def page_dwell_times(actions: DataFrame) -> DataFrame:
+    """How long visitors stay on each page: seconds from a row to the next row of its session.
+
+    A stay is timed when both times are readable and the next is not earlier; the others
+    are only counted. Equal lengths are counted before the median is taken.
+    """
+    rows = sequence_rows(actions, SESSION_KEYS, SESSION_ORDER, ["page_id", "action_time"])
+    length = F.unix_seconds(event_time("next_action_time")) - F.unix_seconds(event_time("action_time"))
+    stays = rows.where(~F.col("is_last")).select("page_id", length.alias("seconds"))
+    lengths = stays.groupBy("page_id", F.when(F.col("seconds") >= 0, F.col("seconds")).alias("seconds")).agg(F.count("*").alias("n"))
+    timed = F.when(F.col("seconds").isNotNull(), F.col("n")).otherwise(F.lit(0))
+    return lengths.groupBy("page_id").agg(
+        F.sum(timed).alias("timed_stays"),
+        F.sum(F.col("n") - timed).alias("untimed_stays"),
+        (F.sum(F.col("seconds") * F.col("n")) / F.nullif(F.sum(timed), F.lit(0))).alias("mean_seconds"),
+        F.percentile("seconds", 0.5, F.col("n")).alias("median_seconds"),
+    )
+
+
+# Steps of a session whose walks are read in one task.
+WALK_STEPS = 10_000
+
+
+def frequent_page_paths(actions: DataFrame, length: int = 6, n: int = 10, chunk: int = WALK_STEPS) -> DataFrame:
+    """The ``n`` paths of ``length`` consecutive pages that most sessions walk.
+
+    A session is cut into chunks of steps. The first steps of a chunk are also given to
+    the one before it, whose last walks need them, so a long session is spread
+    over many tasks and loses no walk.
+    """
+    steps = sequence_rows(actions, SESSION_KEYS, SESSION_ORDER, ["page_id"]).select("session_id", "step", "page_id")
+    own = F.floor((F.col("step") - 1) / chunk)
+    needed = F.when((own > 0) & ((F.col("step") - 1) % chunk < length - 1), F.array(own, own - 1)).otherwise(F.array(own))
+    dealt = steps.select("*", own.alias("own"), F.explode(needed).alias("chunk"))
+    ahead = Window.partitionBy("session_id", "chunk").orderBy("step")
+    pages = [F.col("page_id"), *[F.lead("page_id", i).over(ahead) for i in range(1, length)]]
+    walks = dealt.select("session_id", "own", "chunk", *[p.cast("string").alias(f"_{i}") for i, p in enumerate(pages)])
+    path = F.concat_ws("-", *[f"_{i}" for i in range(length)]).alias("path")
+    walked = walks.where((F.col("own") == F.col("chunk")) & F.col(f"_{length - 1}").isNotNull()).select("session_id", path)
+    by_session = walked.groupBy("path", "session_id").agg(F.count("*").alias("n"))
+    counts = by_session.groupBy("path").agg(F.count("*").alias("sessions"), F.sum("n").alias("walks"))
+    ranked = rank_top(counts, n, [F.col("sessions").desc(), F.col("walks").desc(), F.col("path").asc()])
+    return ranked.select("rank", "path", "sessions", "walks")

@@ -176,6 +176,29 @@ def conversion_report(conversion: DataFrame, table_path: str, text_path: str) ->
     return stored
 
 
+def report_text_logs(spark: SparkSession, logs: str, out_dir: str, path: Sequence[int] = DEFAULT_PATH) -> DataFrame:
+    """Read the text logs at ``logs``, store and print the three reports over all of them, return page conversion.
+
+    A file with a malformed line adds nothing. The typed lines are stored once and read by each report. Lines of
+    equal time are ordered by file, then by their place in it.
+    """
+    typed = landed.loadable_lines(landed.read_log_lines(spark, logs), keep=("file_name", "line_no"))
+    actions = store(typed.withColumn("seq", F.struct("file_name", "line_no")), f"{out_dir}/actions")
+    category_report(cat.top_categories(actions), f"{out_dir}/categories", f"{out_dir}/categories_text")
+    nested = ses.nest_top_sessions(ses.top_sessions_per_category(actions))
+    session_report(nested, f"{out_dir}/sessions", f"{out_dir}/sessions_text")
+    conversion = store(pf.page_conversion(actions, path), f"{out_dir}/conversion")
+    conversion_report(conversion, f"{out_dir}/conversion_lines", f"{out_dir}/conversion_text")
+    return conversion
+
+
+def refresh_daily_counts(lines: DataFrame, stored: DataFrame, path: str) -> DataFrame:
+    """Bring the stored daily counts up to date with landed files, counting each file's content once."""
+    copies = files.repeated_files(lines).select("file_name")
+    loaded = landed.loadable_lines(lines).join(copies, "file_name", "left_anti")
+    return upsert_daily_counts(loaded, stored, path)
+
+
 # ---------------------------------------------------------------- per-file runs
 
 
@@ -310,3 +333,14 @@ def page_conversion_report_lines(spark: SparkSession, data_dir: str) -> DataFram
     """The page-conversion report as printed ``from-to=rate`` lines."""
     conv = pf.page_conversion(read_actions(spark, data_dir))
     return conversion_report(conv, source_table(spark, data_dir, "conversion_report"), source_table(spark, data_dir, "conversion_report_text"))
+
+
+def landed_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily counts after the days of the landed files were counted anew."""
+    target = source_table(spark, data_dir, f"refreshed_{DAILY_COUNTS}")
+    return refresh_daily_counts(read_landed_lines(spark, data_dir), read_daily_counts(spark, data_dir), target)
+
+
+def landed_file_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their last action files land, per landing day."""
+    return files.landed_file_latency(read_landed_lines(spark, data_dir))

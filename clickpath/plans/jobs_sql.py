@@ -137,3 +137,28 @@ FROM ({NEST_TOP_SESSIONS_SQL})"""
 
 PAGE_CONVERSION_REPORT_LINES_SQL = f"""SELECT from_page, to_page, from_page || '-' || to_page || '=' || rate AS line
 FROM ({PAGE_CONVERSION_SQL})"""
+
+LANDED_COUNTS_REFRESH_SQL = f"""WITH {_CHECKED}, copies AS ({REPEATED_LANDED_FILES_SQL}),
+typed AS (SELECT *, {_FILE_TYPE} AS action_type FROM loaded WHERE file_name NOT IN (SELECT file_name FROM copies)),
+ev AS (
+  SELECT date AS count_date, action_type, unnest(CASE action_type
+      WHEN 'click' THEN [CAST(click_category_id AS VARCHAR)]
+      WHEN 'order' THEN {_split('order_category_ids')}
+      ELSE {_split('pay_category_ids')} END) AS category_id
+  FROM typed WHERE action_type IS NOT NULL
+)
+SELECT count_date, category_id, action_type, count(*) AS n FROM ev GROUP BY ALL
+UNION ALL
+SELECT count_date, category_id, action_type, CAST(sum(n) AS BIGINT) AS n
+FROM (SELECT DISTINCT * FROM daily_category_counts) WHERE count_date NOT IN (SELECT count_date FROM ev) GROUP BY ALL"""
+
+LANDED_FILE_LATENCY_SQL = f"""WITH {_CHECKED},
+t AS (
+  SELECT file_name, landed_at,
+    CASE WHEN reason IS NULL AND regexp_full_match(f[5], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{1,2}}:[0-9]{{2}}:[0-5][0-9]')
+         THEN epoch(try_strptime(replace(f[5], 'T', ' '), '%Y-%m-%d %H:%M:%S')) END AS secs
+  FROM checked
+), files AS (SELECT file_name, max(landed_at) AS landed_at, (epoch(max(landed_at)) - max(secs)) / 60 AS m FROM t GROUP BY file_name)
+SELECT strftime(landed_at, '%Y-%m-%d') AS landing_date, count(*) AS files, count(m) AS timed_files, median(m) AS median_minutes,
+  max(m) AS max_minutes, first(file_name ORDER BY m DESC NULLS LAST, file_name) FILTER (WHERE m IS NOT NULL) AS latest_file
+FROM files GROUP BY landing_date"""

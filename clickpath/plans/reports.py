@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.operators import approx
 from clickpath.operators import categories as cat
-from clickpath.operators import graph, models, trends
+from clickpath.operators import graph, models, trends, users
 from clickpath.operators import pageflow as pf
 from clickpath.operators import profile as prof
 from clickpath.operators import sessions as ses
@@ -310,3 +310,33 @@ def keyword_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-click lift of every category pair clicked in a common session."""
     return prof.category_pair_lift(read_actions(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users back on each later day, per day on which they were first seen."""
+    return users.user_retention(read_actions(spark, data_dir))
+
+
+def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered products that their user has not paid for since."""
+    return users.unpaid_orders(read_actions(spark, data_dir))
+
+
+def last_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments per page on which the user last clicked the paid category."""
+    return users.last_click_attribution(read_actions(spark, data_dir))
+
+
+def page_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median seconds that visitors stay on each page."""
+    return pf.page_dwell_times(read_actions(spark, data_dir))
+
+
+def frequent_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten six-page paths that most sessions walk."""
+    return pf.frequent_page_paths(read_actions(spark, data_dir))
+
+
+def daily_counts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily counts that differ from a recount of the log."""
+    return cat.audit_daily_counts(read_daily_counts(spark, data_dir), read_actions(spark, data_dir))

@@ -495,3 +495,75 @@ s AS (SELECT count(DISTINCT session_id) AS total FROM clicked)
 SELECT co.category_a, co.category_b, co.sessions, na.n AS sessions_a, nb.n AS sessions_b,
   co.sessions * s.total / (na.n * nb.n) AS lift
 FROM co JOIN n na ON na.category_id = co.category_a JOIN n nb ON nb.category_id = co.category_b, s"""
+
+USER_RETENTION_SQL = """
+WITH f AS (SELECT user_id, min(date) AS first_date FROM user_visit_action GROUP BY user_id),
+size AS (SELECT first_date, count(*) AS n FROM f GROUP BY first_date)
+SELECT first_date, date, count(DISTINCT user_id) AS users, count(DISTINCT user_id) / any_value(n) AS share
+FROM user_visit_action JOIN f USING (user_id) JOIN size USING (first_date) GROUP BY first_date, date"""
+
+UNPAID_ORDERS_SQL = f"""
+WITH typed AS (SELECT *, {_TYPE} AS action_type FROM user_visit_action),
+o AS (
+  SELECT user_id, action_time, seq, unnest({_split('order_product_ids')}) AS product_id
+  FROM typed WHERE action_type = 'order' AND order_product_ids <> 'null'
+), p AS (
+  SELECT user_id, action_time, seq, unnest({_split('pay_product_ids')}) AS product_id
+  FROM typed WHERE action_type = 'pay' AND pay_product_ids <> 'null'
+), latest AS (
+  SELECT DISTINCT ON (user_id, product_id) * FROM o ORDER BY user_id, product_id, action_time DESC, seq DESC
+)
+SELECT user_id, product_id, action_time AS last_order_time FROM latest l
+WHERE NOT EXISTS (
+  SELECT 1 FROM p WHERE p.user_id = l.user_id AND p.product_id = l.product_id
+    AND (p.action_time > l.action_time OR p.action_time = l.action_time AND p.seq > l.seq))"""
+
+LAST_CLICK_ATTRIBUTION_SQL = f"""
+WITH typed AS (SELECT *, {_TYPE} AS action_type FROM user_visit_action),
+pays AS (
+  SELECT row_number() OVER () AS id, * FROM (
+    SELECT user_id, action_time, seq, unnest({_split('pay_category_ids')}) AS category_id FROM typed WHERE action_type = 'pay')
+), clicks AS (
+  SELECT user_id, action_time, seq, page_id, CAST(click_category_id AS VARCHAR) AS category_id FROM typed WHERE action_type = 'click'
+), credited AS (
+  SELECT p.id, any_value(p.user_id) AS user_id, arg_max(c.page_id, (c.action_time, c.seq)) AS page_id
+  FROM pays p LEFT JOIN clicks c ON c.user_id = p.user_id AND c.category_id = p.category_id
+    AND (c.action_time < p.action_time OR c.action_time = p.action_time AND c.seq < p.seq)
+  GROUP BY p.id
+)
+SELECT page_id, count(*) AS payments, count(DISTINCT user_id) AS users FROM credited GROUP BY page_id"""
+
+PAGE_DWELL_TIMES_SQL = """
+WITH t AS (
+  SELECT session_id, page_id, action_time, seq,
+    CASE WHEN regexp_full_match(action_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{1,2}:[0-9]{2}:[0-5][0-9]')
+         THEN epoch(try_strptime(replace(action_time, 'T', ' '), '%Y-%m-%d %H:%M:%S')) END AS secs
+  FROM user_visit_action
+), o AS (
+  SELECT page_id, lead(secs) OVER w - secs AS s, lead(seq) OVER w IS NULL AS is_last
+  FROM t WINDOW w AS (PARTITION BY session_id ORDER BY action_time, seq)
+)
+SELECT page_id, count(*) FILTER (WHERE s >= 0) AS timed_stays, count(*) FILTER (WHERE s IS NULL OR s < 0) AS untimed_stays,
+  avg(s) FILTER (WHERE s >= 0) AS mean_seconds, median(s) FILTER (WHERE s >= 0) AS median_seconds
+FROM o WHERE NOT is_last GROUP BY page_id"""
+
+FREQUENT_PAGE_PATHS_SQL = """
+WITH o AS (
+  SELECT session_id, list(page_id) OVER w AS pages
+  FROM user_visit_action WINDOW w AS (PARTITION BY session_id ORDER BY action_time, seq ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING)
+), c AS (
+  SELECT array_to_string(pages, '-') AS path, count(DISTINCT session_id) AS sessions, count(*) AS walks
+  FROM o WHERE len(pages) = 6 GROUP BY ALL
+)
+SELECT row_number() OVER (ORDER BY sessions DESC, walks DESC, path) AS rank, * FROM c ORDER BY rank LIMIT 10"""
+
+DAILY_COUNTS_AUDIT_SQL = f"""WITH {_EVENTS},
+log AS (SELECT date AS count_date, category_id, action_type, count(*) AS n FROM events GROUP BY ALL),
+stored AS (
+  SELECT count_date, category_id, action_type, CAST(sum(n) AS BIGINT) AS n
+  FROM (SELECT DISTINCT * FROM daily_category_counts) GROUP BY ALL
+)
+SELECT count_date, category_id, action_type, coalesce(s.n, 0) AS stored_n, coalesce(l.n, 0) AS log_n, log_n - stored_n AS difference
+FROM stored s FULL JOIN log l USING (count_date, category_id, action_type)
+WHERE count_date IN (SELECT count_date FROM stored) AND count_date IN (SELECT count_date FROM log)
+  AND coalesce(s.n, 0) <> coalesce(l.n, 0)"""

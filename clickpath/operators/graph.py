@@ -2,12 +2,11 @@
 
 The graph is the table of observed transitions: nodes are pages, each
 (from_page, to_page) pair is a directed edge weighted by its count. Both
-scores are power iterations written as DataFrame joins and aggregates, so a
-step costs one pass over the edges whatever the number of pages. Each step
-reads the previous vector once, so a block of steps is one linear plan; the
-vector is checkpointed (the session's shared checkpoint folder) after every
-block, which cuts the lineage and is where convergence is checked with one
-scalar sent to the driver.
+scores are limits of repeated steps through the graph. Squaring the step's sparse
+matrix doubles the number of steps it stands for, so a few joins replace
+hundreds of steps, also when the limit is approached slowly. The matrix has an
+entry for each pair of pages that steps connect: the square of a site's
+pages, however long the log is. A run that does not settle raises an error.
 """
 
 from __future__ import annotations
@@ -18,10 +17,6 @@ from pyspark.sql import functions as F
 from clickpath.session import shared_dir
 
 DAMPING = 0.85
-# Up to this many pages, PageRank squares its transition matrix instead of
-# stepping: the matrix has at most N^2 entries and a product costs at most N^3.
-SQUARING_MAX_PAGES = 512
-DOUBLINGS = 8
 
 
 def graph_nodes(edges: DataFrame) -> DataFrame:
@@ -47,86 +42,35 @@ def _relative_change(old: DataFrame, new: DataFrame, cols: list[str]) -> float:
     return float(row["d"] or 0.0)
 
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = DAMPING,
-    tol: float = 1e-10,
-    max_iter: int = 1000,
-    block: int = 15,
-    squaring_max_pages: int = SQUARING_MAX_PAGES,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max_doublings: int = 24) -> DataFrame:
     """PageRank of weighted edges (from_page, to_page, transitions).
 
     The fixed point score = (1-d)/N + d * (P^T score + dangling mass / N),
     summing to 1, is proportional to the solution y of y = 1 + d * P^T y
     (P: out-weights normalised per node; dangling rows are zero), because the
-    teleport and dangling terms add the same amount to every node. So y is
-    iterated with one join per step and scaled to sum 1 at the end.
+    teleport and dangling terms add the same amount to every node. With
+    M = d * P^T, y is the sum over t of M^t 1. It is taken by doubling,
+    S_2n = S_n + M^n S_n, until the added half is less than ``tol`` of the whole.
     """
     shared_dir(edges.sparkSession)
     edges = edges.select("from_page", "to_page", F.col("transitions").cast("double").alias("w"))
     out = edges.groupBy("from_page").agg(F.sum("w").alias("out"))
-    norm = (
-        edges.join(out, "from_page")
-        .select("from_page", "to_page", (F.lit(damping) * F.col("w") / F.col("out")).alias("p"))
-        .checkpoint()
-    )
-    nodes = graph_nodes(edges).checkpoint()
-    if nodes.count() <= squaring_max_pages:
-        return _page_rank_by_squaring(norm, nodes)
-    y = nodes.withColumn("y", F.lit(1.0))
-    prev = y
-    for i in range(1, max_iter + 1):
-        contrib = (
-            norm.join(y.withColumnRenamed("page_id", "from_page"), "from_page")
-            .groupBy("to_page")
-            .agg(F.sum(F.col("y") * F.col("p")).alias("c"))
-            .withColumnRenamed("to_page", "page_id")
-        )
-        y = nodes.join(contrib, "page_id", "left").select(
-            "page_id", (F.lit(1.0) + F.coalesce(F.col("c"), F.lit(0.0))).alias("y")
-        )
-        if i % block == 0:
-            y = y.checkpoint()
-            if _relative_change(prev, y, ["y"]) < tol:
-                break
-            prev = y
-    y = y.checkpoint()
-    total = y.agg(F.sum("y")).first()[0] or 1.0
-    return y.select("page_id", (F.col("y") / F.lit(total)).alias("score"))
-
-
-def _page_rank_by_squaring(norm: DataFrame, nodes: DataFrame, doublings: int = DOUBLINGS) -> DataFrame:
-    """y = sum over t of M^t 1 with M = d P^T, by doubling: S_2n = S_n + M^n S_n, M^2n = M^n M^n.
-
-    After j doublings the sum holds 2^j terms; the rest is below d^(2^j) of the
-    total (about 1e-18 for j = 8 and d = 0.85), so the result is exact to
-    double precision in j matrix products instead of hundreds of steps.
-    """
-    power = norm.select(F.col("to_page").alias("i"), F.col("from_page").alias("j"), F.col("p").alias("v"))
-    total = nodes.select(F.col("page_id").alias("i"), F.lit(1.0).alias("y"))
-    for _ in range(doublings):
+    share = (F.lit(damping) * F.col("w") / F.col("out")).alias("v")
+    power = edges.join(out, "from_page").select(F.col("to_page").alias("i"), F.col("from_page").alias("j"), share).checkpoint()
+    total = graph_nodes(edges).select(F.col("page_id").alias("i"), F.lit(1.0).alias("y")).checkpoint()
+    for _ in range(max_doublings):
         step = (
-            power.join(total.withColumnRenamed("i", "j").withColumnRenamed("y", "x"), "j")
+            power.join(total.withColumnRenamed("i", "j"), "j")
             .groupBy("i")
-            .agg(F.sum(F.col("v") * F.col("x")).alias("add"))
+            .agg(F.sum(F.col("v") * F.col("y")).alias("add"))
         )
-        total = (
-            total.join(step, "i", "left")
-            .select("i", (F.col("y") + F.coalesce(F.col("add"), F.lit(0.0))).alias("y"))
-            .checkpoint()
-        )
-        left = power.withColumnRenamed("j", "k").withColumnRenamed("v", "a")
-        right = power.withColumnRenamed("i", "k").withColumnRenamed("v", "b")
-        power = (
-            left.join(right, "k")
-            .groupBy("i", "j")
-            .agg(F.sum(F.col("a") * F.col("b")).alias("v"))
-            .where(F.col("v") != 0)
-            .checkpoint()
-        )
-    norm_total = total.agg(F.sum("y")).first()[0] or 1.0
-    return total.select(F.col("i").alias("page_id"), (F.col("y") / F.lit(norm_total)).alias("score"))
+        both = total.join(step, "i", "left").select("i", "y", F.coalesce("add", F.lit(0.0)).alias("add")).checkpoint()
+        added, whole = both.agg(F.sum("add"), F.sum(F.col("y") + F.col("add"))).first()
+        total = both.select("i", (F.col("y") + F.col("add")).alias("y"))
+        if not whole or added < tol * whole:
+            return total.select(F.col("i").alias("page_id"), (F.col("y") / F.lit(whole or 1.0)).alias("score"))
+        power = _product(power, power).checkpoint()
+    raise RuntimeError(f"PageRank not settled after {max_doublings} doublings")
 
 
 def _product(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -149,88 +93,25 @@ def _apply(m: DataFrame, nodes: DataFrame, vec: DataFrame, col: str) -> DataFram
     return full.select("page_id", (F.col(col) / F.lit(total)).alias(col)).checkpoint()
 
 
-def _hits_by_squaring(edges: DataFrame, nodes: DataFrame, tol: float, max_squarings: int = 30) -> DataFrame:
-    """Authorities from powers of A^T A by repeated squaring; hubs = A authorities.
+def hubs_authorities(edges: DataFrame, tol: float = 1e-13, max_squarings: int = 30) -> DataFrame:
+    """HITS scores of weighted edges: authority = A^T hub, hub = A authority.
 
-    Each squaring doubles the number of power steps it stands for, and the
-    matrix is rescaled by its largest entry each time so values stay in range.
+    Both vectors are scaled to sum to 1; the limits are the principal eigenvectors
+    of A^T A (authority) and A A^T (hub). Pages without incoming (outgoing) edges
+    have authority (hub) exactly 0. The authorities come from powers of A^T A by
+    repeated squaring, rescaled by the largest entry each time so that values stay in range.
     """
-    a = edges.select(F.col("from_page").alias("i"), F.col("to_page").alias("j"), F.col("w").alias("v"))
-    at = a.select(F.col("j").alias("i"), F.col("i").alias("j"), "v")
-    b = _product(at, a).checkpoint()
+    shared_dir(edges.sparkSession)
+    a = edges.select(F.col("from_page").alias("i"), F.col("to_page").alias("j"), F.col("transitions").cast("double").alias("v")).checkpoint()
+    nodes = graph_nodes(a.select(F.col("i").alias("from_page"), F.col("j").alias("to_page"))).checkpoint()
+    b = _product(a.select(F.col("j").alias("i"), F.col("i").alias("j"), "v"), a).checkpoint()
     ones = nodes.withColumn("authority", F.lit(1.0))
     auth = _apply(b, nodes, ones, "authority")
     for _ in range(max_squarings):
         top = b.agg(F.max("v")).first()[0] or 1.0
         b = _product(b, b).withColumn("v", F.col("v") / F.lit(top * top)).checkpoint()
-        nxt = _apply(b, nodes, ones, "authority")
-        if _relative_change(auth, nxt, ["authority"]) < tol:
-            auth = nxt
-            break
-        auth = nxt
-    hub = _apply(a, nodes, auth, "authority").withColumnRenamed("authority", "hub")
-    return hub.join(auth, "page_id").select("page_id", "hub", "authority")
-
-
-def hubs_authorities(
-    edges: DataFrame,
-    tol: float = 1e-13,
-    max_iter: int = 4000,
-    block: int = 4,
-    squaring_max_pages: int = SQUARING_MAX_PAGES,
-) -> DataFrame:
-    """HITS scores of weighted edges: authority = A^T hub, hub = A authority.
-
-    Both vectors stay non-negative and are scaled to sum to 1; the limits are
-    the principal eigenvectors of A^T A (authority) and A A^T (hub). Pages
-    without incoming (outgoing) edges have authority (hub) exactly 0. Scaling
-    happens once per block, by a scalar taken at the checkpoint, so that each
-    step reads the previous vector once.
-    """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    edges = edges.select("from_page", "to_page", F.col("transitions").cast("double").alias("w")).checkpoint()
-    nodes = graph_nodes(edges).checkpoint()
-    if nodes.count() <= squaring_max_pages:
-        return _hits_by_squaring(edges, nodes, tol)
-    w_max = edges.agg(F.max("w")).first()[0] or 1.0
-    # Scaling each step by the largest weight keeps the values of a block in range.
-    scaled_edges = edges.withColumn("w", F.col("w") / F.lit(w_max))
-
-    def authority_of(hub: DataFrame) -> DataFrame:
-        a = (
-            scaled_edges.join(hub.withColumnRenamed("page_id", "from_page"), "from_page")
-            .groupBy("to_page")
-            .agg(F.sum(F.col("w") * F.col("hub")).alias("authority"))
-            .withColumnRenamed("to_page", "page_id")
-        )
-        return nodes.join(a, "page_id", "left").select(
-            "page_id", F.coalesce("authority", F.lit(0.0)).alias("authority")
-        )
-
-    def hub_of(auth: DataFrame) -> DataFrame:
-        h = (
-            scaled_edges.join(auth.withColumnRenamed("page_id", "to_page"), "to_page")
-            .groupBy("from_page")
-            .agg(F.sum(F.col("w") * F.col("authority")).alias("hub"))
-            .withColumnRenamed("from_page", "page_id")
-        )
-        return nodes.join(h, "page_id", "left").select("page_id", F.coalesce("hub", F.lit(0.0)).alias("hub"))
-
-    def unit(df: DataFrame, col: str) -> DataFrame:
-        df = df.checkpoint()
-        total = df.agg(F.sum(col)).first()[0] or 1.0
-        return df.select("page_id", (F.col(col) / F.lit(total)).alias(col)).checkpoint()
-
-    hub = nodes.withColumn("hub", F.lit(1.0))
-    prev = None
-    for i in range(1, max_iter + 1):
-        hub = hub_of(authority_of(hub))
-        if i % block == 0:
-            hub = unit(hub, "hub")
-            if prev is not None and _relative_change(prev, hub, ["hub"]) < tol:
-                break
-            prev = hub
-    hub = unit(hub, "hub")
-    auth = unit(authority_of(hub), "authority")
-    return hub.join(auth, "page_id").select("page_id", "hub", "authority")
+        before, auth = auth, _apply(b, nodes, ones, "authority")
+        if _relative_change(before, auth, ["authority"]) < tol:
+            hub = _apply(a, nodes, auth, "authority").withColumnRenamed("authority", "hub")
+            return hub.join(auth, "page_id").select("page_id", "hub", "authority")
+    raise RuntimeError(f"hubs and authorities not settled after {max_squarings} squarings")

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from clickpath.functions.actions import event_time
 from clickpath.operators.categories import category_action_counts, category_events, count_by_type, rank_categories
 from clickpath.operators.pageflow import page_transitions, transition_counts
-from clickpath.schema import ACTION_SCHEMA, LANDED_SCHEMA
+from clickpath.schema import NO_CLICK, ACTION_SCHEMA, LANDED_SCHEMA
 from clickpath.sources import landed
 from clickpath.streaming import state
 
@@ -92,15 +92,16 @@ def _drain(writer) -> None:
         raise query.exception()
 
 
-def _append_updates(root: str):
+def _append_updates(root: str, keep: str = "true"):
     """foreachBatch body for update mode: store the batch's updated rows under its id.
 
     Nothing is read back while the stream runs; a replayed batch rewrites its
-    own folder with the same rows.
+    own folder with the same rows. Rows that do not meet ``keep`` are left out here, where
+    Spark cannot move the filter in front of the watermark.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        batch.where(keep).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
     return apply
 
@@ -309,11 +310,12 @@ def hourly_clicks(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
 
     Lines are judged one by one (a malformed line is skipped, its file's other
     lines count). The watermark trails the greatest event time seen in earlier
-    batches by ``delay``; a line whose hour ended at or before it is dropped.
+    batches by ``delay``, clicks or not; a line whose hour ended at or before it is dropped.
+    Lines without a click are counted under category -1, so that they move the watermark.
     """
     parsed = landed.parse_lines(lines, keep=("file_name", "line_no"))
     clicks = (
-        parsed.where(F.col("reason").isNull() & (F.col("click_category_id") != -1))
+        parsed.where(F.col("reason").isNull())
         .select(F.col("click_category_id").cast("string").alias("category_id"), event_time().alias("event_time"))
         .where(F.col("event_time").isNotNull())
     )
@@ -342,7 +344,7 @@ def run_hourly_clicks(spark: SparkSession, source_dir: str, checkpoint_dir: str,
             hourly_clicks(landed_line_stream(spark, source_dir))
             .writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(_append_updates(result_root))
+            .foreachBatch(_append_updates(result_root, keep=f"category_id <> '{NO_CLICK}'"))
         )
     finally:
         if before is None:

@@ -25,24 +25,30 @@ def edges_df(spark):
     return spark.createDataFrame(EDGES, "from_page long, to_page long, transitions long")
 
 
-@pytest.mark.parametrize("squaring", [512, 0])
-def test_page_rank_matches_eigenvector(spark, squaring):
+@pytest.mark.parametrize("damping", [0.85, 0.99])
+def test_page_rank_matches_eigenvector(spark, damping):
     pages, ix, a = dense(EDGES)
     n = len(pages)
     out = a.sum(1)
     p = np.divide(a, out[:, None], out=np.zeros_like(a), where=out[:, None] > 0)
-    m = 0.85 * p.T + 0.85 * np.outer(np.ones(n), out == 0) / n + 0.15 / n
+    m = damping * p.T + damping * np.outer(np.ones(n), out == 0) / n + (1 - damping) / n
     w, v = np.linalg.eig(m)
     want = np.abs(v[:, np.argmax(w.real)].real)
     want /= want.sum()
-    got = {r.page_id: r.score for r in page_rank(edges_df(spark), squaring_max_pages=squaring).collect()}
+    got = {r.page_id: r.score for r in page_rank(edges_df(spark), damping).collect()}
     assert set(got) == set(pages)
     for page in pages:
         assert abs(got[page] - want[ix[page]]) <= 1e-9 * want[ix[page]]
 
 
-@pytest.mark.parametrize("squaring", [512, 0])
-def test_hubs_and_authorities_match_eigenvectors(spark, squaring):
+def test_scores_that_do_not_settle_raise(spark):
+    with pytest.raises(RuntimeError):
+        page_rank(edges_df(spark), max_doublings=1)
+    with pytest.raises(RuntimeError):
+        hubs_authorities(edges_df(spark), max_squarings=1)
+
+
+def test_hubs_and_authorities_match_eigenvectors(spark):
     pages, ix, a = dense(EDGES)
     _, va = np.linalg.eigh(a.T @ a)
     _, vh = np.linalg.eigh(a @ a.T)
@@ -50,7 +56,7 @@ def test_hubs_and_authorities_match_eigenvectors(spark, squaring):
     hub = np.abs(vh[:, -1]) / np.abs(vh[:, -1]).sum()
     got = {
         r.page_id: (r.hub, r.authority)
-        for r in hubs_authorities(edges_df(spark), squaring_max_pages=squaring).collect()
+        for r in hubs_authorities(edges_df(spark)).collect()
     }
     for page in pages:
         h, au = got[page]

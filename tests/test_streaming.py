@@ -116,7 +116,9 @@ def test_hourly_clicks_drop_lines_behind_the_watermark(spark):
         [line(1, "2024-01-01 10:10:00", 3), line(1, "2024-01-01T12:30:00", 3)],
         # Watermark is now 11:30: the 10:xx hour is closed, the 11:xx hour is open.
         [line(1, "2024-01-01 10:50:00", 3), line(1, "2024-01-01 11:59:59", 3), line(1, "2024-01-01 9:00:00", 4)],
-        [line(1, "2024-01-01 12:00:00", 3), line(1, "2024-01-01 bad", 3)],
+        [line(1, "2024-01-01 12:00:00", 3), line(1, "2024-01-01 bad", 3), line(1, "2024-01-01 15:00:00", -1)],
+        # The line without a click moved the watermark to 14:00.
+        [line(1, "2024-01-01 13:30:00", 3), line(1, "2024-01-01 14:00:00", 5)],
     ]
     for i, texts in enumerate(batches):
         land_rows(lines_df(spark, f"f{i}.log", texts, t0 + datetime.timedelta(hours=i)), landing, i)
@@ -124,5 +126,5 @@ def test_hourly_clicks_drop_lines_behind_the_watermark(spark):
     def hour(h):
         return datetime.datetime(2024, 1, 1, h)
 
-    assert rows(got) == [(hour(10), "3", 1), (hour(11), "3", 1), (hour(12), "3", 2)]
+    assert rows(got) == [(hour(10), "3", 1), (hour(11), "3", 1), (hour(12), "3", 2), (hour(14), "5", 1)]
     assert got.where(F.col("category_id") == "4").count() == 0

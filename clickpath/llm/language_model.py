@@ -62,7 +62,7 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def count_ngrams(docs: DataFrame, shards: int) -> DataFrame:
-    """Counts by shard: words and repeated bigrams packed, with totals and how many bigrams each level has."""
+    """Counts by shard: words and bigrams packed, with totals and how many n-grams each level has."""
 
     def send(batches):
         held: dict[str, list] = {"word": [], "pair": []}
@@ -102,7 +102,6 @@ def count_ngrams(docs: DataFrame, shards: int) -> DataFrame:
             sums[kind] = summed(*(np.concatenate(x) for x in zip(*own, strict=True))) if own else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
         words, n = sums["word"]
         pairs, m = sums["pair"]
-        pairs, m = pairs[m > 1], m[m > 1]
         levels = np.bincount(level_of(np.concatenate((n, m))), minlength=LEVELS)
         row = [table.column("shard")[0].as_py(), pack(word=words, n=n), pack(pair=pairs, m=m), int(n.sum()), len(words), levels.tolist()]
         return pa.table([pa.array([x], t) for x, t in zip(row, COUNT_TYPES, strict=True)], COUNT_NAMES)

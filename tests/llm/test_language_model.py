@@ -41,3 +41,9 @@ def test_empty_tables(spark):
     assert score_texts(spark.createDataFrame([], schema), "true").collect() == []
     (row,) = score_texts(spark.createDataFrame([(1, "a b")], schema), "false").collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0.0)
+
+
+def test_a_bigram_met_once_counts(spark):
+    rows = [(1, "red fox", True), (2, "old owl", True), (3, "red fox", False), (4, "red owl", False)]
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), "learn").collect()}
+    assert got[3] > got[4]

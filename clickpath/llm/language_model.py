@@ -1,15 +1,13 @@
-"""Score texts with a bigram model whose counts live in a log-frequency Bloom filter.
-
-The filter stores no n-grams and no numbers. A count is quantised to a level on a logarithmic scale, and the
-n-gram is entered once for each level up to its own. To read a count, levels are probed upwards until
-one is missing; the last one found is the answer. The filter has a fixed size, so it can be sent to every worker
-however large the corpus is: the rarest n-grams stay out when they don't fit.
+"""Score texts with a bigram model learned from part of them, with exact counts of every word and bigram.
 
 A word w after v has the probability (c(v w) + MASS * p(w)) / (c(v) + MASS), where p(w) is the add-one estimate from
-the word's own count. All counts come from probes.
+the word's own count.
 
-The exact add-one word scores, for comparison, need every count. Frequent words, of which there can
-only be few, are sent to all workers; the others meet their counts in a shuffle.
+The counts grow with the corpus, so no worker holds them all. Only frequent words, of which there can be few, are
+sent to all workers. Every other lookup meets its count in a shuffle: a bigram goes to the shard of its
+own code if its second word is frequent, and else to the shard of that word, whose count it needs too. There, the bigrams of
+the training texts are counted and those of all texts scored at once. The most common bigrams would fill a
+shard, so they are counted beforehand and sent to all workers as well.
 """
 
 from __future__ import annotations
@@ -25,17 +23,13 @@ from clickpath.llm.pieces import FLUSH_BYTES, PAYLOAD, NO_ID, Outbox, ids_of, pa
 from clickpath.llm.textarrays import LOWER_CODES, RunningCodes, mix, text_slices, word_bounds
 from clickpath.session import shared_dir
 
-FILTER_BYTES = 64_000_000
-PROBES = 8
-# Bits for each entry that keep wrong finds near 0.3 %.
-BITS_PER_ENTRY = 12
-LEVEL_BASE = 1.4
 MASS = 300.0
 # A word is frequent if it makes up at least this share of all tokens.
 FREQUENT = 1 / 200_000
+# Share of the texts searched for common bigrams. It decides only where a bigram is counted, not its count.
+SEARCHED = 0.02
 END = np.uint64(0x5851F42D4C957F2D)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-LEVELS = 128
 
 
 def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +44,7 @@ def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 def bigrams_of(tokens: np.ndarray) -> np.ndarray:
     """A code for each token with the one before it; the first follows an end."""
     before = np.concatenate(([END], tokens[:-1]))
-    return mix(before * _STEP + tokens) >> np.uint64(16)
+    return mix(before * _STEP + tokens)
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,8 +55,31 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[heads], np.add.reduceat(counts, heads) if len(heads) else counts
 
 
-def count_ngrams(docs: DataFrame, shards: int) -> DataFrame:
-    """Counts by shard: words and bigrams packed, with totals and how many n-grams each level has."""
+def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each value in an ordered array, and whether it is there; the place of others is the array's length."""
+    place = np.searchsorted(ordered, values)
+    found = place < len(ordered)
+    found[found] = ordered[place[found]] == values[found]
+    return np.where(found, place, len(ordered)), found
+
+
+def common_bigrams(docs: DataFrame, most: int) -> np.ndarray:
+    """Codes of the most common bigrams in a share of the texts, in order."""
+
+    def count(batches):
+        for _, data, offsets in text_slices(batches):
+            keys, n = np.unique(bigrams_of(tokens_of(data, offsets)[0]), return_counts=True)
+            keys, n = keys[n > 1], n[n > 1]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["pair", "n"])
+
+    found = docs.select("id", "text").sample(SEARCHED, seed=1).mapInArrow(count, "pair long, n long")
+    found = found.groupBy("pair").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "pair").limit(most)
+    return np.sort(found.toArrow().column("pair").to_numpy().view(np.uint64))
+
+
+def count_tokens(docs: DataFrame, shards: int, common: np.ndarray) -> DataFrame:
+    """Counts by shard: all words and the ``common`` bigrams packed, with the words' totals."""
+    sent = docs.sparkSession.sparkContext.broadcast(common)
 
     def send(batches):
         held: dict[str, list] = {"word": [], "pair": []}
@@ -85,7 +102,8 @@ def count_ngrams(docs: DataFrame, shards: int) -> DataFrame:
 
         for _, data, offsets in text_slices(batches):
             tokens, _ = tokens_of(data, offsets)
-            for kind, codes in (("word", tokens), ("pair", bigrams_of(tokens))):
+            pairs = bigrams_of(tokens)
+            for kind, codes in (("word", tokens), ("pair", pairs[find(sent.value, pairs)[1]])):
                 keys, counts = np.unique(codes, return_counts=True)
                 held[kind].append((keys, counts))
                 size += 16 * len(keys)
@@ -100,106 +118,38 @@ def count_ngrams(docs: DataFrame, shards: int) -> DataFrame:
         for kind in ("word", "pair"):
             own = [(np.cumsum(p[kind], dtype=np.uint64), p["n"]) for p in parts if kind in p]
             sums[kind] = summed(*(np.concatenate(x) for x in zip(*own, strict=True))) if own else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        words, n = sums["word"]
-        pairs, m = sums["pair"]
-        levels = np.bincount(level_of(np.concatenate((n, m))), minlength=LEVELS)
-        row = [table.column("shard")[0].as_py(), pack(word=words, n=n), pack(pair=pairs, m=m), int(n.sum()), len(words), levels.tolist()]
+        (words, n), (pairs, m) = sums["word"], sums["pair"]
+        row = [table.column("shard")[0].as_py(), pack(key=words, n=n), pack(key=pairs, n=m), int(n.sum()), len(words)]
         return pa.table([pa.array([x], t) for x, t in zip(row, COUNT_TYPES, strict=True)], COUNT_NAMES)
 
-    schema = "shard int, words binary, pairs binary, n_tokens long, n_words long, levels array<long>"
+    schema = "shard int, words binary, pairs binary, n_tokens long, n_words long"
     return docs.select("id", "text").mapInArrow(send, PAYLOAD).groupBy("shard").applyInArrow(add, schema)
 
 
-COUNT_NAMES = ["shard", "words", "pairs", "n_tokens", "n_words", "levels"]
-COUNT_TYPES = [pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
-
-
-def level_of(counts: np.ndarray) -> np.ndarray:
-    """The level of a count, from 1."""
-    return (np.log(np.maximum(counts, 1)) / math.log(LEVEL_BASE) + 1e-9).astype(np.int64) + 1
-
-
-def count_at(level: np.ndarray) -> np.ndarray:
-    """The typical count of a level; level 0 is no count."""
-    return np.where(level > 0, LEVEL_BASE ** (level - 0.5), 0.0) * (level > 2) + (level <= 2) * np.minimum(level, 1)
-
-
-class CountFilter:
-    """Bits in one segment for each shard, and the lowest level that was entered."""
-
-    def __init__(self, segments: int, size: int, lowest: int):
-        self.segments, self.size, self.lowest = segments, size, lowest
-        self.bits = np.zeros(0, np.uint8)
-
-    def places(self, keys: np.ndarray, level: np.ndarray | int):
-        """The bit of each probe, in its segment."""
-        code = mix(keys * _STEP + np.uint64(1) + np.asarray(level).astype(np.uint64))
-        step = (code >> np.uint64(32)) | np.uint64(1)
-        for i in range(PROBES):
-            yield ((code + np.uint64(i) * step) % np.uint64(self.size)).astype(np.int64)
-
-    def segment(self, keys: np.ndarray, counts: np.ndarray) -> bytes:
-        """One shard's bits with all its keys entered."""
-        bits = np.zeros(self.size, dtype=bool)
-        level = level_of(counts)
-        for at in range(self.lowest, int(level.max(initial=0)) + 1):
-            for place in self.places(keys[level >= at], at):
-                bits[place] = True
-        return np.packbits(bits).tobytes()
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The count of every key, by probing level after level while the key is found."""
-        level = np.zeros(len(keys), dtype=np.int64)
-        alive, at = np.arange(len(keys)), self.lowest
-        start = (keys % np.uint64(self.segments)).astype(np.int64) * self.size
-        while len(alive):
-            found = np.ones(len(alive), dtype=bool)
-            for place in self.places(keys[alive], at):
-                place += start[alive]
-                found &= (self.bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
-            alive = alive[found]
-            level[alive] = at
-            at += 1
-        return count_at(level)
-
-
-def build_filter(counts: DataFrame, shards: int, levels: np.ndarray) -> CountFilter:
-    """The filter of all counts from the lowest level on that fits FILTER_BYTES."""
-    size = FILTER_BYTES * 8 // shards // 8 * 8
-    above = np.cumsum(levels[::-1])[::-1]  # n-grams of at least each level
-    entries = np.cumsum(above[::-1])[::-1]  # what they enter from that level on
-    fits = np.flatnonzero(entries * BITS_PER_ENTRY <= FILTER_BYTES * 8)
-    out = CountFilter(shards, size, max(1, int(fits[0])))
-
-    def build(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, pairs = unpack(row["words"]), unpack(row["pairs"])
-                bits = out.segment(np.concatenate((words["word"], pairs["pair"])), np.concatenate((words["n"], pairs["m"])))
-                yield pa.RecordBatch.from_arrays([pa.array([row["shard"]], pa.int32()), pa.array([bits], pa.binary())], ["shard", "payload"])
-
-    bits = np.zeros(shards * size // 8, dtype=np.uint8)
-    for row in counts.select("shard", "words", "pairs").mapInArrow(build, PAYLOAD).toLocalIterator():
-        start = row["shard"] * size // 8
-        bits[start : start + size // 8] = np.frombuffer(row["payload"], np.uint8)
-    out.bits = bits
-    return out
+COUNT_NAMES = ["shard", "words", "pairs", "n_tokens", "n_words"]
+COUNT_TYPES = [pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
 
 
-def frequent_words(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and exact counts of the words counted ``least`` times, by code; 1 / FREQUENT of them at most."""
+def counted_often(counts: DataFrame, column: str, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and exact counts of what is counted ``least`` times in a column of packed counts, by code."""
 
     def pick(batches):
         for batch in batches:
             for payload in batch.column(0).to_pylist():
                 part = unpack(payload)
                 keep = part["n"] >= least
-                yield pa.RecordBatch.from_arrays([pa.array(part["word"][keep].view(np.int64)), pa.array(part["n"][keep])], ["word", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(part["key"][keep].view(np.int64)), pa.array(part["n"][keep])], ["key", "n"])
+
+    table = counts.select(column).mapInArrow(pick, "key long, n long").toArrow()
+    keys, n = (table.column(c).to_numpy() for c in ("key", "n"))
+    order = np.argsort(keys.view(np.uint64))
+    return keys.view(np.uint64)[order], n[order]
+
 
-    table = counts.select("words").mapInArrow(pick, "word long, n long").toArrow()
-    words, n = (table.column(c).to_numpy() for c in ("word", "n"))
-    order = np.argsort(words.view(np.uint64))
-    return words.view(np.uint64)[order], n[order]
+def learned_counts(word: np.ndarray, code: np.ndarray, learn: np.ndarray) -> np.ndarray:
+    """How often each bigram, given by its second word's place and a code, occurs where ``learn`` is true."""
+    _, same = np.unique(word.astype(np.uint64) << np.uint64(32) | code, return_inverse=True)
+    return np.bincount(same, learn)[same] if len(same) else np.zeros(0)
 
 
 def score_texts(docs: DataFrame, training: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -215,72 +165,87 @@ def score_texts(docs: DataFrame, training: str, doc_id: str = "doc_id", text: st
     shared_dir(spark)
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.expr(f"coalesce(NOT ({training}), true)").alias("held_out"))
     shards = shard_count(rows, "text")
-    counts = count_ngrams(rows.where("NOT held_out"), shards).checkpoint()
-    total = counts.agg(F.sum("n_tokens").alias("n"), F.sum("n_words").alias("v"), *[F.sum(F.col("levels")[i]) for i in range(LEVELS)]).first()
+    common = common_bigrams(rows, 4 * shards + 1000)
+    counts = count_tokens(rows.where("NOT held_out"), shards, common).checkpoint()
+    total = counts.agg(F.sum("n_tokens").alias("n"), F.sum("n_words").alias("v")).first()
     n, v = total["n"] or 0, total["v"] or 0
-    table = build_filter(counts, shards, np.array([x or 0 for x in total[2:]]))
-    known, often = frequent_words(counts, max(1.0, n * FREQUENT))
-    sent = spark.sparkContext.broadcast((table, known, often))
-
+    often = counted_often(counts, "words", max(1.0, n * FREQUENT))
+    learned, times = counted_often(counts, "pairs", 1)
+    joint = np.zeros(len(common))
+    joint[find(common, learned)[0]] = times
+    sent = spark.sparkContext.broadcast((*often, common, joint))
+    smooth = lambda count: MASS * (count + 1) / (n + v + 1)
+
+    # The words before the tokens of a text are the same words as its tokens, in another order: each text starts
+    # after an end and ends with one. So a token's own count also gives its share of the divisors.
     def score(batches):
-        model, words, exact = sent.value
-        out = Outbox(shards)
+        words, exact, pairs, joint = sent.value
+        logs, divisors = np.log10(exact + 1.0), np.log10(exact + MASS)
+        texts, usual, rare = boxes = [Outbox(shards) for _ in range(3)]
         for batch, data, offsets in text_slices(batches):
-            ids = ids_of(batch)
+            ids, held = ids_of(batch), batch.column(2).to_numpy(zero_copy_only=False)
             tokens, at = tokens_of(data, offsets)
+            bigrams = bigrams_of(tokens)
+            code = (bigrams >> np.uint64(32)).astype(np.uint32)
             of = np.repeat(np.arange(len(ids)), np.diff(at))
-            distinct, back = np.unique(tokens, return_inverse=True)
-            alone = model.counts(distinct)
-            p = (alone + 1) / (n + v + 1)
-            before = np.concatenate(([alone[np.searchsorted(distinct, END)]], alone[back][:-1]))
-            joint = np.minimum(model.counts(bigrams_of(tokens)), before)
-            scores = np.bincount(of, np.log10((joint + MASS * p[back]) / (before + MASS)), len(ids))
-            # Frequent words have their exact counts here; the others go where theirs are.
-            place = np.minimum(np.searchsorted(words, distinct), max(0, len(words) - 1))
-            here = words[place] == distinct if len(words) else np.zeros(len(distinct), dtype=bool)
-            logs = np.where(here, np.log10(exact[place] + 1.0), 0.0) if len(words) else np.zeros(len(distinct))
-            base, met = np.bincount(of, logs[back], len(ids)), np.bincount(of, here[back], len(ids)).astype(np.int64)
-            out.add(shard_of(ids, shards), {}, id=ids, tokens=np.diff(at), met=met, base=base, score=scores, held=batch.column(2).to_numpy(zero_copy_only=False))
-            rare = ~here[back]
-            out.add((tokens[rare] % np.uint64(shards)).astype(np.int64), {}, word=tokens[rare], id=ids[of[rare]])
-            if out.bytes > FLUSH_BYTES:
-                yield from flush(out)
-        yield from flush(out)
-
-    def flush(out):
-        """Texts and words of a shard as payloads of their own."""
-        for kind in ("score", "word"):
-            part = Outbox(shards)
-            for shard, parts in out.held.items():
-                if own := [p for p in parts if kind in p]:
-                    part.held[shard] = own
-            yield from part.flush()
-        out.held.clear()
-        out.bytes = 0
+            place, here = find(words, tokens)
+            pair, known = find(pairs, bigrams)
+            known &= here
+            base, met = np.bincount(of[here], logs[place[here]], len(ids)), np.bincount(of[here], minlength=len(ids))
+            scores = np.bincount(of[known], np.log10(joint[pair[known]] + smooth(exact[place[known]])), len(ids))
+            scores = scores - np.bincount(of[here], divisors[place[here]], len(ids))
+            texts.add(shard_of(ids, shards), {}, id=ids, tokens=np.diff(at), met=met, base=base, score=scores, held=held)
+            ask = here & ~known
+            usual.add((bigrams[ask] % np.uint64(shards)).astype(np.int64), {}, id=ids[of[ask]], place=place[ask].astype(np.int32), code=code[ask], learn=~held[of[ask]])
+            ask = ~here
+            rare.add((tokens[ask] % np.uint64(shards)).astype(np.int64), {}, id=ids[of[ask]], word=tokens[ask], code=code[ask], learn=~held[of[ask]])
+            if sum(box.bytes for box in boxes) > FLUSH_BYTES:
+                for box in boxes:
+                    yield from box.flush()
+        for box in boxes:
+            yield from box.flush()
 
     def look_up(group: pa.Table) -> pa.Table:
+        exact = sent.value[1]
         parts = [unpack(p) for p in group.column("payload").to_pylist()]
-        done = [p for p in parts if "score" in p]
-        asked = [p for p in parts if "word" in p and "id" in p]
-        counted = next((p for p in parts if "word" in p and "n" in p), {"word": np.zeros(0, np.uint64), "n": np.zeros(0, np.int64)})
-        out = Outbox(shards)
-        for p in done:
-            out.add(shard_of(p["id"], shards), {}, **p)
-        if asked:
-            word, ids = (np.concatenate([p[k] for p in asked]) for k in ("word", "id"))
-            place = np.minimum(np.searchsorted(counted["word"], word), max(0, len(counted["word"]) - 1))
-            found = counted["word"][place] == word if len(counted["word"]) else np.zeros(len(word), dtype=bool)
-            owner, of = np.unique(ids[found], return_inverse=True)
-            base = np.bincount(of, np.log10(counted["n"][place[found]] + 1.0), len(owner))
-            none = np.zeros(len(owner))
-            out.add(shard_of(owner, shards), {}, id=owner, tokens=none.astype(np.int64), met=np.bincount(of, minlength=len(owner)), base=base, score=none, held=none.astype(bool))
-        return pa.Table.from_batches(list(out.flush()), schema=pa.schema([("shard", pa.int32()), ("payload", pa.binary())]))
+        kind = lambda name: [p for p in parts if name in p]
+        merged = lambda own: {k: np.concatenate([p[k] for p in own]) for k in own[0]}
+        out = [Outbox(shards) for _ in range(3)]
+        for p in kind("tokens"):
+            out[0].add(shard_of(p["id"], shards), {}, **p)
+        ids, scores = [], []
+        if own := kind("place"):
+            asked = merged(own)
+            ids.append(asked["id"])
+            scores.append(np.log10(learned_counts(asked["place"], asked["code"], asked["learn"]) + smooth(exact[asked["place"]])))
+        if own := kind("word"):
+            asked = merged(own)
+            counted = next(iter(kind("key")), {"key": np.zeros(0, np.uint64), "n": np.zeros(0, np.int64)})
+            place, found = find(counted["key"], asked["word"])
+            count = np.append(counted["n"], 0)[place]
+            ids.append(asked["id"])
+            scores.append(np.log10(learned_counts(place, asked["code"], asked["learn"]) + smooth(count)) - np.log10(count + MASS))
+            owner, of = np.unique(asked["id"][found], return_inverse=True)
+            out[1].add(shard_of(owner, shards), {}, id=owner, more_met=np.bincount(of, minlength=len(owner)), more_base=np.bincount(of, np.log10(count[found] + 1.0), len(owner)))
+        if ids:
+            owner, of = np.unique(np.concatenate(ids), return_inverse=True)
+            part = np.bincount(of, np.concatenate(scores), len(owner)).astype(np.float32)
+            out[2].add(shard_of(owner, shards), {}, id=owner, more_score=part)
+        return pa.Table.from_batches([b for box in out for b in box.flush()], schema=pa.schema([("shard", pa.int32()), ("payload", pa.binary())]))
 
     def total_up(group: pa.Table) -> pa.Table:
         parts = [unpack(p) for p in group.column("payload").to_pylist()]
-        rows = {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
+        texts = [p for p in parts if "tokens" in p]
+        rows = {k: np.concatenate([p[k] for p in texts]) for k in texts[0]}
         ids, of = np.unique(rows["id"], return_inverse=True)
-        add = lambda name: np.bincount(of, rows[name], len(ids))
+
+        def add(name):
+            out = np.bincount(of, rows[name], len(ids))
+            if own := [p for p in parts if f"more_{name}" in p]:
+                owner, more = (np.concatenate([p[k] for p in own]) for k in ("id", f"more_{name}"))
+                out = out + np.bincount(np.searchsorted(ids, owner), more, len(ids))
+            return out
+
         tokens = add("tokens").astype(np.int64)
         columns = [
             pa.array(ids, mask=ids == NO_ID),

@@ -1,4 +1,4 @@
-"""Exact word scores equal a plain count; the bigram model is better on held-out made-up text and never above 1."""
+"""Word and bigram scores equal a plain count; the bigram model is better on held-out made-up text and never above 1."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import math
 import random
 from collections import Counter
 
-from clickpath.llm.language_model import score_texts
+from clickpath.llm.language_model import MASS, score_texts
 
 
 def made_up_prose(rng):
@@ -25,13 +25,15 @@ def test_scores(spark):
     got = {r.doc_id: r for r in score_texts(df, "learn").collect()}
     tokens = {i: (t or "").lower().split() + [None] for i, t in rows}
     counts = Counter(w for i, ws in tokens.items() if i % 5 and i < 400 for w in ws)
+    pairs = Counter(p for i, ws in tokens.items() if i % 5 and i < 400 for p in zip([None, *ws], ws))
     n, v = sum(counts.values()), len(counts)
+    p = lambda a, b: (pairs[a, b] + MASS * (counts[b] + 1) / (n + v + 1)) / (counts[a] + MASS)
     assert len(got) == len(rows)
     for i, ws in tokens.items():
         r = got[i]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (not (i % 5 and i < 400), len(ws), sum(w in counts for w in ws), n)
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in ws), rel_tol=1e-9)
-        assert r.score < 0
+        assert r.score < 0 and math.isclose(r.score, sum(math.log10(p(a, b)) for a, b in zip([None, *ws], ws)), rel_tol=1e-5)
     held = [r for r in got.values() if r.held_out]
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
 
@@ -47,3 +49,9 @@ def test_a_bigram_met_once_counts(spark):
     rows = [(1, "red fox", True), (2, "old owl", True), (3, "red fox", False), (4, "red owl", False)]
     got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), "learn").collect()}
     assert got[3] > got[4]
+
+
+def test_rare_words_and_their_bigrams_have_exact_counts(spark, monkeypatch):
+    monkeypatch.setattr("clickpath.llm.language_model.FREQUENT", 1 / 100)
+    monkeypatch.setattr("clickpath.llm.pieces.SHARD_BYTES", 20_000)
+    test_scores(spark)

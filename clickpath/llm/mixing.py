@@ -2,8 +2,9 @@
 
 A document may belong to more than one source. Documents with the same set of
 sources are interchangeable for the mix, so they are added up first: a
-pattern (set of sources) has a capacity in words, and only these few sums reach the
-driver. Words then flow from patterns to the quotas of their sources. The first pass
+pattern (set of sources) has a capacity in words. Words then flow from patterns to the
+quotas of their sources. A source that shares no document with another just gets its
+quota; only patterns of several sources, and the sources in them, reach the driver. The first pass
 over a pattern costs nothing and every further pass costs more than the one
 before, so nothing is repeated while fresh text is left. Last, the flow
 picks documents in a seeded random order.
@@ -18,27 +19,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.llm.running import running_total
+from clickpath.session import shared_dir
 
 MAX_PASSES = 3
-# Different sets of sources that the flow is solved for on the driver.
+# Different sets of several sources that the flow is solved for on the driver.
 MAX_PATTERNS = 10_000
+# Patterns whose plan is sent to all workers; more are joined in a shuffle.
+MAX_SENT = 10_000
 
 
-def capped_targets(sizes: dict, weights: dict, total: float, passes: int = MAX_PASSES) -> dict:
-    """Shares of ``total`` by weight, none above ``passes`` times its source's size.
+def capped_targets(sizes: DataFrame, total: int, passes: int = MAX_PASSES) -> DataFrame:
+    """Add ``target``: shares of ``total`` by ``weight``, none above ``passes`` times its source's ``source_size``.
 
     What a capped source can't take goes to the others by weight, until none is above.
     """
-    targets, left = {}, dict(weights)
-    while left:
-        rest, weight = total - sum(targets.values()), sum(left.values())
-        over = [s for s, w in left.items() if rest * w / weight > passes * sizes[s]]
-        if not over:
-            return targets | {s: rest * w / weight for s, w in left.items()}
-        for s in over:
-            targets[s] = float(passes * sizes[s])
-            del left[s]
-    return targets
+    cap, capped = F.col("source_size") * passes, -1
+    rest, weight = total, sizes.agg(F.sum("weight")).first()[0]
+    while True:
+        share = F.lit(float(rest)) * F.col("weight") / F.lit(float(weight or 1))
+        over = share > cap
+        now = sizes.agg(F.count_if(over).alias("n"), F.sum(F.when(over, cap)).alias("taken"), F.sum(F.when(~over, F.col("weight"))).alias("weight")).first()
+        if now["n"] <= capped or not now["weight"]:
+            return sizes.withColumn("target", F.when(over, cap.cast("double")).otherwise(share))
+        capped, rest, weight = now["n"], total - (now["taken"] or 0), now["weight"]
 
 
 def min_cost_flow(capacity: dict[tuple, int], quotas: dict, passes: int = MAX_PASSES) -> dict[tuple, dict]:
@@ -104,28 +107,45 @@ def mix_sources(docs: DataFrame, sources: str, size: str, doc_id: str, weights:
     """
     rows = docs.withColumn("_pattern", F.array_distinct(F.when(F.size(sources) > 0, F.col(sources)).otherwise(F.array(F.lit(None).cast("string")))))
     rows = rows.withColumn("_pattern", F.array_sort("_pattern")).withColumn("_order", F.xxhash64(F.lit(seed), F.col(doc_id)))
-    sums = rows.groupBy("_pattern").agg(F.sum(size).alias("words")).limit(MAX_PATTERNS + 1).collect()
-    if len(sums) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} different sets of sources")
-    capacity = {tuple(r["_pattern"]): r["words"] or 0 for r in sums}
-    names = sorted({s for p in capacity for s in p}, key=lambda s: (s is None, s or ""))
-    sizes = {s: sum(c for p, c in capacity.items() if s in p) for s in names}
-    targets = capped_targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(names)}, sum(capacity.values()))
-    flow = min_cost_flow(capacity, targets)
+    shared_dir(docs.sparkSession)
+    sums = rows.groupBy("_pattern").agg(F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("_words")).checkpoint()
+    sources = sums.select(F.explode("_pattern").alias("source"), "_words").groupBy("source").agg(F.sum("_words").alias("source_size"))
+    sources = sources.select("*", F.col("source").isNull().alias("_last"), F.lit(1).alias("_one"))
+    ranked = running_total(sources, [], ["_last", "source"], "_one", "_rank")
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), ((F.col("_rank") - 1) % len(weights) + 1).cast("int"))
+    ranked = ranked.select("source", "source_size", weight.alias("weight")).checkpoint()
+    whole = sums.agg(F.sum("_words").alias("words"), F.count("*").alias("n")).first()
+    targets = capped_targets(ranked, whole["words"] or 0)
 
     # Each source gets a stretch of the pattern's documents laid end to end, pass after pass.
-    plan = []
-    for pattern, words in capacity.items():
-        at, stretches = 0, []
-        for s in pattern:
-            stretches.append((s, float(targets[s]), sizes[s], at, at + flow[pattern][s]))
-            at += flow[pattern][s]
-        plan.append((list(pattern), words, stretches))
     stretch = "array<struct<source: string, target: double, source_size: long, low: long, high: long>>"
-    plan = docs.sparkSession.createDataFrame(plan, f"_of array<string>, _words long, _stretches {stretch}")
+    alone = sums.where(F.size("_pattern") == 1).join(targets, F.col("_pattern")[0].eqNullSafe(F.col("source")))
+    own = F.array(F.struct("source", "target", "source_size", F.lit(0).cast("long").alias("low"), F.bround("target").cast("long").alias("high")))
+    plan = alone.select(F.col("_pattern").alias("_of"), "_words", own.cast(stretch).alias("_stretches"))
+    shared = sums.where(F.size("_pattern") > 1).limit(MAX_PATTERNS + 1).collect()
+    if len(shared) > MAX_PATTERNS:
+        raise ValueError(f"more than {MAX_PATTERNS} different sets of several sources")
+    if shared:
+        names = docs.sparkSession.createDataFrame([(s,) for s in {s for r in shared for s in r["_pattern"]}], "_name string")
+        mixed = F.col("source").eqNullSafe(F.col("_name"))
+        quotas = {r["source"]: r for r in targets.join(F.broadcast(names), mixed).collect()}
+        fixed = alone.join(F.broadcast(names), mixed).select("_pattern", "_words").collect()
+        capacity = {tuple(r["_pattern"]): r["_words"] for r in [*shared, *fixed]}
+        flow = min_cost_flow(capacity, {s: r["target"] for s, r in quotas.items()})
+        solved = []
+        for pattern, words in capacity.items():
+            at, stretches = 0, []
+            for s in pattern:
+                stretches.append((s, quotas[s]["target"], quotas[s]["source_size"], at, at + flow[pattern][s]))
+                at += flow[pattern][s]
+            solved.append((list(pattern), words, stretches))
+        plan = plan.join(F.broadcast(names), F.col("_of")[0].eqNullSafe(F.col("_name")), "left_anti")
+        plan = plan.unionByName(docs.sparkSession.createDataFrame(solved, f"_of array<string>, _words long, _stretches {stretch}"))
+    if whole["n"] <= MAX_SENT:
+        plan = F.broadcast(plan)
     placed = running_total(rows, ["_pattern"], ["_order", doc_id, size], size, "_end")
     # A copy counts for the stretch that its middle lies in; copies lie one pass apart.
     middle = f"(_end - `{size}` + `{size}` div 2)"
     until = lambda edge: f"greatest(0L, ceil((x.{edge} - {middle}) / greatest(_words, 1)))"
     picks = f"transform(_stretches, x -> struct(x.source, x.target, x.source_size, {until('high')} - {until('low')} AS copies))"
-    return placed.join(F.broadcast(plan), F.col("_pattern") == F.col("_of")).select(*docs.columns, F.expr(picks).alias("picks"))
+    return placed.join(plan, F.col("_pattern") == F.col("_of")).select(*docs.columns, F.expr(picks).alias("picks"))

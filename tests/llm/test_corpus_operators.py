@@ -12,11 +12,12 @@ from clickpath.llm.sharding import number_slots, shard_by_tree
 DOCS = "doc_id long, text string, lang string"
 
 
-def test_flow_repeats_only_when_fresh_text_is_used_up():
+def test_flow_repeats_only_when_fresh_text_is_used_up(spark):
     # Both sources may use the shared documents; only b has documents of its own.
     flow = min_cost_flow({("a", "b"): 100, ("b",): 100}, {"a": 100, "b": 100})
     assert flow == {("a", "b"): {"a": 100, "b": 0}, ("b",): {"b": 100}}
-    assert capped_targets({"a": 10, "b": 90}, {"a": 5, "b": 1}, 100) == {"a": 30.0, "b": 70.0}
+    sizes = spark.createDataFrame([("a", 10, 5.0), ("b", 90, 1.0)], "source string, source_size long, weight double")
+    assert {r.source: r.target for r in capped_targets(sizes, 100).collect()} == {"a": 30.0, "b": 70.0}
 
 
 def test_mix_reaches_targets(spark):
@@ -32,6 +33,14 @@ def test_mix_reaches_targets(spark):
     assert mix_sources(df.limit(0), "sources", "size", "doc_id", (5, 1)).collect() == []
 
 
+def test_mix_of_very_many_sources(spark):
+    # Sources 0 and 1 share documents; each of the others has one of its own.
+    df = spark.range(12_000).selectExpr("id AS doc_id", "IF(id < 2, array('s00000', 's00001'), array(format_string('s%05d', id))) AS sources", "10L AS size")
+    got = mix_sources(df, "sources", "size", "doc_id", (1,)).collect()
+    assert len(got) == 12_000 and all(p.copies == 1 for r in got if r.doc_id > 1 for p in r.picks)
+    assert sum(p.copies for r in got if r.doc_id < 2 for p in r.picks) == 2
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     rows = [(i, 10 + i % 5, float(i % 11), None if i % 4 else 2.0, i // 2) for i in range(500)]
     df = spark.createDataFrame(rows, "doc_id long, size long, x double, y double, text_key long")

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm.decontamination import find_benchmark_items
+from clickpath.llm.exact_search import best_matches
+from clickpath.llm.filter_audit import audit_filters
 from clickpath.llm.language_model import score_texts
 from clickpath.llm.license_scan import scan_licenses
 from clickpath.llm.mixing import mix_sources
 from clickpath.llm.ngram_join import jaccard_components
+from clickpath.llm.periodic_runs import find_runs
 from clickpath.llm.phrase_dedup import remove_repeated_passages
 from clickpath.llm.quality_rules import judge_documents
 from clickpath.llm.sharding import number_slots, shard_by_tree, text_position
@@ -24,6 +27,15 @@ SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 24
 WORD_COUNT = r"coalesce(regexp_count(text, '[^\\x20\\x09-\\x0D]+'), 0)"
 
+# Filters by letter: short texts, repetitive texts, texts in capitals, texts with marks of code or tables.
+FILTERS = {
+    "A": "n_words < 100",
+    "B": "100 * n_distinct_words < 80 * n_words",
+    "C": "100 * n_capitals > 10 * n_code_points",
+    "D": "n_symbols > 0",
+}
+REPEATED_TEXT = "E"
+
 # Units in the removed spans.
 REMOVED = "aggregate(spans, 0L, (n, s) -> n + s.end - s.start)"
 
@@ -104,3 +116,35 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a model learned from six sevenths of the documents."""
     return score_texts(read_table(spark, data_dir, "documents"), training="crc32(CAST(doc_id AS STRING)) % 7 <> 2")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs of words, its longest run, and checksums of all runs and of the text without repetitions."""
+    line = "concat_ws(',', r.start, r.length, r.period) || '\\n'"
+    longest = F.expr("array_max(transform(runs, r -> struct(r.length AS length, -r.start AS back, -r.period AS down)))")
+    found = find_runs(docs, min_length=12).withColumn("longest", longest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.back")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.down")).alias("period"),
+        F.expr("1000 * longest.length div -longest.down").alias("exponent_milli"),
+        F.expr(f"sha2(array_join(transform(runs, r -> {line}), ''), 256)").alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language at every step of every order, with the good and toxic documents lost."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    lost = {"good_lost": "quality = 1", "toxic_lost": "toxic = 1"}
+    return audit_filters(docs, labels, FILTERS, REPEATED_TEXT, lost)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner products for every 50th vector, in steps of 1/256."""
+    whole = "transform(embedding, x -> IF(isnan(x) OR abs(x) = double('infinity'), NULL, double(floor(256 * double(x)))))"
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", F.expr(whole).alias("embedding"))
+    found = best_matches(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+    return found.withColumn("score", F.col("score").cast("long"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,24 @@ from clickpath.session import shared_dir
 MAX_ROUNDS = 60
 
 
+def star_links(links: np.ndarray) -> np.ndarray:
+    """Links with the same components: from each node to the smallest node it is connected with, if that is another."""
+    nodes, place = np.unique(links, return_inverse=True)
+    a, b = place.reshape(2, -1)
+    label = np.arange(len(nodes))
+    while True:
+        new = label.copy()
+        least = np.minimum(label[a], label[b])
+        for side in (a, b):
+            np.minimum.at(new, label[side], least)
+        while not (new[new] == new).all():
+            new = new[new]
+        if (new == label).all():
+            moved = label != np.arange(len(nodes))
+            return np.stack((nodes[moved], nodes[label[moved]]))
+        label = new
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node (``root``) that each node of (a, b) links can reach; columns node and root.
 

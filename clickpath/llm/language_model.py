@@ -1,13 +1,14 @@
 """Score texts with a bigram model learned from part of them, with exact counts of every word and bigram.
 
-A word w after v has the probability (c(v w) + MASS * p(w)) / (c(v) + MASS), where p(w) is the add-one estimate from
-the word's own count.
-
-The counts grow with the corpus, so no worker holds them all. Only frequent words, of which there can be few, are
-sent to all workers. Every other lookup meets its count in a shuffle: a bigram goes to the shard of its
-own code if its second word is frequent, and else to the shard of that word, whose count it needs too. There, the bigrams of
-the training texts are counted and those of all texts scored at once. The most common bigrams would fill a
-shard, so they are counted beforehand and sent to all workers as well.
+A word w after v has the probability (c(v w) + m p(w)) / (c(v) + m), where p(w) is the add-one estimate from the word's own
+count, and m grows with the square root of c(v): the rarer v is, the more its few bigrams are trusted.
+
+The counts grow with the corpus, so no worker holds them all. Instead, slices of texts ask for what they need:
+
+1. Texts are stored in slices. Each slice sends every distinct word and bigram once, with its own count, to the shard of
+   that n-gram. A word that fills the corpus therefore costs each slice one entry.
+2. A shard adds up the counts of all slices and answers each with the totals, in the order asked. The answers need no keys.
+3. Each slice scores its texts with the answers.
 """
 
 from __future__ import annotations
@@ -19,17 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.llm.pieces import FLUSH_BYTES, PAYLOAD, NO_ID, Outbox, ids_of, pack, shard_count, shard_of, unpack
+from clickpath.llm.pieces import NO_ID, ids_of, pack, shard_count, unpack
 from clickpath.llm.textarrays import LOWER_CODES, RunningCodes, mix, text_slices, word_bounds
 from clickpath.session import shared_dir
 
-MASS = 300.0
-# A word is frequent if it makes up at least this share of all tokens.
-FREQUENT = 1 / 200_000
-# Share of the texts searched for common bigrams. It decides only where a bigram is counted, not its count.
-SEARCHED = 0.02
+# How much weight the words' own counts get after a word, in roots of that word's count.
+MASS = 3.0
+# Bytes of text in a slice, and the share of a shard of texts whose n-grams make up a shard of counts.
+SLICE_TEXT = 16_000_000
+SPREAD = 0.4
 END = np.uint64(0x5851F42D4C957F2D)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+# N-grams are told apart by this many bits of their codes.
+KEY_BITS = 48
 
 
 def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,115 +44,97 @@ def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return out, at + np.arange(len(offsets))
 
 
-def bigrams_of(tokens: np.ndarray) -> np.ndarray:
-    """A code for each token with the one before it; the first follows an end."""
+def ngrams_of(texts: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the tokens of a slice and of their bigrams, and the token offsets of the texts; the first token follows an end."""
+    offsets = np.concatenate(([0], np.cumsum(texts["size"])))
+    parts, at, low = [], [np.zeros(1, np.int64)], 0
+    while low < len(texts["size"]):  # some texts at a time: the arrays per byte are large
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + 2_000_000, "right")) - 1)
+        tokens, cuts = tokens_of(texts["text"][offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
+        parts.append(tokens)
+        at.append(cuts[1:] + at[-1][-1])
+        low = high
+    tokens = np.concatenate(parts)
     before = np.concatenate(([END], tokens[:-1]))
-    return mix(before * _STEP + tokens)
-
-
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of the counts of each key, by key."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[heads], np.add.reduceat(counts, heads) if len(heads) else counts
-
-
-def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each value in an ordered array, and whether it is there; the place of others is the array's length."""
-    place = np.searchsorted(ordered, values)
-    found = place < len(ordered)
-    found[found] = ordered[place[found]] == values[found]
-    return np.where(found, place, len(ordered)), found
-
-
-def common_bigrams(docs: DataFrame, most: int) -> np.ndarray:
-    """Codes of the most common bigrams in a share of the texts, in order."""
-
-    def count(batches):
-        for _, data, offsets in text_slices(batches):
-            keys, n = np.unique(bigrams_of(tokens_of(data, offsets)[0]), return_counts=True)
-            keys, n = keys[n > 1], n[n > 1]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["pair", "n"])
-
-    found = docs.select("id", "text").sample(SEARCHED, seed=1).mapInArrow(count, "pair long, n long")
-    found = found.groupBy("pair").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "pair").limit(most)
-    return np.sort(found.toArrow().column("pair").to_numpy().view(np.uint64))
-
-
-def count_tokens(docs: DataFrame, shards: int, common: np.ndarray) -> DataFrame:
-    """Counts by shard: all words and the ``common`` bigrams packed, with the words' totals."""
-    sent = docs.sparkSession.sparkContext.broadcast(common)
-
-    def send(batches):
-        held: dict[str, list] = {"word": [], "pair": []}
-        size = 0
-
-        def flush():
-            for kind, parts in held.items():
-                if not parts:
-                    continue
-                keys, counts = summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
-                shard = (keys % np.uint64(shards)).astype(np.int32)
-                order = np.argsort(shard, kind="stable")
-                cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-                payloads = []
-                for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                    part = order[a:b]  # ordered keys differ by little, which packs well
-                    payloads.append(pack(**{kind: np.diff(keys[part], prepend=np.uint64(0)), "n": counts[part].astype(np.int64)}))
-                parts.clear()
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards), pa.int32()), pa.array(payloads, pa.binary())], ["shard", "payload"])
-
-        for _, data, offsets in text_slices(batches):
-            tokens, _ = tokens_of(data, offsets)
-            pairs = bigrams_of(tokens)
-            for kind, codes in (("word", tokens), ("pair", pairs[find(sent.value, pairs)[1]])):
-                keys, counts = np.unique(codes, return_counts=True)
-                held[kind].append((keys, counts))
-                size += 16 * len(keys)
-            if size > FLUSH_BYTES:
-                yield from flush()
-                size = 0
-        yield from flush()
-
-    def add(table: pa.Table) -> pa.Table:
-        parts = [unpack(p) for p in table.column("payload").to_pylist()]
-        sums = {}
-        for kind in ("word", "pair"):
-            own = [(np.cumsum(p[kind], dtype=np.uint64), p["n"]) for p in parts if kind in p]
-            sums[kind] = summed(*(np.concatenate(x) for x in zip(*own, strict=True))) if own else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        (words, n), (pairs, m) = sums["word"], sums["pair"]
-        row = [table.column("shard")[0].as_py(), pack(key=words, n=n), pack(key=pairs, n=m), int(n.sum()), len(words)]
-        return pa.table([pa.array([x], t) for x, t in zip(row, COUNT_TYPES, strict=True)], COUNT_NAMES)
-
-    schema = "shard int, words binary, pairs binary, n_tokens long, n_words long"
-    return docs.select("id", "text").mapInArrow(send, PAYLOAD).groupBy("shard").applyInArrow(add, schema)
-
-
-COUNT_NAMES = ["shard", "words", "pairs", "n_tokens", "n_words"]
-COUNT_TYPES = [pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
-
-
-def counted_often(counts: DataFrame, column: str, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and exact counts of what is counted ``least`` times in a column of packed counts, by code."""
-
-    def pick(batches):
-        for batch in batches:
-            for payload in batch.column(0).to_pylist():
-                part = unpack(payload)
-                keep = part["n"] >= least
-                yield pa.RecordBatch.from_arrays([pa.array(part["key"][keep].view(np.int64)), pa.array(part["n"][keep])], ["key", "n"])
+    keep = np.uint64(64 - KEY_BITS)
+    return tokens >> keep, mix(before * _STEP + tokens) >> keep, np.concatenate(at)
+
+
+def to_planes(values: np.ndarray) -> np.ndarray:
+    """Whole numbers as their first bytes, then their second ones and so on, which packs well if most are small."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).ravel()
+
+
+def from_planes(planes: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
 
-    table = counts.select(column).mapInArrow(pick, "key long, n long").toArrow()
-    keys, n = (table.column(c).to_numpy() for c in ("key", "n"))
-    order = np.argsort(keys.view(np.uint64))
-    return keys.view(np.uint64)[order], n[order]
 
+def stored_slices(docs: DataFrame) -> DataFrame:
+    """Texts of (id, text, held_out) packed into numbered slices."""
 
-def learned_counts(word: np.ndarray, code: np.ndarray, learn: np.ndarray) -> np.ndarray:
-    """How often each bigram, given by its second word's place and a code, occurs where ``learn`` is true."""
-    _, same = np.unique(word.astype(np.uint64) << np.uint64(32) | code, return_inverse=True)
-    return np.bincount(same, learn)[same] if len(same) else np.zeros(0)
+    def run(batches):
+        gathered, size = [], 0
+        for rows, data, offsets in text_slices(batches):
+            held = rows.column(2).to_numpy(zero_copy_only=False)
+            gathered.append({"id": ids_of(rows), "held_out": held, "size": np.diff(offsets), "text": data})
+            size += len(data)
+            if size >= SLICE_TEXT:
+                yield row(gathered)
+                gathered, size = [], 0
+        if gathered:
+            yield row(gathered)
+
+    def row(parts):
+        whole = pack(**{k: np.concatenate([p[k] for p in parts]) for k in parts[0]})
+        return pa.RecordBatch.from_arrays([pa.array([whole], pa.binary())], ["texts"])
+
+    return docs.mapInArrow(run, "texts binary").checkpoint().withColumn("slice", F.monotonically_increasing_id())
+
+
+def ask_for_counts(slices: DataFrame, shards: int) -> DataFrame:
+    """The distinct n-grams of each slice with their counts in its training texts, by shard."""
+    width = (1 << KEY_BITS) // shards + 1
+
+    def run(batches):
+        for batch in batches:
+            for number, payload in zip(batch.column("slice").to_pylist(), batch.column("texts").to_pylist(), strict=True):
+                texts = unpack(payload)
+                words, pairs, at = ngrams_of(texts)
+                learn = np.repeat(~texts["held_out"], np.diff(at))
+                sent: list[dict] = [{} for _ in range(shards)]
+                for kind, codes in (("words", words), ("pairs", pairs)):
+                    keys, place = np.unique(codes, return_inverse=True)
+                    counts = np.bincount(place, learn).astype(np.int64)
+                    cuts = np.searchsorted(keys, np.arange(1, shards).astype(np.uint64) * np.uint64(width))
+                    for part, own, n in zip(sent, np.split(keys, cuts), np.split(counts, cuts), strict=True):
+                        if len(own):
+                            part[kind], part[f"{kind}_n"] = to_planes(np.diff(own, prepend=np.uint64(0))), to_planes(n)
+                to = [i for i, part in enumerate(sent) if part]
+                columns = [pa.array(to, pa.int32()), pa.array([number] * len(to), pa.int64()), pa.array([pack(**sent[i]) for i in to], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["shard", "slice", "payload"])
+
+    return slices.select("slice", "texts").mapInArrow(run, "shard int, slice long, payload binary")
+
+
+def answer(table: pa.Table) -> pa.Table:
+    """One shard's total counts for each slice that asked, and, in the first row, its tokens and distinct words in training."""
+    asked = [unpack(p) for p in table.column("payload").to_pylist()]
+    replies: list[dict] = [{} for _ in asked]
+    n_tokens = n_words = 0
+    for kind in ("words", "pairs"):
+        own = [i for i, part in enumerate(asked) if kind in part]
+        if not own:
+            continue
+        keys = [np.cumsum(from_planes(asked[i][kind]), dtype=np.uint64) for i in own]
+        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(place, np.concatenate([from_planes(asked[i][f"{kind}_n"]) for i in own])).astype(np.int64)
+        for i, part in zip(own, np.split(totals[place], np.cumsum([len(k) for k in keys])[:-1]), strict=True):
+            replies[i][kind] = to_planes(part)
+        if kind == "words":
+            n_tokens, n_words = int(totals.sum()), int((totals > 0).sum())
+    once = lambda value: pa.array([value] + [0] * (len(asked) - 1), pa.int64())
+    columns = [table.column("slice"), table.column("shard"), pa.array([pack(**r) for r in replies], pa.binary()), once(n_tokens), once(n_words)]
+    return pa.table(columns, ["slice", "shard", "totals", "n_tokens", "n_words"])
 
 
 def score_texts(docs: DataFrame, training: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -158,106 +143,45 @@ def score_texts(docs: DataFrame, training: str, doc_id: str = "doc_id", text: st
     Words are compared without regard to ASCII case, and each text has one end, which counts as a token.
     Returns the id, held_out, n_tokens, n_known (tokens met in training), train_tokens, base_score (log10
     probability with exact add-one word counts) and score (the bigram model's). A null text is empty: it is its end
-    alone. A null condition means held out. Without training rows, every token has the same base score. Rows
-    that repeat an id are scored one by one, but share one result that adds them up; ids should be unique.
+    alone. A null condition means held out. Without training rows, every token has the same base score. Each row is scored
+    by itself, so ids may repeat or be null. Texts are never cut; a slice holds one long text or many short ones.
     """
     spark = docs.sparkSession
     shared_dir(spark)
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.expr(f"coalesce(NOT ({training}), true)").alias("held_out"))
-    shards = shard_count(rows, "text")
-    common = common_bigrams(rows, 4 * shards + 1000)
-    counts = count_tokens(rows.where("NOT held_out"), shards, common).checkpoint()
+    slices = stored_slices(rows)
+    schema = "slice long, shard int, totals binary, n_tokens long, n_words long"
+    counts = ask_for_counts(slices, shard_count(rows, "text", SPREAD)).groupBy("shard").applyInArrow(answer, schema).checkpoint()
     total = counts.agg(F.sum("n_tokens").alias("n"), F.sum("n_words").alias("v")).first()
     n, v = total["n"] or 0, total["v"] or 0
-    often = counted_often(counts, "words", max(1.0, n * FREQUENT))
-    learned, times = counted_often(counts, "pairs", 1)
-    joint = np.zeros(len(common))
-    joint[find(common, learned)[0]] = times
-    sent = spark.sparkContext.broadcast((*often, common, joint))
-    smooth = lambda count: MASS * (count + 1) / (n + v + 1)
-
-    # The words before the tokens of a text are the same words as its tokens, in another order: each text starts
-    # after an end and ends with one. So a token's own count also gives its share of the divisors.
-    def score(batches):
-        words, exact, pairs, joint = sent.value
-        logs, divisors = np.log10(exact + 1.0), np.log10(exact + MASS)
-        texts, usual, rare = boxes = [Outbox(shards) for _ in range(3)]
-        for batch, data, offsets in text_slices(batches):
-            ids, held = ids_of(batch), batch.column(2).to_numpy(zero_copy_only=False)
-            tokens, at = tokens_of(data, offsets)
-            bigrams = bigrams_of(tokens)
-            code = (bigrams >> np.uint64(32)).astype(np.uint32)
-            of = np.repeat(np.arange(len(ids)), np.diff(at))
-            place, here = find(words, tokens)
-            pair, known = find(pairs, bigrams)
-            known &= here
-            base, met = np.bincount(of[here], logs[place[here]], len(ids)), np.bincount(of[here], minlength=len(ids))
-            scores = np.bincount(of[known], np.log10(joint[pair[known]] + smooth(exact[place[known]])), len(ids))
-            scores = scores - np.bincount(of[here], divisors[place[here]], len(ids))
-            texts.add(shard_of(ids, shards), {}, id=ids, tokens=np.diff(at), met=met, base=base, score=scores, held=held)
-            ask = here & ~known
-            usual.add((bigrams[ask] % np.uint64(shards)).astype(np.int64), {}, id=ids[of[ask]], place=place[ask].astype(np.int32), code=code[ask], learn=~held[of[ask]])
-            ask = ~here
-            rare.add((tokens[ask] % np.uint64(shards)).astype(np.int64), {}, id=ids[of[ask]], word=tokens[ask], code=code[ask], learn=~held[of[ask]])
-            if sum(box.bytes for box in boxes) > FLUSH_BYTES:
-                for box in boxes:
-                    yield from box.flush()
-        for box in boxes:
-            yield from box.flush()
-
-    def look_up(group: pa.Table) -> pa.Table:
-        exact = sent.value[1]
-        parts = [unpack(p) for p in group.column("payload").to_pylist()]
-        kind = lambda name: [p for p in parts if name in p]
-        merged = lambda own: {k: np.concatenate([p[k] for p in own]) for k in own[0]}
-        out = [Outbox(shards) for _ in range(3)]
-        for p in kind("tokens"):
-            out[0].add(shard_of(p["id"], shards), {}, **p)
-        ids, scores = [], []
-        if own := kind("place"):
-            asked = merged(own)
-            ids.append(asked["id"])
-            scores.append(np.log10(learned_counts(asked["place"], asked["code"], asked["learn"]) + smooth(exact[asked["place"]])))
-        if own := kind("word"):
-            asked = merged(own)
-            counted = next(iter(kind("key")), {"key": np.zeros(0, np.uint64), "n": np.zeros(0, np.int64)})
-            place, found = find(counted["key"], asked["word"])
-            count = np.append(counted["n"], 0)[place]
-            ids.append(asked["id"])
-            scores.append(np.log10(learned_counts(place, asked["code"], asked["learn"]) + smooth(count)) - np.log10(count + MASS))
-            owner, of = np.unique(asked["id"][found], return_inverse=True)
-            out[1].add(shard_of(owner, shards), {}, id=owner, more_met=np.bincount(of, minlength=len(owner)), more_base=np.bincount(of, np.log10(count[found] + 1.0), len(owner)))
-        if ids:
-            owner, of = np.unique(np.concatenate(ids), return_inverse=True)
-            part = np.bincount(of, np.concatenate(scores), len(owner)).astype(np.float32)
-            out[2].add(shard_of(owner, shards), {}, id=owner, more_score=part)
-        return pa.Table.from_batches([b for box in out for b in box.flush()], schema=pa.schema([("shard", pa.int32()), ("payload", pa.binary())]))
-
-    def total_up(group: pa.Table) -> pa.Table:
-        parts = [unpack(p) for p in group.column("payload").to_pylist()]
-        texts = [p for p in parts if "tokens" in p]
-        rows = {k: np.concatenate([p[k] for p in texts]) for k in texts[0]}
-        ids, of = np.unique(rows["id"], return_inverse=True)
-
-        def add(name):
-            out = np.bincount(of, rows[name], len(ids))
-            if own := [p for p in parts if f"more_{name}" in p]:
-                owner, more = (np.concatenate([p[k] for p in own]) for k in ("id", f"more_{name}"))
-                out = out + np.bincount(np.searchsorted(ids, owner), more, len(ids))
-            return out
-
-        tokens = add("tokens").astype(np.int64)
+
+    def score(stored: pa.Table, replies: pa.Table) -> pa.Table:
+        texts = unpack(stored.column("texts")[0].as_py())
+        words, pairs, at = ngrams_of(texts)
+        found = [unpack(p) for p in replies.sort_by("shard").column("totals").to_pylist()]
+        # Shards are ranges of keys, so their answers in turn follow the order of all keys.
+        count, joint = (
+            np.concatenate([from_planes(f[kind]) for f in found if kind in f])[np.unique(codes, return_inverse=True)[1]].astype(np.float64)
+            for kind, codes in (("words", words), ("pairs", pairs))
+        )
+        # The first token of a text follows an end, which is also the last token of the text before.
+        end = count[-1]
+        before = np.concatenate(([end], count[:-1]))
+        mass = MASS * np.sqrt(before + 1)
+        scores = np.log10((joint + mass * (count + 1) / (n + v + 1)) / (before + mass))
+        total_of = lambda values: np.add.reduceat(values, at[:-1])
+        tokens = np.diff(at)
         columns = [
-            pa.array(ids, mask=ids == NO_ID),
-            pa.array(add("held") > 0),
+            pa.array(texts["id"], mask=texts["id"] == NO_ID),
+            pa.array(texts["held_out"]),
             pa.array(tokens),
-            pa.array(add("met").astype(np.int64)),
-            pa.array(np.full(len(ids), n)),
-            pa.array(add("base") - tokens * math.log10(n + v + 1)),
-            pa.array(add("score")),
+            pa.array(total_of((count > 0).astype(np.int64))),
+            pa.array(np.full(len(tokens), n)),
+            pa.array(total_of(np.log10(count + 1)) - tokens * math.log10(n + v + 1)),
+            pa.array(total_of(scores)),
         ]
         return pa.table(columns, ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     schema = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    asked = rows.mapInArrow(score, PAYLOAD).unionByName(counts.select("shard", F.col("words").alias("payload")))
-    return asked.groupBy("shard").applyInArrow(look_up, PAYLOAD).groupBy("shard").applyInArrow(total_up, schema).withColumnRenamed("id", doc_id)
+    scored = slices.groupBy("slice").cogroup(counts.select("slice", "shard", "totals").groupBy("slice")).applyInArrow(score, schema)
+    return scored.withColumnRenamed("id", doc_id)

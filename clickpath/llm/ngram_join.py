@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.llm.components import connected_components
+from clickpath.llm.components import connected_components, star_links
 from clickpath.llm.pieces import FLUSH_BYTES, PAYLOAD, Outbox, ids_of, shard_count, unpack
 from clickpath.llm.running import running_total
 from clickpath.llm.textarrays import (
@@ -52,16 +52,19 @@ def text_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
 
 
 def candidate_links(docs: DataFrame, doc_id: str, text: str, width: int, shards: int) -> DataFrame:
-    """Links (a, b) that connect all documents sharing a key."""
+    """Links (a, b) that connect all documents sharing a key.
+
+    A document shares keys with many others. What a task knows is first reduced to one link for each document, to the smallest
+    one it is connected with there, so links grow with the documents and not with the pairs in a cluster.
+    """
 
     def stars(keys: np.ndarray, ids: np.ndarray):
-        """The places of each key's smallest id, and the distinct links of the others to it."""
+        """The places of each key's smallest id, and links that connect the others with it."""
         order = np.lexsort((ids, keys))
         head = np.append(True, keys[order][1:] != keys[order][:-1])[: len(keys)]
         first = ids[order[head]][np.cumsum(head) - 1]
         other = ids[order] != first
-        links = np.unique(np.stack((ids[order][other], first[other])), axis=1)
-        return order[head], links
+        return order[head], star_links(np.stack((ids[order][other], first[other])))
 
     def send(batches):
         out, local = Outbox(shards), Outbox(shards)
@@ -89,7 +92,7 @@ def candidate_links(docs: DataFrame, doc_id: str, text: str, width: int, shards:
         sent, links = [p for p in parts if "key" in p], [np.stack((p["a"], p["b"])) for p in parts if "a" in p]
         if sent:
             links.append(stars(*(np.concatenate([p[k] for p in sent]) for k in ("key", "id")))[1])
-        links = np.unique(np.concatenate(links, axis=1), axis=1)
+        links = star_links(np.concatenate(links, axis=1))
         return pa.table([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
 
     return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(send, PAYLOAD).groupBy("shard").applyInArrow(meet, "a long, b long").distinct()
@@ -125,12 +128,12 @@ def linked(first: list[np.ndarray], second: list[np.ndarray], percent: int) -> n
     row, column = row[keep], place[column[keep]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    overlap = np.zeros((len(first), len(second)), dtype=np.float32)
+    overlap = np.zeros((len(first), len(second)), dtype=np.int64)
     for start in range(0, int(shared.sum()), SLICE_COLUMNS):
         low, high = np.searchsorted(column, (start, start + SLICE_COLUMNS))
         part = np.zeros((len(first) + len(second), min(SLICE_COLUMNS, int(shared.sum()) - start)), dtype=np.float32)
         part[row[low:high], column[low:high] - start] = 1
-        overlap += part[: len(first)] @ part[len(first) :].T
+        overlap += (part[: len(first)] @ part[len(first) :].T).astype(np.int64)
     return overlap * (100 + percent) >= percent * (sizes[0][:, None] + sizes[1][None, :])
 
 

@@ -27,7 +27,8 @@ def test_scores(spark):
     counts = Counter(w for i, ws in tokens.items() if i % 5 and i < 400 for w in ws)
     pairs = Counter(p for i, ws in tokens.items() if i % 5 and i < 400 for p in zip([None, *ws], ws))
     n, v = sum(counts.values()), len(counts)
-    p = lambda a, b: (pairs[a, b] + MASS * (counts[b] + 1) / (n + v + 1)) / (counts[a] + MASS)
+    mass = lambda a: MASS * math.sqrt(counts[a] + 1)
+    p = lambda a, b: (pairs[a, b] + mass(a) * (counts[b] + 1) / (n + v + 1)) / (counts[a] + mass(a))
     assert len(got) == len(rows)
     for i, ws in tokens.items():
         r = got[i]
@@ -51,7 +52,15 @@ def test_a_bigram_met_once_counts(spark):
     assert got[3] > got[4]
 
 
-def test_rare_words_and_their_bigrams_have_exact_counts(spark, monkeypatch):
-    monkeypatch.setattr("clickpath.llm.language_model.FREQUENT", 1 / 100)
-    monkeypatch.setattr("clickpath.llm.pieces.SHARD_BYTES", 20_000)
+def test_many_slices_and_shards(spark, monkeypatch):
+    monkeypatch.setattr("clickpath.llm.language_model.SLICE_TEXT", 5_000)
+    monkeypatch.setattr("clickpath.llm.pieces.SHARD_BYTES", 5_000)
     test_scores(spark)
+
+
+def test_repeated_ids_clashing_columns_and_a_long_text(spark):
+    """Rows are scored one by one, whatever their ids and other columns."""
+    long = "word " * 500_000
+    rows = [(1, long, 0.5), (1, "red fox", 0.5), (None, "red fox", 0.5), (None, None, 0.5)]
+    got = score_texts(spark.createDataFrame(rows, "doc_id int, text string, score double"), "doc_id = 1").collect()
+    assert sorted((r.doc_id is None, r.held_out, r.n_tokens) for r in got) == [(False, False, 3), (False, False, 500_001), (True, True, 1), (True, True, 3)]

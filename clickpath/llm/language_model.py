@@ -25,7 +25,7 @@ from clickpath.llm.textarrays import LOWER_CODES, RunningCodes, mix, text_slices
 from clickpath.session import shared_dir
 
 # How much weight the words' own counts get after a word, in roots of that word's count.
-MASS = 3.0
+MASS = 10.0
 # Bytes of text in a slice, and the share of a shard of texts whose n-grams make up a shard of counts.
 SLICE_TEXT = 16_000_000
 SPREAD = 0.4

@@ -51,36 +51,46 @@ def text_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
     return codes, np.searchsorted(owner, np.arange(len(offsets)))
 
 
+def shared_key_links(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each key's smallest id, and links that connect the others with it."""
+    order = np.lexsort((ids, keys))
+    head = np.append(True, keys[order][1:] != keys[order][:-1])[: len(keys)]
+    first = ids[order[head]][np.cumsum(head) - 1]
+    other = ids[order] != first
+    return order[head], star_links(np.stack((ids[order][other], first[other])))
+
+
 def candidate_links(docs: DataFrame, doc_id: str, text: str, width: int, shards: int) -> DataFrame:
     """Links (a, b) that connect all documents sharing a key.
 
-    A document shares keys with many others. What a task knows is first reduced to one link for each document, to the smallest
-    one it is connected with there, so links grow with the documents and not with the pairs in a cluster.
+    Similar documents share most keys, and would be linked again in every shard. So each key tells which key comes before it in
+    its document: documents that share both are connected where that one is, and only one of them is linked for this key.
     """
 
-    def stars(keys: np.ndarray, ids: np.ndarray):
-        """The places of each key's smallest id, and links that connect the others with it."""
-        order = np.lexsort((ids, keys))
-        head = np.append(True, keys[order][1:] != keys[order][:-1])[: len(keys)]
-        first = ids[order[head]][np.cumsum(head) - 1]
-        other = ids[order] != first
-        return order[head], star_links(np.stack((ids[order][other], first[other])))
+    def keys_of(codes: np.ndarray, size: np.ndarray):
+        """Keys, the document of each, and a mark of the key before it (0 for a document's first)."""
+        of = np.repeat(np.arange(len(size)), size)
+        runs, single = RunningCodes(mix(codes)).every(RUN), mix(codes)
+        whole = (of[: len(runs)] == of[RUN - 1 :]) & (size[of[: len(runs)]] >= SMALLEST) if len(runs) else np.zeros(0, bool)
+        found = []
+        for values, places in ((runs, np.flatnonzero(whole)), (single, np.flatnonzero(size[of] <= SINGLES))):
+            before = (values[places - 1] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+            before[(places == 0) | (of[places - 1] != of[places])] = 0
+            found.append((values[places], of[places], before))
+        return (np.concatenate(x) for x in zip(*found, strict=True))
 
     def send(batches):
         out, local = Outbox(shards), Outbox(shards)
         for rows, data, offsets in text_slices(batches):
             codes, at = text_sets(data, offsets, width)
-            size = np.diff(at)
-            of = np.repeat(np.arange(len(size)), size)
-            runs = RunningCodes(mix(codes)).every(RUN)
-            inside = np.flatnonzero((of[: len(runs)] == of[RUN - 1 :]) & (size[of[: len(runs)]] >= SMALLEST)) if len(runs) else np.zeros(0, np.int64)
-            single = np.flatnonzero(size[of] <= SINGLES)
-            keys = np.concatenate((runs[inside], mix(codes[single])))
-            ids = ids_of(rows)[np.concatenate((of[inside], of[single]))]
-            kept, links = stars(keys, ids)
+            if not len(codes):
+                continue
+            keys, of, before = keys_of(codes, np.diff(at))
+            ids = ids_of(rows)[of]
+            kept, links = shared_key_links(keys, ids)
             kept.sort()
             shard = (keys[kept] % np.uint64(shards)).astype(np.int64)
-            out.add(shard, {}, key=keys[kept] >> np.uint64(24), id=ids[kept])
+            out.add(shard, {}, key=keys[kept] >> np.uint64(24), id=ids[kept], before=before[kept])
             yield from out.flush() if out.bytes > FLUSH_BYTES else ()
             if links.size:
                 local.add(np.zeros(links.shape[1], np.int64) + int(links[0, 0]) % shards, {}, a=links[0], b=links[1])
@@ -91,7 +101,13 @@ def candidate_links(docs: DataFrame, doc_id: str, text: str, width: int, shards:
         parts = [unpack(p) for p in table.column("payload").to_pylist()]
         sent, links = [p for p in parts if "key" in p], [np.stack((p["a"], p["b"])) for p in parts if "a" in p]
         if sent:
-            links.append(stars(*(np.concatenate([p[k] for p in sent]) for k in ("key", "id")))[1])
+            keys, ids, before = (np.concatenate([p[k] for p in sent]) for k in ("key", "id", "before"))
+            order = np.lexsort((ids, before, keys))
+            keys, ids, before = keys[order], ids[order], before[order]
+            apart = before == 0
+            apart[:1] = True
+            apart[1:] |= (keys[1:] != keys[:-1]) | (before[1:] != before[:-1])
+            links.append(shared_key_links(keys[apart], ids[apart])[1])
         links = star_links(np.concatenate(links, axis=1))
         return pa.table([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
 

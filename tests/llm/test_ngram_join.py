@@ -60,5 +60,28 @@ def test_equals_all_pairs(spark, monkeypatch, seed, block):
     assert len({c for _, c in got.values()}) < len(rows) - 40
 
 
+def test_similar_documents_are_linked_few_times(spark):
+    """Links follow the documents, however many keys they share and over however many shards these are spread."""
+    rng = random.Random(4)
+    texts = []
+    for _ in range(10):
+        base = [f"w{rng.randint(0, 3000)}" for _ in range(400)]
+        texts += [" ".join(base[:at] + ["new"] + base[at + 1 :]) for at in range(0, 400, 20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    assert len(ngram_join.candidate_links(docs, "doc_id", "text", 5, 40).collect()) <= 4 * len(texts)
+
+
+@pytest.mark.parametrize("shard_bytes", [200, 5_000])
+def test_repeated_ids_long_texts_and_many_shards(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr("clickpath.llm.pieces.SHARD_BYTES", shard_bytes)
+    rows = near_copies(3)
+    long = " ".join(f"w{i % 40_007}" for i in range(120_000))
+    rows += [(2000, long), (2001, long + " more"), (2002, long), (2002, long)]
+    df = spark.createDataFrame([(i, t) for i, t in rows], "doc_id long, text string").repartition(6)
+    got = ngram_join.jaccard_components(df).collect()
+    assert len(got) == len(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute(rows)
+
+
 def test_empty_table(spark):
     assert ngram_join.jaccard_components(spark.createDataFrame([], "doc_id long, text string")).collect() == []

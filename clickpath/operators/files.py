@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.actions import event_time
 from clickpath.operators.categories import rank_top, top_categories_by
-from clickpath.operators.pageflow import page_transitions, page_visits, path_edges, step_conversion
+from clickpath.operators.pageflow import count_transitions, page_visits, path_edges, step_conversion
 from clickpath.schema import DEFAULT_PATH, TOP_CATEGORIES, TOP_SESSIONS
 from clickpath.sources.landed import parse_lines
 
@@ -52,11 +52,9 @@ def page_conversion_per_file(loaded: DataFrame, path: Sequence[int] = DEFAULT_PA
     """
     edges = path_edges(loaded.sparkSession, path)
     pages = sorted({int(p) for p in path})
-    transitions = page_transitions(loaded, keys=["file_name", "session_id"], order=["action_time", "line_no"]).join(
-        F.broadcast(edges), ["from_page", "to_page"], "left_semi"
-    )
+    counts = count_transitions(loaded, ["file_name"], keys=["file_name", "session_id"], order=["action_time", "line_no"])
     visits = page_visits(loaded.where(F.col("page_id").isin(pages)), ["file_name"])
-    out = step_conversion(transitions, visits, edges, ["file_name"])
+    out = step_conversion(counts, visits, edges, ["file_name"])
     return out.select("file_name", "from_page", "to_page", "transitions", "visits", "rate")
 
 
@@ -93,9 +91,10 @@ def repeated_files(lines: DataFrame) -> DataFrame:
     copy_lines = lines.select("file_name", "line_no", F.col("line").alias("copy_line")).join(
         candidates.select("file_name", "original_file"), "file_name"
     )
+    # Only originals are compared with, so the lines of other files stay out of the join.
     orig_lines = lines.select(
         F.col("file_name").alias("original_file"), "line_no", F.col("line").alias("orig_line")
-    )
+    ).join(candidates.select("original_file").distinct(), "original_file", "left_semi")
     matched = (
         copy_lines.join(orig_lines, ["original_file", "line_no"], "left")
         .groupBy("file_name", "original_file")

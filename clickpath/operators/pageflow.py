@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.actions import event_time
 from clickpath.operators.categories import rank_top
-from clickpath.operators.sequence import sequence_rows
+from clickpath.operators.sequence import HOUR_PREFIX, sequence_rows
 from clickpath.schema import DEFAULT_PATH
 
 SESSION_KEYS = ["session_id"]
@@ -35,7 +35,7 @@ def page_transitions(
     ``step`` is the position of the pair's first row; ``carry`` columns of the
     first row ride along (e.g. its ``date``). A group of k rows gives k - 1 pairs.
     """
-    seq = sequence_rows(actions, keys, order, ["page_id", *carry])
+    seq = sequence_rows(actions, keys, order, ["page_id"], keep=carry)
     return seq.where(~F.col("is_last")).select(
         *keys,
         "step",
@@ -50,6 +50,33 @@ def transition_counts(transitions: DataFrame, keys: Sequence[str] = ()) -> DataF
     return transitions.groupBy(*keys, "from_page", "to_page").agg(F.count("*").alias("transitions"))
 
 
+def count_transitions(
+    actions: DataFrame,
+    by: Sequence[str] = (),
+    keys: Sequence[str] = SESSION_KEYS,
+    order: Sequence[str] = SESSION_ORDER,
+) -> DataFrame:
+    """``transition_counts`` of all pairs of consecutive rows, without listing the pairs.
+
+    Groups are cut into hourly pieces, so that a crawler's session is spread over many tasks. Pairs are counted inside
+    each piece; its last row also carries the piece's first page. These ends, one for each piece, are then put in order and give the
+    pairs between pieces. The log is read, shuffled and ordered once; everything after is small.
+    ``by`` are columns of a pair's first row.
+    """
+    cols = list(dict.fromkeys([*keys, *order, "page_id", *by]))
+    rows = actions.select(*cols).withColumn("_piece", F.substring(order[0], 1, HOUR_PREFIX))
+    inside = Window.partitionBy(*keys, "_piece").orderBy(*order)
+    first = F.first("page_id").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    pairs = rows.select("*", F.lead("page_id").over(inside).alias("to_page"), first.alias("_first"))
+    end = F.when(F.col("to_page").isNull(), F.struct(*keys, "_piece", "_first")).alias("_end")
+    counts = pairs.select(*by, F.col("page_id").alias("from_page"), "to_page", end).groupBy(*by, "from_page", "to_page", "_end").agg(F.count("*").alias("n"))
+    # Counts from inside a piece have no end; each is alone in its partition of this window.
+    alone = [F.when(F.col("_end").isNull(), F.col(c)) for c in (*by, "from_page", "to_page")]
+    across = Window.partitionBy(*[F.col(f"_end.{k}") for k in keys], *alone).orderBy("_end._piece")
+    joined = counts.withColumn("to_page", F.coalesce("to_page", F.lead("_end._first").over(across)))
+    return joined.where(F.col("to_page").isNotNull()).groupBy(*by, "from_page", "to_page").agg(F.sum("n").alias("transitions"))
+
+
 def page_visits(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Rows per page (and ``keys``), any action type: the conversion denominator."""
     return actions.groupBy(*keys, "page_id").agg(F.count("*").alias("visits"))
@@ -91,15 +118,13 @@ def stored_path_edges(page_paths: DataFrame) -> DataFrame:
     )
 
 
-def step_conversion(transitions: DataFrame, visits: DataFrame, edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Transitions of the wanted steps, joined with their source page's visits.
+def step_conversion(counts: DataFrame, visits: DataFrame, edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Counts of the wanted steps, joined with their source page's visits.
 
     ``edges`` holds (edge keys..., from_page, to_page); ``keys`` are extra
-    grouping columns shared by transitions and visits (such as a day or file).
-    Transitions are first reduced to counts per distinct pair, so the joins run
-    on aggregates whose size is bounded by the number of page pairs.
+    grouping columns shared by counts and visits (such as a day or file).
+    The joins run on aggregates whose size is bounded by the number of page pairs.
     """
-    counts = transition_counts(transitions, keys)
     wanted = counts.join(edges, ["from_page", "to_page"])
     joined = wanted.join(
         visits.withColumnRenamed("page_id", "from_page"), [*keys, "from_page"], "inner"
@@ -111,17 +136,14 @@ def page_conversion(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH) -> D
     """Single-hop conversion of each step of ``path``: transitions, visits, rate."""
     spark = actions.sparkSession
     edges = path_edges(spark, path)
-    # The path is a parameter, so its edge list is small; it is broadcast into
-    # a semi join that cuts the transitions before they are counted.
-    transitions = path_transitions(page_transitions(actions), edges)
     visits = page_visits(path_actions(actions, path))
-    out = step_conversion(transitions, visits, edges)
+    out = step_conversion(path_transitions(count_transitions(actions), edges), visits, edges)
     return out.select("from_page", "to_page", "transitions", "visits", "rate")
 
 
 def page_transition_rates(actions: DataFrame) -> DataFrame:
     """Rate of every observed transition, not only those of a path."""
-    counts = transition_counts(page_transitions(actions))
+    counts = count_transitions(actions)
     visits = page_visits(actions).withColumnRenamed("page_id", "from_page")
     return conversion_rates(counts.join(visits, "from_page")).select(
         "from_page", "to_page", "transitions", "visits", "rate"
@@ -131,7 +153,7 @@ def page_transition_rates(actions: DataFrame) -> DataFrame:
 def page_conversion_all_paths(actions: DataFrame, page_paths: DataFrame) -> DataFrame:
     """Single-hop conversion for every stored path at once, one scan of the log."""
     edges = stored_path_edges(page_paths)
-    counts = transition_counts(page_transitions(actions))
+    counts = count_transitions(actions)
     visits = page_visits(actions).withColumnRenamed("page_id", "from_page")
     joined = edges.join(counts, ["from_page", "to_page"]).join(visits, "from_page")
     return conversion_rates(joined).select("path_id", "from_page", "to_page", "transitions", "visits", "rate")
@@ -145,11 +167,8 @@ def page_conversion_per_day(actions: DataFrame, path: Sequence[int] = DEFAULT_PA
     spark = actions.sparkSession
     edges = path_edges(spark, path)
     pages = sorted({int(p) for p in path})
-    transitions = page_transitions(actions, carry=["date"]).join(
-        F.broadcast(edges), ["from_page", "to_page"], "left_semi"
-    )
     visits = page_visits(actions.where(F.col("page_id").isin(pages)), ["date"])
-    out = step_conversion(transitions, visits, edges, ["date"])
+    out = step_conversion(count_transitions(actions, by=["date"]), visits, edges, ["date"])
     return out.select("date", "from_page", "to_page", "transitions", "visits", "rate")
 
 
@@ -203,7 +222,7 @@ def frequent_page_paths(actions: DataFrame, length: int = 6, n: int = 10, chunk:
     the one before it, whose last walks need them, so a long session is spread
     over many tasks and loses no walk.
     """
-    steps = sequence_rows(actions, SESSION_KEYS, SESSION_ORDER, ["page_id"]).select("session_id", "step", "page_id")
+    steps = sequence_rows(actions, SESSION_KEYS, SESSION_ORDER, keep=["page_id"]).select("session_id", "step", "page_id")
     own = F.floor((F.col("step") - 1) / chunk)
     needed = F.when((own > 0) & ((F.col("step") - 1) % chunk < length - 1), F.array(own, own - 1)).otherwise(F.array(own))
     dealt = steps.select("*", own.alias("own"), F.explode(needed).alias("chunk"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.actions import action_type, click_category, has_click, has_search
 from clickpath.operators.categories import category_events, rank_top
-from clickpath.operators.pageflow import page_transitions, transition_counts
+from clickpath.operators.pageflow import count_transitions
 from clickpath.schema import ACTION_COLUMNS, NO_CLICK, NULL_TEXT
 
 # Columns whose "none" value is the number -1, and those where it is the text 'null'.
@@ -212,7 +212,7 @@ def next_page_model(actions: DataFrame) -> DataFrame:
     Ties go to the smallest next page; the probability is over transitions
     leaving the page, not over its visits.
     """
-    counts = transition_counts(page_transitions(actions))
+    counts = count_transitions(actions)
     best = F.max_by("to_page", F.struct(F.col("transitions"), (-F.col("to_page")).alias("neg")))
     out = counts.groupBy("from_page").agg(
         best.alias("next_page"), F.max("transitions").alias("top"), F.sum("transitions").alias("total")

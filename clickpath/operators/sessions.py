@@ -117,5 +117,5 @@ def session_exit_pages(actions: DataFrame) -> DataFrame:
 
 def session_page_sequences(actions: DataFrame) -> DataFrame:
     """Each session's pages in time order: (session_id, step, page_id), step 1..k."""
-    seq = sequence_rows(actions, ["session_id"], SESSION_ORDER, ["page_id"])
+    seq = sequence_rows(actions, ["session_id"], SESSION_ORDER, keep=["page_id"])
     return seq.select("session_id", "step", "page_id")

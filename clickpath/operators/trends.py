@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath.functions.actions import click_category, event_time, has_click, has_search
-from clickpath.operators.pageflow import page_visits, path_actions, path_edges, path_transitions, step_conversion
+from clickpath.operators.pageflow import page_visits, path_actions, path_edges, path_transitions, step_conversion, transition_counts
 from clickpath.operators.profile import search_term
 from clickpath.operators.sequence import sequence_rows
 from clickpath.schema import DEFAULT_PATH
@@ -126,7 +126,7 @@ def visit_page_conversion(actions: DataFrame, path: Sequence[int] = DEFAULT_PATH
     )
     transitions = path_transitions(inside, edges)
     visits = page_visits(path_actions(actions, path))
-    return step_conversion(transitions, visits, edges).select("from_page", "to_page", "transitions", "visits", "rate")
+    return step_conversion(transition_counts(transitions), visits, edges).select("from_page", "to_page", "transitions", "visits", "rate")
 
 
 def keyword_click_through(actions: DataFrame) -> DataFrame:

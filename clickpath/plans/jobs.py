@@ -33,6 +33,7 @@ from clickpath.sources.tables import (
     read_landed_lines,
 )
 
+LOAD_KEYS = ("file_name", "line_no", "landed_at")
 LOADED_COLUMNS = [
     "file_name", "line_no", "date", "user_id", "session_id", "page_id", "action_time", "search_keyword",
     "click_category_id", "click_product_id", "order_category_ids", "order_product_ids", "pay_category_ids",
@@ -75,34 +76,35 @@ def landed_day(col: str = "landed_at"):
 def ingest_landed(lines: DataFrame, table_path: str, rejected_path: str, quarantine_path: str) -> DataFrame:
     """Load every file whose lines all parse into the typed table at ``table_path``.
 
+    Each line is validated once: the malformed ones are stored at ``quarantine_path``, the files they belong to are counted from
+    there into ``rejected_path``, and the lines of all other files are typed without another test.
+
     The table is partitioned by landing day. A run rewrites the days its
     files landed on and the days on which their older versions are stored: the stored rows of
     those days minus every file of this run, plus the rows of this run's valid files. So a rerun replaces a
     file's rows instead of adding them again, also when it lands on another day, and a file that no longer
     parses loses its old rows. A day left without rows keeps one row without a file name, which readers skip, since
-    Spark does not replace a partition by nothing. The new day partitions are checkpointed before they
-    replace the old ones they were computed from. Files with malformed lines are
-    written to ``rejected_path`` with their count of bad lines, and the bad
-    lines themselves to ``quarantine_path``.
+    Spark does not replace a partition by nothing. The old rows that stay are checkpointed before the
+    partitions they are read from are replaced.
     """
     spark = lines.sparkSession
-    landed.rejected_files(lines).write.mode("overwrite").parquet(rejected_path)
-    landed.quarantine_lines(lines).write.mode("overwrite").parquet(quarantine_path)
-    loaded = landed.loadable_lines(lines).withColumn("land_day", landed_day())
+    malformed = store(landed.quarantine_lines(lines), quarantine_path)
+    rejected = store(malformed.groupBy("file_name").agg(F.count("*").alias("malformed_lines")), rejected_path).select("file_name")
+    accepted = lines.join(rejected, "file_name", "left_anti")
+    loaded = landed.typed_lines(accepted, LOAD_KEYS).withColumn("land_day", landed_day())
     run_files = lines.select("file_name").distinct()
     # The days of one run: a handful of values, used as a partition filter.
-    days = [r[0] for r in lines.select(landed_day().alias("d")).distinct().collect()]
+    days_of = lambda rows, day="land_day": {r[0] for r in rows.select(day).distinct().collect()}
+    days = days_of(lines, landed_day())
     schema = loaded.schema
     merged = loaded
     if exists(spark, table_path):
         old = spark.read.schema(schema).option("basePath", table_path).parquet(table_path)
-        moved = old.join(run_files, "file_name", "left_semi").select("land_day").distinct().collect()
-        rewritten = sorted({*days, *(r[0] for r in moved)})
-        kept = old.where(F.col("land_day").isin(rewritten) & F.col("file_name").isNotNull()).join(run_files, "file_name", "left_anti")
-        merged = kept.unionByName(loaded).checkpoint()
-        filled = {r[0] for r in merged.select("land_day").distinct().collect()}
+        rewritten = sorted(days | days_of(old.join(run_files, "file_name", "left_semi")))
+        kept = old.where(F.col("land_day").isin(rewritten) & F.col("file_name").isNotNull()).join(run_files, "file_name", "left_anti").checkpoint()
+        filled = days_of(kept) | days_of(accepted, landed_day())
         emptied = spark.createDataFrame([(d,) for d in rewritten if d not in filled], "land_day string")
-        merged = merged.unionByName(emptied, allowMissingColumns=True)
+        merged = kept.unionByName(loaded).unionByName(emptied, allowMissingColumns=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -110,8 +112,7 @@ def ingest_landed(lines: DataFrame, table_path: str, rejected_path: str, quarant
         .parquet(table_path)
     )
     stored = spark.read.schema(schema).option("basePath", table_path).parquet(table_path)
-    accepted = run_files.join(spark.read.parquet(rejected_path).select("file_name"), "file_name", "left_anti")
-    return stored.where(F.col("land_day").isin(days)).join(accepted, "file_name", "left_semi").select(*LOADED_COLUMNS)
+    return stored.where(F.col("land_day").isin(sorted(days))).join(run_files.join(rejected, "file_name", "left_anti"), "file_name", "left_semi").select(*LOADED_COLUMNS)
 
 
 def deduplicate(actions: DataFrame, path: str) -> DataFrame:

@@ -134,7 +134,7 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each directed page pair over all sessions."""
-    return pf.transition_counts(pf.page_transitions(read_actions(spark, data_dir)))
+    return pf.count_transitions(read_actions(spark, data_dir))
 
 
 def page_transition_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,28 +92,23 @@ def rejected_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def typed_lines(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Lines that are known to be valid, typed by position."""
+    f = _fields(F.col("line"))
+    typed = [
+        (F.get(f, i).try_cast("long") if name in NUMERIC_FIELDS else F.get(f, i)).alias(name)
+        for i, (name, _) in enumerate(LINE_FIELDS)
+    ]
+    return lines.select(*keep, *typed)
+
+
 def loadable_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no", "landed_at")) -> DataFrame:
     """Typed rows of every file whose lines all parse; other files give nothing.
 
     The failing files are found with one aggregate and removed with an anti
     join; Spark sizes that join at run time (broadcast when the set is small).
     """
-    bad = (
-        check_lines(lines)
-        .groupBy("file_name")
-        .agg(F.count_if(F.col("reason").isNotNull()).alias("bad"))
-        .where(F.col("bad") > 0)
-        .select("file_name")
-    )
-    # Every line of a file without a bad line is valid, so the fields are typed
-    # directly, with no per-row validity test for the optimizer to copy around.
-    good = lines.join(bad, "file_name", "left_anti")
-    f = _fields(F.col("line"))
-    typed = [
-        (F.get(f, i).try_cast("long") if name in NUMERIC_FIELDS else F.get(f, i)).alias(name)
-        for i, (name, _) in enumerate(LINE_FIELDS)
-    ]
-    return good.select(*keep, *typed)
+    return typed_lines(lines.join(rejected_files(lines).select("file_name"), "file_name", "left_anti"), keep)
 
 
 def read_log_lines(spark, path: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from clickpath.functions.actions import event_time
 from clickpath.operators.categories import category_action_counts, category_events, count_by_type, rank_categories
-from clickpath.operators.pageflow import page_transitions, transition_counts
+from clickpath.operators.pageflow import count_transitions
 from clickpath.schema import NO_CLICK, ACTION_SCHEMA, LANDED_SCHEMA
 from clickpath.sources import landed
 from clickpath.streaming import state
@@ -234,8 +234,8 @@ def _transition_batch(root: str):
         )
         region = touched.where(key >= F.col("lo")).drop("lo").unionByName(before)
         fresh = new.drop("day")
-        plus = transition_counts(page_transitions(region.unionByName(fresh)))
-        minus = transition_counts(page_transitions(region)).withColumn("transitions", -F.col("transitions"))
+        plus = count_transitions(region.unionByName(fresh))
+        minus = count_transitions(region).withColumn("transitions", -F.col("transitions"))
         merged = (
             prev_counts.unionByName(plus)
             .unionByName(minus)

@@ -68,3 +68,31 @@ def test_results_of_two_folders_do_not_disturb_each_other(spark, tmp_path):
         write_folder(spark, tmp_path / str(category), category, 1)
         results.append(jobs.report_entry(spark, str(tmp_path / str(category))))
     assert [r.collect()[0].category_id for r in results] == ["1", "2"]
+
+
+def log_line(session, page, second, click=-1):
+    """A line of a text log made up for the test."""
+    return "\t".join(["2024-01-01", "1", session, str(page), f"2024-01-01 10:00:{second:02d}", "null", str(click), "-1", "null", "null", "null", "null", "1"])
+
+
+def test_reports_over_text_logs(spark, tmp_path):
+    """Sessions span files, a large file is read in blocks, all line ends count, and a malformed file adds nothing."""
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    many = [log_line(f"t{i}", page, page, click=7) for i in range(2_000) for page in (1, 2, 3)]
+    (logs / "a.log").write_bytes("\n".join(many + [log_line("s", 1, 5)]).encode())
+    (logs / "b.log").write_bytes((log_line("s", 2, 5) + "\r\n" + log_line("s", 4, 6) + "\r" + log_line("s", 5, 7)).encode())
+    (logs / "c.log").write_bytes((log_line("s", 3, 5) + "\n\n").encode())
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "40000")
+    try:
+        assert spark.read.text(f"{logs}/a.log").rdd.getNumPartitions() > 3
+        got = jobs.report_text_logs(spark, f"{logs}/*", str(tmp_path / "out")).collect()
+    finally:
+        spark.conf.set(key, before)
+    counts = {(r.from_page, r.to_page): (r.transitions, r.visits) for r in got}
+    assert counts == {(1, 2): (2_001, 2_001), (2, 3): (2_000, 2_001), (4, 5): (1, 1)}
+    printed = lambda name: [r.value for r in spark.read.text(str(tmp_path / "out" / name)).collect()]
+    assert printed("categories_text") == ["CategoryCountInfo(7,6000,0,0)"]
+    assert len(printed("sessions_text")) == 1 and sorted(printed("conversion_text"))[0] == "1-2=1.0"

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from clickpath.llm.textarrays import (
     LOWER_CODES,
     RunningCodes,
+    inside_texts,
+    sequence_codes,
     shingle_codes,
     text_bytes,
     text_slices,
@@ -36,10 +38,10 @@ _LETTERS = np.zeros(256, dtype=bool)
 _LETTERS[48:58] = _LETTERS[65:91] = _LETTERS[97:123] = _LETTERS[128:] = True
 
 
-def text_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def text_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the words of each text, and the n + 1 word offsets."""
     starts, ends, at = word_bounds(data, offsets, _LETTERS)
-    words = RunningCodes(LOWER_CODES[data]).between(starts, ends)
-    return shingle_codes(words, at, width)
+    return RunningCodes(LOWER_CODES[data]).between(starts, ends), at
 
 
 class Sketches:
@@ -47,7 +49,10 @@ class Sketches:
 
     def __init__(self, items: pa.Table, width: int, containment: float):
         data, offsets = text_bytes(items.column("text").combine_chunks())
-        codes, owner = text_shingles(data, offsets, width)
+        words, at = text_words(data, offsets)
+        # Items with fewer words than a shingle are one sequence, looked for at every word of a document.
+        self.width, self.short = width, [k for k in range(1, width) if (np.diff(at) == k).any()]
+        codes, owner = shingle_codes(words, at, width)
         order = np.lexsort((codes, owner))
         codes, owner = codes[order], owner[order]
         new = np.append(True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1]))[: len(codes)]
@@ -62,6 +67,16 @@ class Sketches:
         self.codes, self.items = codes[order], owner[order]
         self.all = np.unique(codes)
 
+    def shingles(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All fingerprints of the documents that an item may have, and the index of each one's text."""
+        words, at = text_words(data, offsets)
+        found = [shingle_codes(words, at, self.width)]
+        for size in self.short if len(words) else []:
+            starts = np.flatnonzero(inside_texts(at, size))
+            found.append((sequence_codes(words, starts, size), np.searchsorted(at, starts, "right") - 1))
+        codes, owner = (np.concatenate(x) for x in zip(*found, strict=True))
+        return codes, owner
+
     def find(self, codes: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, item, shared shingles) for every pair that shares any, of texts with a sketched shingle."""
         near = np.zeros(texts, dtype=bool)
@@ -98,8 +113,8 @@ def find_benchmark_items(
     """Every (document, item) where the document has at least ``containment`` of the item's shingles.
 
     Returns the two ids, n_shingles (of the item), n_shared and containment. Both tables have their text in
-    the column ``text``. An item with fewer words than a shingle is one shingle, found only in a document that is
-    the same short sequence. Null and empty texts match nothing. Rows that repeat an id give repeated
+    the column ``text``. An item with fewer words than a shingle is found wherever
+    a document has its words in a row. Null and empty texts match nothing. Rows that repeat an id give repeated
     results. Items are taken in blocks of BLOCK_ITEMS, each held against all documents, so no block outgrows a worker.
     """
     spark = docs.sparkSession
@@ -112,7 +127,7 @@ def find_benchmark_items(
         def run(batches):
             sketches = Sketches(sent.value, width, containment)
             for rows, data, offsets in text_slices(batches):
-                codes, owner = text_shingles(data, offsets, width)
+                codes, owner = sketches.shingles(data, offsets)
                 texts, found, shared = sketches.find(codes, owner, rows.num_rows)
                 size = sketches.sizes[found]
                 keep = shared >= containment * size - 1e-9

@@ -18,7 +18,7 @@ from clickpath.llm.ngram_join import jaccard_components
 from clickpath.llm.periodic_runs import find_runs
 from clickpath.llm.phrase_dedup import remove_repeated_passages
 from clickpath.llm.quality_rules import judge_documents
-from clickpath.llm.sharding import number_slots, shard_by_tree, text_position
+from clickpath.llm.sharding import number_slots, shard_by_tree
 from clickpath.llm.suffix_dedup import remove_repeated_strings
 from clickpath.sources.tables import read_table
 
@@ -71,21 +71,21 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sized_texts(docs: DataFrame) -> DataFrame:
-    """Documents without their texts: size, checksum, a key of the text, and metadata as numbers."""
+    """Documents without their texts: size, checksum, a key of the text, and metadata."""
     return docs.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
         F.crc32(F.coalesce(F.col("text"), F.lit(""))).alias("text_crc32"),
         F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("text_key"),
-        text_position("lang").alias("lang_at"),
-        text_position("source").alias("source_at"),
+        "lang",
+        "source",
     )
 
 
 def tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 shards of nearly equal bytes; equal texts share a shard."""
     rows = sized_texts(read_table(spark, data_dir, "documents"))
-    placed = shard_by_tree(rows, "size", ["source_at", "lang_at", "size"], "text_key", shards=SHARDS)
+    placed = shard_by_tree(rows, "size", ["source", "lang", "size"], "text_key", shards=SHARDS)
     return number_slots(placed, ["doc_id"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard")
     )

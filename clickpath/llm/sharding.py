@@ -13,17 +13,18 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.llm.running import running_total
 from clickpath.session import shared_dir
 
 
-def text_position(column: str) -> Column:
-    """A number that orders texts by their first seven bytes; null counts as empty."""
-    digits = F.rpad(F.substring(F.hex(F.coalesce(F.col(column), F.lit(""))), 1, 14), 14, "0")
-    return F.conv(digits, 16, 10).cast("double")
+def ranked_texts(groups: DataFrame, column: str) -> DataFrame:
+    """The column's texts replaced by their places among all distinct ones, in order."""
+    values = groups.select(F.col(column).alias("_text")).distinct().withColumn("_one", F.lit(1))
+    places = running_total(values, [], ["_text"], "_one", "_place").select("_text", F.col("_place").cast("double").alias("_place"))
+    return groups.join(places, F.col(column) == F.col("_text")).withColumn(column, F.col("_place")).drop("_text", "_place")
 
 
 def shard_by_tree(
@@ -32,16 +33,21 @@ def shard_by_tree(
     """Add ``shard``, from 0; rows with the same ``together`` value share one.
 
     ``size`` is a row's bytes and ``dimensions`` are numeric columns (null counts as
-    0). Give the number of shards, or the bytes that a shard should reach. A group of
+    0) or texts (null counts as empty), which lie in alphabetical order, evenly apart. Give the number of shards, or the bytes that a shard should reach. A group of
     rows larger than a shard makes its shard that large. ``together`` must not be
     null. An empty table gives an empty result.
     """
     shared_dir(rows.sparkSession)
     dims = [f"_d{i}" for i in range(len(dimensions))]
+    texts = [d for c, d in zip(dimensions, dims, strict=True) if rows.schema[c].dataType.simpleString() == "string"]
+    value = lambda c, d: F.coalesce(F.col(c), F.lit("")) if d in texts else F.coalesce(F.col(c).cast("double"), F.lit(0.0))
     groups = rows.groupBy(F.col(together).alias("_group")).agg(
-        F.sum(size).alias("_size"), *[F.min(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(d) for c, d in zip(dimensions, dims, strict=True)]
+        F.coalesce(F.sum(size), F.lit(0)).alias("_size"), *[F.min(value(c, d)).alias(d) for c, d in zip(dimensions, dims, strict=True)]
     )
     groups = groups.checkpoint()
+    for d in texts:
+        groups = ranked_texts(groups, d)
+    groups = groups.checkpoint() if texts else groups
     whole = groups.agg(F.sum("_size").alias("size"), *[(F.max(d) - F.min(d)).alias(d) for d in dims]).first()
     if shards is None:
         shards = max(1, math.ceil((whole["size"] or 0) / target_bytes))

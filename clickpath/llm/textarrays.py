@@ -175,6 +175,14 @@ def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return data[np.repeat(shift, lengths) + np.arange(total)]
 
 
+def sequence_codes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Fingerprints of the ``size`` words from each start on, which differ from those of other sizes."""
+    code = np.full(len(starts), size, dtype=np.uint64)
+    for i in range(size):
+        code = mix(code * _STEP + words[starts + i])
+    return code
+
+
 def shingle_codes(words: np.ndarray, offsets: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of all word shingles and the index of each one's text.
 
@@ -188,10 +196,7 @@ def shingle_codes(words: np.ndarray, offsets: np.ndarray, width: int = 5) -> tup
     for size in range(1, width):
         short = np.flatnonzero(counts == size)
         if len(short):
-            code = np.full(len(short), size, dtype=np.uint64)
-            for i in range(size):
-                code = mix(code * _STEP + words[offsets[short] + i])
-            codes.append(code)
+            codes.append(sequence_codes(words, offsets[short], size))
             owner.append(short)
     return np.concatenate(codes), np.concatenate(owner)
 

@@ -18,7 +18,7 @@ from clickpath.functions.actions import action_type, has_search
 
 EARLY_STEPS = 5
 PROPENSITY_FEATURES = [
-    "early_actions", "early_clicks", "early_orders", "early_searches", "early_views", "early_pages",
+    "early_clicks", "early_orders", "early_searches", "early_views", "early_pages",
     "early_path_rows",
 ]
 SEGMENT_FEATURES = [
@@ -32,7 +32,7 @@ def _split_of(session: str, holdout_pct: int) -> F.Column:
 
 
 def early_features(actions: DataFrame, steps: int = EARLY_STEPS, path_pages=(1, 2, 3, 4, 5, 6)) -> DataFrame:
-    """Per session: what its first ``steps`` rows (session order) did, and whether it paid after them.
+    """Per session: what its first ``steps`` rows (session order) did, whether it went on, and whether it paid after them.
 
     Sessions that pay within their first rows are left out: their outcome is no longer open,
     and the counts of their other rows would give it away.
@@ -58,6 +58,7 @@ def early_features(actions: DataFrame, steps: int = EARLY_STEPS, path_pages=(1,
     outcome = actions.groupBy("session_id").agg(
         (F.count_if(kind == "pay") > 0).cast("double").alias("paid"),
         F.max("action_time").alias("last_action_time"),
+        (F.count("*") > steps).alias("went_on"),
     )
     return feats.join(outcome, "session_id")
 
@@ -68,7 +69,8 @@ def session_pay_propensity(actions: DataFrame, holdout_pct: int = 20, quiet_hour
     A session's outcome counts as known once it has been quiet for
     ``quiet_hours`` before the end of the log; only those sessions train the
     model (``holdout_pct`` percent of them, by a hash of the id, are held out
-    as ``test``). Sessions still open are scored with ``paid`` NULL.
+    as ``test``). Sessions still open are scored with ``paid`` NULL. So are sessions that ended within their first rows, as
+    ``short``: they can't have paid afterwards, and a model that saw them would learn to tell the length of a session.
     """
     feats = early_features(actions)
     log_end = actions.select(F.max("action_time")).scalar()
@@ -78,7 +80,7 @@ def session_pay_propensity(actions: DataFrame, holdout_pct: int = 20, quiet_hour
         "yyyy-MM-dd HH:mm:ss",
     )
     known = F.col("last_action_time") < cutoff
-    data = feats.withColumn("split", F.when(known, _split_of("session_id", holdout_pct)).otherwise(F.lit("open")))
+    data = feats.withColumn("split", F.when(known & F.col("went_on"), _split_of("session_id", holdout_pct)).when(known, F.lit("short")).otherwise(F.lit("open")))
     assembler = VectorAssembler(inputCols=PROPENSITY_FEATURES, outputCol="features")
     model = Pipeline(
         stages=[assembler, LogisticRegression(featuresCol="features", labelCol="paid", maxIter=50, regParam=0.01)]
@@ -87,7 +89,7 @@ def session_pay_propensity(actions: DataFrame, holdout_pct: int = 20, quiet_hour
     return scored.select(
         "session_id",
         vector_to_array("probability")[1].alias("pay_probability"),
-        F.when(F.col("split") != "open", F.col("paid")).alias("paid"),
+        F.when(F.col("split").isin("train", "test"), F.col("paid")).alias("paid"),
         "split",
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.operators import approx
 from clickpath.operators import categories as cat
-from clickpath.operators import graph, models, trends, users
+from clickpath.operators import crawlers, graph, models, recommend, trends, users
 from clickpath.operators import pageflow as pf
 from clickpath.operators import profile as prof
 from clickpath.operators import sessions as ses
@@ -340,3 +340,13 @@ def frequent_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_counts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored daily counts that differ from a recount of the log."""
     return cat.audit_daily_counts(read_daily_counts(spark, data_dir), read_actions(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each user that the user has not clicked, learned from what all users click, order and pay."""
+    return recommend.recommend_products(read_actions(spark, data_dir))
+
+
+def crawler_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that behave like crawlers, so that reports can leave them out."""
+    return crawlers.crawler_sessions(read_actions(spark, data_dir))

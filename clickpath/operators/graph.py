@@ -2,21 +2,25 @@
 
 The graph is the table of observed transitions: nodes are pages, each
 (from_page, to_page) pair is a directed edge weighted by its count. Both
-scores are limits of repeated steps through the graph. Squaring the step's sparse
-matrix doubles the number of steps it stands for, so a few joins replace
-hundreds of steps, also when the limit is approached slowly. The matrix has an
-entry for each pair of pages that steps connect: the square of a site's
-pages, however long the log is. A run that does not settle raises an error.
+scores are limits of repeated steps along the edges. A step joins one score for each page
+with the edges and adds up what reaches each page, so its work follows the number of
+observed edges. Several steps run in one job before the scores are compared. Scores
+that do not settle raise an error. Edges without a page at either end are left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.session import shared_dir
 
 DAMPING = 0.85
+# Steps between two comparisons of the scores.
+STEPS = 8
+# Scores below this part of the largest one are taken as 0: they belong to pages
+# that the strongest group of pages does not reach, and shrink for ever.
+NOTHING = 1e-30
 
 
 def graph_nodes(edges: DataFrame) -> DataFrame:
@@ -28,90 +32,88 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
     )
 
 
-def _relative_change(old: DataFrame, new: DataFrame, cols: list[str]) -> float:
-    """Largest relative change of any entry, after scaling both vectors to sum 1 (one job)."""
-    o_sums = old.agg(*[F.sum(c).alias(c) for c in cols])
-    n_sums = new.agg(*[F.sum(c).alias(c) for c in cols])
-    joined = old.alias("o").join(new.alias("n"), "page_id")
-    diffs = []
-    for c in cols:
-        o = F.col(f"o.{c}") / o_sums.select(c).scalar()
-        n = F.col(f"n.{c}") / n_sums.select(c).scalar()
-        diffs.append(F.when(n == 0, F.abs(o)).otherwise(F.abs(o - n) / F.abs(n)))
-    row = joined.agg(F.max(F.greatest(*diffs) if len(diffs) > 1 else diffs[0]).alias("d")).first()
-    return float(row["d"] or 0.0)
+def _along(edges: DataFrame, scores: DataFrame) -> DataFrame:
+    """What reaches the end of the edges (start, end, share) from (page, score) at their start."""
+    reached = edges.join(scores, F.col("start") == F.col("page"))
+    return reached.groupBy(F.col("end").alias("page")).agg(F.sum(F.col("share") * F.col("score")).alias("score"))
 
 
-def page_rank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12, max_doublings: int = 24) -> DataFrame:
+def _settled(start: DataFrame, step, tol: float, max_rounds: int) -> DataFrame:
+    """Apply ``step`` to (page, score) until ``STEPS`` more change no score by ``tol`` of it; the largest score is 1."""
+    scores = start
+    for _ in range(max_rounds):
+        later = scores
+        for _ in range(STEPS):
+            later = step(later)
+        both = later.join(scores.withColumnRenamed("score", "old"), "page").checkpoint()
+        top = both.agg(F.max("score")).first()[0] or 1.0
+        part = F.col("score") / F.lit(top)
+        both = both.withColumn("score", F.when(part > NOTHING, part).otherwise(0.0))
+        change = F.abs(F.col("score") - F.col("old")) / F.when(F.col("score") > 0, F.col("score")).otherwise(1.0)
+        scores = both.select("page", "score")
+        if (both.agg(F.max(change)).first()[0] or 0.0) < tol:
+            return scores
+    raise RuntimeError(f"page scores not settled after {max_rounds * STEPS} steps")
+
+
+def _shares(scores: DataFrame, name: str) -> DataFrame:
+    """The scores as parts of their sum."""
+    total = scores.agg(F.sum("score")).first()[0] or 1.0
+    return scores.select(F.col("page").alias("page_id"), (F.col("score") / F.lit(total)).alias(name))
+
+
+def _edge(start: Column, end: Column, share: Column) -> list[Column]:
+    return [start.alias("start"), end.alias("end"), share.cast("double").alias("share")]
+
+
+def page_rank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max_rounds: int = 60) -> DataFrame:
     """PageRank of weighted edges (from_page, to_page, transitions).
 
-    The fixed point score = (1-d)/N + d * (P^T score + dangling mass / N),
-    summing to 1, is proportional to the solution y of y = 1 + d * P^T y
-    (P: out-weights normalised per node; dangling rows are zero), because the
-    teleport and dangling terms add the same amount to every node. With
-    M = d * P^T, y is the sum over t of M^t 1. It is taken by doubling,
-    S_2n = S_n + M^n S_n, until the added half is less than ``tol`` of the whole.
+    A visitor follows an edge with probability ``damping`` and otherwise, or where no edge leaves,
+    goes to any page. Those jumps pass through one more node, which leads to every
+    page alike, so that a step is the same sum along edges for all parts of the score.
     """
     shared_dir(edges.sparkSession)
-    edges = edges.select("from_page", "to_page", F.col("transitions").cast("double").alias("w"))
-    out = edges.groupBy("from_page").agg(F.sum("w").alias("out"))
-    share = (F.lit(damping) * F.col("w") / F.col("out")).alias("v")
-    power = edges.join(out, "from_page").select(F.col("to_page").alias("i"), F.col("from_page").alias("j"), share).checkpoint()
-    total = graph_nodes(edges).select(F.col("page_id").alias("i"), F.lit(1.0).alias("y")).checkpoint()
-    for _ in range(max_doublings):
-        step = (
-            power.join(total.withColumnRenamed("i", "j"), "j")
-            .groupBy("i")
-            .agg(F.sum(F.col("v") * F.col("y")).alias("add"))
-        )
-        both = total.join(step, "i", "left").select("i", "y", F.coalesce("add", F.lit(0.0)).alias("add")).checkpoint()
-        added, whole = both.agg(F.sum("add"), F.sum(F.col("y") + F.col("add"))).first()
-        total = both.select("i", (F.col("y") + F.col("add")).alias("y"))
-        if not whole or added < tol * whole:
-            return total.select(F.col("i").alias("page_id"), (F.col("y") / F.lit(whole or 1.0)).alias("score"))
-        power = _product(power, power).checkpoint()
-    raise RuntimeError(f"PageRank not settled after {max_doublings} doublings")
-
-
-def _product(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Sparse matrix product of (i, k, v) and (k, j, v) tables."""
-    left = a.withColumnRenamed("j", "k").withColumnRenamed("v", "x")
-    right = b.withColumnRenamed("i", "k").withColumnRenamed("v", "y")
-    return left.join(right, "k").groupBy("i", "j").agg(F.sum(F.col("x") * F.col("y")).alias("v")).where(F.col("v") != 0)
-
-
-def _apply(m: DataFrame, nodes: DataFrame, vec: DataFrame, col: str) -> DataFrame:
-    """m times a per-page vector (page_id, col), scaled to sum 1; pages without entries get 0."""
-    out = (
-        m.join(vec.withColumnRenamed("page_id", "j"), "j")
-        .groupBy("i")
-        .agg(F.sum(F.col("v") * F.col(col)).alias(col))
-        .withColumnRenamed("i", "page_id")
+    edges = edges.where("from_page IS NOT NULL AND to_page IS NOT NULL").select("from_page", "to_page", "transitions")
+    out = edges.groupBy("from_page").agg(F.sum("transitions").alias("out"))
+    nodes = graph_nodes(edges).join(out.withColumnRenamed("from_page", "page_id"), "page_id", "left").checkpoint()
+    n = nodes.count()
+    anywhere = F.struct(F.lit(True).alias("jump"), F.lit(0).cast("long").alias("id"))
+
+    def page(column: str) -> Column:
+        return F.struct(F.lit(False).alias("jump"), F.col(column).alias("id"))
+
+    steps = (
+        edges.join(out, "from_page").select(_edge(page("from_page"), page("to_page"), damping * F.col("transitions") / F.col("out")))
+        .unionByName(nodes.select(_edge(page("page_id"), anywhere, F.when(F.col("out") > 0, 1 - damping).otherwise(1.0))))
+        .unionByName(nodes.select(_edge(anywhere, page("page_id"), F.lit(1.0 / max(n, 1)))))
+        .repartition("start")
+        .checkpoint()
     )
-    full = nodes.join(out, "page_id", "left").select("page_id", F.coalesce(col, F.lit(0.0)).alias(col)).checkpoint()
-    total = full.agg(F.sum(col)).first()[0] or 1.0
-    return full.select("page_id", (F.col(col) / F.lit(total)).alias(col)).checkpoint()
+    start = steps.select(F.col("start").alias("page")).distinct().withColumn("score", F.lit(1.0))
+    scores = _settled(start, lambda s: _along(steps, s), tol, max_rounds)
+    return _shares(scores.where("NOT page.jump").select("page.id", "score").withColumnRenamed("id", "page"), "score")
 
 
-def hubs_authorities(edges: DataFrame, tol: float = 1e-13, max_squarings: int = 30) -> DataFrame:
+def hubs_authorities(edges: DataFrame, tol: float = 1e-10, max_rounds: int = 60) -> DataFrame:
     """HITS scores of weighted edges: authority = A^T hub, hub = A authority.
 
     Both vectors are scaled to sum to 1; the limits are the principal eigenvectors
     of A^T A (authority) and A A^T (hub). Pages without incoming (outgoing) edges
-    have authority (hub) exactly 0. The authorities come from powers of A^T A by
-    repeated squaring, rescaled by the largest entry each time so that values stay in range.
+    have authority (hub) exactly 0.
     """
     shared_dir(edges.sparkSession)
-    a = edges.select(F.col("from_page").alias("i"), F.col("to_page").alias("j"), F.col("transitions").cast("double").alias("v")).checkpoint()
-    nodes = graph_nodes(a.select(F.col("i").alias("from_page"), F.col("j").alias("to_page"))).checkpoint()
-    b = _product(a.select(F.col("j").alias("i"), F.col("i").alias("j"), "v"), a).checkpoint()
-    ones = nodes.withColumn("authority", F.lit(1.0))
-    auth = _apply(b, nodes, ones, "authority")
-    for _ in range(max_squarings):
-        top = b.agg(F.max("v")).first()[0] or 1.0
-        b = _product(b, b).withColumn("v", F.col("v") / F.lit(top * top)).checkpoint()
-        before, auth = auth, _apply(b, nodes, ones, "authority")
-        if _relative_change(before, auth, ["authority"]) < tol:
-            hub = _apply(a, nodes, auth, "authority").withColumnRenamed("authority", "hub")
-            return hub.join(auth, "page_id").select("page_id", "hub", "authority")
-    raise RuntimeError(f"hubs and authorities not settled after {max_squarings} squarings")
+    edges = edges.where("from_page IS NOT NULL AND to_page IS NOT NULL").select("from_page", "to_page", "transitions").checkpoint()
+    # Parts of the largest count keep the scores in range over a round of steps.
+    weight = F.col("transitions") / F.lit(float(edges.agg(F.max("transitions")).first()[0] or 1))
+    forth = edges.select(_edge(F.col("from_page"), F.col("to_page"), weight)).repartition("start").checkpoint()
+    back = edges.select(_edge(F.col("to_page"), F.col("from_page"), weight)).repartition("start").checkpoint()
+    start = back.select(F.col("start").alias("page")).distinct().withColumn("score", F.lit(1.0))
+    scores = _settled(start, lambda s: _along(forth, _along(back, s)), tol, max_rounds)
+    hub, authority = _shares(_along(back, scores), "hub"), _shares(scores, "authority")
+    return (
+        graph_nodes(edges)
+        .join(hub, "page_id", "left")
+        .join(authority, "page_id", "left")
+        .select("page_id", F.coalesce("hub", F.lit(0.0)).alias("hub"), F.coalesce("authority", F.lit(0.0)).alias("authority"))
+    )

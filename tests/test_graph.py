@@ -43,9 +43,9 @@ def test_page_rank_matches_eigenvector(spark, damping):
 
 def test_scores_that_do_not_settle_raise(spark):
     with pytest.raises(RuntimeError):
-        page_rank(edges_df(spark), max_doublings=1)
+        page_rank(edges_df(spark), max_rounds=1)
     with pytest.raises(RuntimeError):
-        hubs_authorities(edges_df(spark), max_squarings=1)
+        hubs_authorities(edges_df(spark), max_rounds=1)
 
 
 def test_hubs_and_authorities_match_eigenvectors(spark):
@@ -64,3 +64,18 @@ def test_hubs_and_authorities_match_eigenvectors(spark):
         assert abs(au - auth[ix[page]]) <= 1e-8 * max(auth[ix[page]], 1e-300) or auth[ix[page]] < 1e-15 and au == 0
     assert got[1][1] == 0.0
     assert got[5][0] == 0.0
+
+
+def test_groups_without_a_link_between_them(spark):
+    # Pages 11 and 12 form a weaker group of their own; in the limit it has no share of the scores.
+    edges = spark.createDataFrame([*EDGES, (11, 12, 2), (12, 11, 1), (None, 2, 9)], "from_page long, to_page long, transitions long")
+    apart = {r.page_id: r for r in hubs_authorities(edges).collect()}
+    alone = {r.page_id: r for r in hubs_authorities(edges_df(spark)).collect()}
+    assert apart[11].authority == apart[12].authority == apart[11].hub == apart[12].hub == 0.0
+    assert set(apart) == {*alone, 11, 12}
+    assert all(abs(apart[p].authority - alone[p].authority) < 1e-9 for p in alone)
+
+
+def test_no_edges(spark):
+    assert page_rank(edges_df(spark).limit(0)).collect() == []
+    assert hubs_authorities(edges_df(spark).limit(0)).collect() == []

@@ -17,7 +17,7 @@ from clickpath.session import shared_dir
 
 DAMPING = 0.85
 # Steps between two comparisons of the scores.
-STEPS = 8
+STEPS = 5
 # Scores below this part of the largest one are taken as 0: they belong to pages
 # that the strongest group of pages does not reach, and shrink for ever.
 NOTHING = 1e-30
@@ -66,7 +66,7 @@ def _edge(start: Column, end: Column, share: Column) -> list[Column]:
     return [start.alias("start"), end.alias("end"), share.cast("double").alias("share")]
 
 
-def page_rank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max_rounds: int = 60) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max_rounds: int = 100) -> DataFrame:
     """PageRank of weighted edges (from_page, to_page, transitions).
 
     A visitor follows an edge with probability ``damping`` and otherwise, or where no edge leaves,
@@ -87,7 +87,6 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, ma
         edges.join(out, "from_page").select(_edge(page("from_page"), page("to_page"), damping * F.col("transitions") / F.col("out")))
         .unionByName(nodes.select(_edge(page("page_id"), anywhere, F.when(F.col("out") > 0, 1 - damping).otherwise(1.0))))
         .unionByName(nodes.select(_edge(anywhere, page("page_id"), F.lit(1.0 / max(n, 1)))))
-        .repartition("start")
         .checkpoint()
     )
     start = steps.select(F.col("start").alias("page")).distinct().withColumn("score", F.lit(1.0))
@@ -95,7 +94,7 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, ma
     return _shares(scores.where("NOT page.jump").select("page.id", "score").withColumnRenamed("id", "page"), "score")
 
 
-def hubs_authorities(edges: DataFrame, tol: float = 1e-10, max_rounds: int = 60) -> DataFrame:
+def hubs_authorities(edges: DataFrame, tol: float = 1e-10, max_rounds: int = 100) -> DataFrame:
     """HITS scores of weighted edges: authority = A^T hub, hub = A authority.
 
     Both vectors are scaled to sum to 1; the limits are the principal eigenvectors
@@ -106,8 +105,8 @@ def hubs_authorities(edges: DataFrame, tol: float = 1e-10, max_rounds: int = 60)
     edges = edges.where("from_page IS NOT NULL AND to_page IS NOT NULL").select("from_page", "to_page", "transitions").checkpoint()
     # Parts of the largest count keep the scores in range over a round of steps.
     weight = F.col("transitions") / F.lit(float(edges.agg(F.max("transitions")).first()[0] or 1))
-    forth = edges.select(_edge(F.col("from_page"), F.col("to_page"), weight)).repartition("start").checkpoint()
-    back = edges.select(_edge(F.col("to_page"), F.col("from_page"), weight)).repartition("start").checkpoint()
+    forth = edges.select(_edge(F.col("from_page"), F.col("to_page"), weight)).checkpoint()
+    back = edges.select(_edge(F.col("to_page"), F.col("from_page"), weight)).checkpoint()
     start = back.select(F.col("start").alias("page")).distinct().withColumn("score", F.lit(1.0))
     scores = _settled(start, lambda s: _along(forth, _along(back, s)), tol, max_rounds)
     hub, authority = _shares(_along(back, scores), "hub"), _shares(scores, "authority")

@@ -63,6 +63,7 @@ WINDOW_SCHEMA = T.StructType(
         T.StructField("window_start", T.TimestampType()),
         T.StructField("category_id", T.StringType()),
         T.StructField("clicks", T.LongType()),
+        T.StructField("closed", T.BooleanType()),
     ]
 )
 
@@ -92,34 +93,6 @@ def _drain(writer) -> None:
         raise query.exception()
 
 
-def _append_updates(root: str, keep: str = "true"):
-    """foreachBatch body for update mode: store the batch's updated rows under its id.
-
-    Nothing is read back while the stream runs; a replayed batch rewrites its
-    own folder with the same rows. Rows that do not meet ``keep`` are left out here, where
-    Spark cannot move the filter in front of the watermark.
-    """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.where(keep).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
-
-    return apply
-
-
-def _latest_updates(spark: SparkSession, root: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The newest stored row of every key across the per-batch update folders."""
-    if not state.exists(spark, root):
-        return spark.createDataFrame([], schema)
-    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    updates = spark.read.schema(with_batch).option("basePath", root).parquet(root)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return (
-        updates.withColumn("_n", F.row_number().over(newest))
-        .where(F.col("_n") == 1)
-        .select(*schema.fieldNames())
-    )
-
-
 # ---------------------------------------------------------------- running category counts
 
 
@@ -132,14 +105,16 @@ def _publish(root: str):
     return apply
 
 
-def run_category_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str, result_root: str) -> DataFrame:
+def run_category_counts(
+    spark: SparkSession, source_dir: str, checkpoint_dir: str, result_root: str, files_per_batch: int = 1
+) -> DataFrame:
     """Keep events per (category_id, action_type) up to date as action files land.
 
     The running totals live in Spark's aggregation state (one row per pair,
     however many rows arrive); complete mode hands every batch the whole
     table, which is written as that batch's version.
     """
-    counts = category_action_counts(action_stream(spark, source_dir))
+    counts = category_action_counts(action_stream(spark, source_dir, files_per_batch))
     _drain(
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
@@ -152,7 +127,7 @@ def run_category_counts(spark: SparkSession, source_dir: str, checkpoint_dir: st
 
 
 def run_top_categories(
-    spark: SparkSession, source_dir: str, checkpoint_dir: str, result_root: str, n: int = 10
+    spark: SparkSession, source_dir: str, checkpoint_dir: str, result_root: str, n: int = 10, files_per_batch: int = 1
 ) -> DataFrame:
     """Publish the current top ``n`` categories after every batch.
 
@@ -160,7 +135,7 @@ def run_top_categories(
     each batch the whole (per-category, so small) totals table, which is ranked
     and written as that batch's version of the top list.
     """
-    totals = count_by_type(category_events(action_stream(spark, source_dir), keep=()), ["category_id"])
+    totals = count_by_type(category_events(action_stream(spark, source_dir, files_per_batch), keep=()), ["category_id"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         state.write_version(rank_categories(batch, n), result_root, batch_id)
@@ -253,9 +228,11 @@ def _transition_batch(root: str):
     return apply
 
 
-def run_transition_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str, result_root: str) -> DataFrame:
+def run_transition_counts(
+    spark: SparkSession, source_dir: str, checkpoint_dir: str, result_root: str, files_per_batch: int = 1
+) -> DataFrame:
     """Count page-to-page transitions as action files land, late rows included."""
-    stream = action_stream(spark, source_dir)
+    stream = action_stream(spark, source_dir, files_per_batch)
     _drain(
         stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(_transition_batch(result_root))
     )
@@ -327,11 +304,40 @@ def hourly_clicks(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
     )
 
 
+def _closed_windows(root: str):
+    """foreachBatch body for append mode: the windows that this batch's watermark closed, under its id.
+
+    Spark hands over each window once, when it is final. Windows without a click are left out here, where
+    Spark cannot move the filter in front of the watermark.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        clicked = batch.where(F.col("category_id") != str(NO_CLICK))
+        clicked.withColumn("closed", F.lit(True)).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+
+    return apply
+
+
+def open_windows(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Windows that are still counting, read from the state that the stream's last batch committed."""
+    if not state.exists(spark, f"{checkpoint_dir}/state"):
+        return spark.createDataFrame([], WINDOW_SCHEMA)
+    kept = spark.read.format("statestore").load(checkpoint_dir)
+    kept = kept.select(
+        F.col("key.window.start").alias("window_start"),
+        F.col("key.category_id").alias("category_id"),
+        F.col("value.count").alias("clicks"),
+        F.lit(False).alias("closed"),
+    )
+    return kept.where(F.col("category_id") != str(NO_CLICK))
+
+
 def run_hourly_clicks(spark: SparkSession, source_dir: str, checkpoint_dir: str, result_root: str) -> DataFrame:
-    """Hourly clicks per category as landed files arrive, one file group per batch.
+    """Hourly clicks per category as landed files arrive, one file per batch.
 
-    Update mode upserts a window's count while it is open; once the watermark
-    passes the window's end Spark drops its state, so its row is final.
+    A window is written once, as soon as the watermark passes its end. The windows still open
+    when the input ends follow from the stream's state, with ``closed`` false; they stay in the
+    state, so a later run goes on counting them.
     """
     # With a single stateful operator, late lines are judged against the
     # watermark of the batch itself (the greatest event time of all earlier
@@ -342,13 +348,17 @@ def run_hourly_clicks(spark: SparkSession, source_dir: str, checkpoint_dir: str,
     try:
         _drain(
             hourly_clicks(landed_line_stream(spark, source_dir))
-            .writeStream.outputMode("update")
+            .writeStream.outputMode("append")
             .option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(_append_updates(result_root, keep=f"category_id <> '{NO_CLICK}'"))
+            .foreachBatch(_closed_windows(result_root))
         )
     finally:
         if before is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
-    return _latest_updates(spark, result_root, ["window_start", "category_id"], WINDOW_SCHEMA)
+    still_open = open_windows(spark, checkpoint_dir)
+    if not state.exists(spark, result_root):
+        return still_open
+    closed = spark.read.schema(WINDOW_SCHEMA).option("recursiveFileLookup", "true").parquet(result_root)
+    return closed.unionByName(still_open)

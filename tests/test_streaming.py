@@ -7,7 +7,6 @@ import os
 import tempfile
 
 from builders import action, actions_df
-from pyspark.sql import functions as F
 
 from clickpath.operators import categories as cat
 from clickpath.operators import pageflow as pf
@@ -120,11 +119,19 @@ def test_hourly_clicks_drop_lines_behind_the_watermark(spark):
         # The line without a click moved the watermark to 14:00.
         [line(1, "2024-01-01 13:30:00", 3), line(1, "2024-01-01 14:00:00", 5)],
     ]
-    for i, texts in enumerate(batches):
-        land_rows(lines_df(spark, f"f{i}.log", texts, t0 + datetime.timedelta(hours=i)), landing, i)
-    got = jobs.run_hourly_clicks(spark, landing + "/*", os.path.join(root, "cp"), os.path.join(root, "out"))
+
+    def run():
+        return jobs.run_hourly_clicks(spark, landing + "/*", os.path.join(root, "cp"), os.path.join(root, "out"))
+
     def hour(h):
         return datetime.datetime(2024, 1, 1, h)
 
-    assert rows(got) == [(hour(10), "3", 1), (hour(11), "3", 1), (hour(12), "3", 2), (hour(14), "5", 1)]
-    assert got.where(F.col("category_id") == "4").count() == 0
+    for i, texts in enumerate(batches):
+        land_rows(lines_df(spark, f"f{i}.log", texts, t0 + datetime.timedelta(hours=i)), landing, i)
+        if i == 1:
+            # The run stops here; the hours 11 and 12 go on counting after the restart.
+            assert rows(run()) == [(hour(10), "3", 1, True), (hour(11), "3", 1, False), (hour(12), "3", 1, False)]
+    want = [(hour(10), "3", 1, True), (hour(11), "3", 1, True), (hour(12), "3", 2, True), (hour(14), "5", 1, False)]
+    assert rows(run()) == want
+    # Nothing new has landed: no window is written again.
+    assert rows(run()) == want

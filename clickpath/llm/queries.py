@@ -99,7 +99,7 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that lines of each document state."""
+    """The licenses that each document states."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
 
 

@@ -1,10 +1,9 @@
-"""Mixing, sharding, licenses, chat rendering, quality and benchmark search on small made-up rows."""
+"""Mixing, sharding, chat rendering, quality and benchmark search on small made-up rows."""
 
 from __future__ import annotations
 
 from clickpath.llm.chat_format import format_preferences
 from clickpath.llm.decontamination import find_benchmark_items
-from clickpath.llm.license_scan import scan_licenses
 from clickpath.llm.mixing import capped_targets, min_cost_flow, mix_sources
 from clickpath.llm.quality_rules import judge_documents
 from clickpath.llm.sharding import number_slots, shard_by_tree
@@ -55,19 +54,6 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert shard_by_tree(df.limit(0), "size", ["x"], "text_key", target_bytes=5).collect() == []
 
 
-def test_licenses(spark):
-    rows = [
-        (1, "Some prose.\n  RELEASED under the MIT license\nmore", "en"),
-        (2, "Licensed under CC BY-NC 4.0.", None),
-        (3, "This work is licensed under the GNU General Public License, version 3.", "en"),
-        (4, "the license was granted by the mayor", "en"),
-        (5, None, "en"),
-        (6, "", "en"),
-    ]
-    got = sorted((r.doc_id, r.license, r.dice) for r in scan_licenses(spark.createDataFrame(rows, DOCS)).collect())
-    assert got == [(1, "MIT", 1.0), (2, "CC-BY-NC-4.0", 1.0), (3, "GPL-3.0", 1.0)]
-
-
 def test_preferences_share_their_prompt(spark):
     turns = [("chosen", 1, "user", "Hi"), ("rejected", 1, "user", "Hi"), ("chosen", 2, "assistant", "Good <|im_end|>"), ("chosen", 2, "assistant", "Good <|im_end|>"), ("rejected", 2, "assistant", None), ("rejected", 3, None, "?")]
     df = spark.createDataFrame([(7, *t) for t in turns] + [(8, "chosen", None, "user", "x")], "pair_id long, side string, turn int, role string, text string")

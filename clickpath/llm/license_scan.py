@@ -109,17 +109,19 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
     vocabulary = sorted({p for k in known for p in k["pairs"]})
 
     texts = docs.select(F.col(doc_id), bigrams(normal_words(F.col(text))).alias("_pairs"))
-    texts = texts.select("*", F.array_distinct(F.filter("_pairs", lambda p: p.isin(vocabulary))).alias("_met"))
+    # Exploding a single value keeps later filters, and with them the splitting of the text, out of the lambdas.
+    met = F.array_distinct(F.filter("_pairs", lambda p: p.isin(vocabulary))).alias("_met")
+    texts = texts.select(doc_id, F.explode_outer(F.array(F.struct("_pairs", met))).alias("_text"))
     enough = F.filter(
         F.from_json(F.lit(json.dumps(known)), KNOWN),
-        lambda k: (F.size("_met") >= k["least"]) & (F.size(F.array_intersect("_met", k["pairs"])) >= k["least"]),
+        lambda k: (F.size("_text._met") >= k["least"]) & (F.size(F.array_intersect("_text._met", k["pairs"])) >= k["least"]),
     )
-    near = texts.select(doc_id, "_pairs", enough.alias("_near")).where(F.size("_near") > 0)
+    near = texts.select(doc_id, F.col("_text._pairs").alias("_pairs"), enough.alias("_near")).where(F.size("_near") > 0)
     found = F.filter(F.transform("_near", lambda k: _best_stretch(F.col("_pairs"), k)), lambda s: s["dice"] >= min_dice)
     found = near.select(doc_id, found.alias("_found"))
 
     def beaten(s: Column) -> Column:
         return F.exists("_found", lambda o: (o["license"] != s["license"]) & (o["first"] <= s["last"]) & (s["first"] <= o["last"]) & (o > s))
 
-    stated = found.select(doc_id, F.explode(F.filter("_found", lambda s: ~beaten(s))).alias("_s"))
+    stated = found.select(doc_id, F.explode_outer(F.filter("_found", lambda s: ~beaten(s))).alias("_s")).where("_s IS NOT NULL")
     return stated.groupBy(doc_id, F.col("_s.license").alias("license")).agg(F.max("_s.dice").alias("dice"))

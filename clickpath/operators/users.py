@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpath.functions.actions import action_type, has_list, split_ids
 from clickpath.operators.categories import category_events, product_events
 from clickpath.operators.sequence import HOUR_PREFIX
+from clickpath.session import shared_dir
 
 
 def user_retention(actions: DataFrame) -> DataFrame:
@@ -68,3 +70,23 @@ def last_click_attribution(actions: DataFrame, prefix: int = HOUR_PREFIX) -> Dat
     credited = paid.join(pieces, [*group, "_piece"]).select("user_id", page.alias("page_id"))
     by_user = credited.groupBy("page_id", "user_id").agg(F.count("*").alias("n"))
     return by_user.groupBy("page_id").agg(F.sum("n").alias("payments"), F.count("*").alias("users"))
+
+
+def user_value_scores(actions: DataFrame, top: int = 5) -> DataFrame:
+    """How recently, how often and how much each paying user paid, each with a score from 1 to ``top``.
+
+    The score is 1 plus the whole part of ``top`` times the share of paying users with a lower value, so equal values score the same.
+    Users are counted by value first; the running total goes over the distinct values, which are few.
+    """
+    items = F.when(has_list("pay_product_ids"), F.size(split_ids("pay_product_ids"))).otherwise(0)
+    paid = actions.where(action_type() == "pay").groupBy("user_id")
+    values = {"last_pay_date": "recency_score", "payments": "frequency_score", "paid_items": "volume_score"}
+    shared_dir(actions.sparkSession)
+    users = paid.agg(F.max("date").alias("last_pay_date"), F.count("*").alias("payments"), F.sum(items).alias("paid_items")).checkpoint()
+    total, scored = users.count(), users
+    for value, score in values.items():
+        lower = F.sum("n").over(Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1))
+        part = F.floor(F.coalesce(lower, F.lit(0)) * top / F.lit(max(total, 1)))
+        scores = users.groupBy(value).agg(F.count("*").alias("n")).select(value, (part + 1).alias(score))
+        scored = scored.join(scores, value)
+    return scored.select("user_id", *values, *values.values())

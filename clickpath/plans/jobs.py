@@ -12,6 +12,7 @@ caller's action never recomputes the job. Two checks of landed files
 from __future__ import annotations
 
 import hashlib
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from clickpath.operators import categories as cat
 from clickpath.operators import files
 from clickpath.operators import pageflow as pf
 from clickpath.operators import sessions as ses
+from clickpath.operators.forecast import forecast_demand
+from clickpath.operators.sharing import shareable_actions
 from clickpath.schema import DEFAULT_PATH, TOP_SESSIONS
 from clickpath.session import table_dir
 from clickpath.sources import landed
@@ -73,24 +76,18 @@ def landed_day(col: str = "landed_at"):
     return F.date_format(F.col(col), "yyyy-MM-dd")
 
 
-def ingest_landed(lines: DataFrame, table_path: str, rejected_path: str, quarantine_path: str) -> DataFrame:
-    """Load every file whose lines all parse into the typed table at ``table_path``.
-
-    Each line is validated once: the malformed ones are stored at ``quarantine_path``, the files they belong to are counted from
-    there into ``rejected_path``, and the lines of all other files are typed without another test.
+def replace_files(lines: DataFrame, accepted: DataFrame, table_path: str) -> DataFrame:
+    """Type the ``accepted`` lines and store them in the table at ``table_path``, in place of what it holds of the files in ``lines``.
 
     The table is partitioned by landing day. A run rewrites the days its
     files landed on and the days on which their older versions are stored: the stored rows of
-    those days minus every file of this run, plus the rows of this run's valid files. So a rerun replaces a
-    file's rows instead of adding them again, also when it lands on another day, and a file that no longer
-    parses loses its old rows. A day left without rows keeps one row without a file name, which readers skip, since
+    those days minus every file of this run, plus the accepted rows. So a rerun replaces a
+    file's rows instead of adding them again, also when it lands on another day, and a file that is no longer
+    accepted loses its old rows. A day left without rows keeps one row without a file name, which readers skip, since
     Spark does not replace a partition by nothing. The old rows that stay are checkpointed before the
     partitions they are read from are replaced.
     """
     spark = lines.sparkSession
-    malformed = store(landed.quarantine_lines(lines), quarantine_path)
-    rejected = store(malformed.groupBy("file_name").agg(F.count("*").alias("malformed_lines")), rejected_path).select("file_name")
-    accepted = lines.join(rejected, "file_name", "left_anti")
     loaded = landed.typed_lines(accepted, LOAD_KEYS).withColumn("land_day", landed_day())
     run_files = lines.select("file_name").distinct()
     # The days of one run: a handful of values, used as a partition filter.
@@ -112,7 +109,32 @@ def ingest_landed(lines: DataFrame, table_path: str, rejected_path: str, quarant
         .parquet(table_path)
     )
     stored = spark.read.schema(schema).option("basePath", table_path).parquet(table_path)
-    return stored.where(F.col("land_day").isin(sorted(days))).join(run_files.join(rejected, "file_name", "left_anti"), "file_name", "left_semi").select(*LOADED_COLUMNS)
+    return stored.where(F.col("land_day").isin(sorted(days))).join(run_files, "file_name", "left_semi").select(*LOADED_COLUMNS)
+
+
+def ingest_landed(lines: DataFrame, table_path: str, rejected_path: str, quarantine_path: str) -> DataFrame:
+    """Load every file whose lines all parse into the typed table at ``table_path``; see ``replace_files``.
+
+    Each line is validated once: the malformed ones are stored at ``quarantine_path``, the files they belong to are counted from
+    there into ``rejected_path``, and the lines of all other files are typed without another test.
+    """
+    malformed = store(landed.quarantine_lines(lines), quarantine_path)
+    rejected = store(malformed.groupBy("file_name").agg(F.count("*").alias("malformed_lines")), rejected_path).select("file_name")
+    return replace_files(lines, lines.join(rejected, "file_name", "left_anti"), table_path)
+
+
+def repair_landed(lines: DataFrame, table_path: str, rejected_path: str, mended_path: str) -> DataFrame:
+    """Load the files that ``ingest_landed`` rejects into its table, if mending small faults makes all their lines parse.
+
+    ``mended_path`` keeps the lines of these files as mended (see ``landed.mend_lines``), ``rejected_path`` the files that stay out with
+    their count of lines beyond repair. Run it after the ingest, which takes out what it rejects.
+    """
+    faulty = lines.join(landed.rejected_files(lines).select("file_name"), "file_name", "left_semi")
+    mended = store(landed.mend_lines(faulty), mended_path)
+    beyond = mended.where(F.col("reason").isNotNull()).groupBy("file_name").agg(F.count("*").alias("malformed_lines"))
+    rejected = store(beyond, rejected_path).select("file_name")
+    loaded = replace_files(mended, mended.join(rejected, "file_name", "left_anti"), table_path)
+    return loaded.join(mended.select("file_name", "line_no", "repaired"), ["file_name", "line_no"]).select(*LOADED_COLUMNS, "repaired")
 
 
 def deduplicate(actions: DataFrame, path: str) -> DataFrame:
@@ -259,6 +281,16 @@ def ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the rejected landed files that could be repaired, added to the typed table; reports the others."""
+    return repair_landed(
+        read_landed_lines(spark, data_dir),
+        source_table(spark, data_dir, "landed_actions_by_day"),
+        source_table(spark, data_dir, "files_beyond_repair"),
+        source_table(spark, data_dir, "mended_lines"),
+    )
+
+
 def quarantine_action_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed landed line with its reason, stored as the quarantine table."""
     target = source_table(spark, data_dir, "quarantine")
@@ -345,3 +377,15 @@ def landed_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_file_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after their last action files land, per landing day."""
     return files.landed_file_latency(read_landed_lines(spark, data_dir))
+
+
+def shareable_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored copy of the log for outside analysts. Its secret is made for this run and kept nowhere, so no other copy has the same keys."""
+    return store(shareable_actions(read_actions(spark, data_dir), secrets.token_bytes(32)), source_table(spark, data_dir, "shareable_actions"))
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected events of each category in the coming week; the method's errors on the last stored week are stored beside it."""
+    expected, errors = forecast_demand(read_daily_counts(spark, data_dir))
+    store(errors, source_table(spark, data_dir, "demand_forecast_errors"))
+    return store(expected, source_table(spark, data_dir, "demand_forecast"))

@@ -162,3 +162,22 @@ t AS (
 SELECT strftime(landed_at, '%Y-%m-%d') AS landing_date, count(*) AS files, count(m) AS timed_files, median(m) AS median_minutes,
   max(m) AS max_minutes, first(file_name ORDER BY m DESC NULLS LAST, file_name) FILTER (WHERE m IS NOT NULL) AS latest_file
 FROM files GROUP BY landing_date"""
+
+
+def _mended(i: int) -> str:
+    """A number field without outer spaces, full-width digits and a final point with zeros."""
+    return f"regexp_replace(translate(trim(f[{i}], ' '), '\uff10\uff11\uff12\uff13\uff14\uff15\uff16\uff17\uff18\uff19', '0123456789'), '[.]0+$', '')"
+
+
+_HEADER = "['date', 'user_id', 'session_id', 'page_id', 'action_time', 'search_keyword', 'click_category_id', 'click_product_id', 'order_category_ids', 'order_product_ids', 'pay_category_ids', 'pay_product_ids', 'city_id']"
+
+REPAIR_REJECTED_FILES_SQL = f"""WITH {_CHECKED}, m AS (
+  SELECT file_name, line_no, landed_at, reason IS NOT NULL AS repaired, len(f) AS k,
+    [{', '.join(_mended(i) if i in (2, 4, 7, 8, 13) else f'f[{i}]' for i in range(1, 14))}] AS f
+  FROM checked
+  WHERE file_name IN (SELECT file_name FROM checked WHERE reason IS NOT NULL)
+    AND NOT regexp_full_match(regexp_replace(line, '\\r$', ''), ' *') AND f[1:13] <> {_HEADER}
+), beyond AS (SELECT file_name FROM m WHERE k < 13 OR NOT ({' AND '.join(_num_ok(i) for i in (2, 4, 7, 8, 13))}))
+SELECT file_name, line_no, f[1], CAST(f[2] AS BIGINT), f[3], CAST(f[4] AS BIGINT), f[5], f[6], CAST(f[7] AS BIGINT), CAST(f[8] AS BIGINT),
+  f[9], f[10], f[11], f[12], CAST(f[13] AS BIGINT), landed_at, repaired
+FROM m WHERE file_name NOT IN (FROM beyond)"""

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpath.operators import approx
+from clickpath.operators import approx, baskets
 from clickpath.operators import categories as cat
-from clickpath.operators import crawlers, graph, models, recommend, trends, users
+from clickpath.operators import crawlers, graph, models, recommend, removal, trends, users
 from clickpath.operators import pageflow as pf
 from clickpath.operators import profile as prof
 from clickpath.operators import sessions as ses
@@ -350,3 +350,18 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawler_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that behave like crawlers, so that reports can leave them out."""
     return crawlers.crawler_sessions(read_actions(spark, data_dir))
+
+
+def user_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paying users scored by how recently, how often and how much they paid."""
+    return users.user_value_scores(read_actions(spark, data_dir))
+
+
+def order_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that are ordered together, and how much more often than by chance."""
+    return baskets.order_product_rules(read_actions(spark, data_dir))
+
+
+def page_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of payments that would be lost if everyone who reaches a page left."""
+    return removal.page_removal_effects(read_actions(spark, data_dir))

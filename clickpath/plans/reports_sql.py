@@ -567,3 +567,35 @@ SELECT count_date, category_id, action_type, coalesce(s.n, 0) AS stored_n, coale
 FROM stored s FULL JOIN log l USING (count_date, category_id, action_type)
 WHERE count_date IN (SELECT count_date FROM stored) AND count_date IN (SELECT count_date FROM log)
   AND coalesce(s.n, 0) <> coalesce(l.n, 0)"""
+
+USER_VALUE_SCORES_SQL = f"""
+WITH typed AS (SELECT *, {_TYPE} AS action_type FROM user_visit_action), u AS (
+  SELECT user_id, max(date) AS last_pay_date, count(*) AS payments,
+    CAST(sum(CASE WHEN pay_product_ids IS NULL OR pay_product_ids = 'null' THEN 0 ELSE len({_split('pay_product_ids')}) END) AS BIGINT) AS paid_items
+  FROM typed WHERE action_type = 'pay' GROUP BY user_id
+)
+SELECT *,
+  1 + 5 * (rank() OVER (ORDER BY last_pay_date) - 1) // count(*) OVER () AS recency_score,
+  1 + 5 * (rank() OVER (ORDER BY payments) - 1) // count(*) OVER () AS frequency_score,
+  1 + 5 * (rank() OVER (ORDER BY paid_items) - 1) // count(*) OVER () AS volume_score
+FROM u"""
+
+ORDER_PRODUCT_RULES_SQL = f"""
+WITH typed AS (SELECT DISTINCT *, {_TYPE} AS action_type FROM user_visit_action), b AS (
+  SELECT row_number() OVER () AS id, list_distinct({_split('order_product_ids')}) AS ids
+  FROM typed WHERE action_type = 'order' AND order_product_ids <> 'null'
+), total AS (SELECT count(*) AS n FROM b WHERE len(ids) > 0
+), i AS (SELECT id, unnest(ids) AS p FROM b
+), one AS (SELECT [p] AS s, count(*) AS n FROM i GROUP BY p
+), two AS (SELECT [x.p, y.p] AS s, count(*) AS n FROM i x JOIN i y ON x.id = y.id AND x.p < y.p GROUP BY x.p, y.p
+), three AS (
+  SELECT [x.p, y.p, z.p] AS s, count(*) AS n FROM i x JOIN i y ON x.id = y.id AND x.p < y.p JOIN i z ON y.id = z.id AND y.p < z.p
+  GROUP BY x.p, y.p, z.p
+), sets AS (
+  SELECT * FROM (FROM one UNION ALL FROM two UNION ALL FROM three) WHERE n >= 2 AND 10000 * n >= (SELECT n FROM total)
+), rules AS (
+  SELECT list_filter(s, lambda x: x <> c) AS a, c, n FROM (SELECT s, n, unnest(s) AS c FROM sets WHERE len(s) > 1)
+)
+SELECT array_to_string(r.a, ',') AS antecedent, r.c AS consequent, r.n AS baskets, r.n / w.n AS confidence,
+  r.n / w.n / (o.n / (SELECT n FROM total)) AS lift
+FROM rules r JOIN sets w ON w.s = r.a JOIN sets o ON o.s = [r.c]"""

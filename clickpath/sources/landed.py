@@ -92,6 +92,24 @@ def rejected_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def mend_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no", "landed_at")) -> DataFrame:
+    """Lines with small faults mended: ``keep``, ``line``, ``reason`` (NULL if it is valid now) and ``repaired`` (it was not before).
+
+    Blank lines and headers are dropped. In the integer fields, spaces around the number go, full-width digits become ASCII
+    digits, and a final point with zeros goes. Nothing else is changed.
+    """
+    header = [name for name, _ in LINE_FIELDS]
+    f = F.col("_f")
+    wanted = ~_clean(F.col("line")).rlike(r"^ *\z") & (F.slice(f, 1, N_FIELDS) != F.array(*[F.lit(name) for name in header]))
+    digits = "".join(chr(0xFF10 + i) for i in range(10))
+    mended = [F.regexp_replace(F.translate(F.trim(F.get(f, i)), digits, "0123456789"), r"[.]0+\z", "") if name in NUMERIC_FIELDS else F.get(f, i) for i, name in enumerate(header)]
+    # The carriage return stands for the one removed before; a second one is part of the last field.
+    line = F.concat(F.array_join(F.concat(F.array(*mended), F.slice(f, N_FIELDS + 1, F.size(f))), "\t"), F.lit("\r"))
+    rows = lines.withColumn("_f", _fields(F.col("line"))).where(wanted)
+    rows = rows.select(*keep, F.when(F.size(f) >= N_FIELDS, line).otherwise(F.col("line")).alias("line"), _reason(F.col("line")).isNotNull().alias("repaired"))
+    return check_lines(rows)
+
+
 def typed_lines(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """Lines that are known to be valid, typed by position."""
     f = _fields(F.col("line"))

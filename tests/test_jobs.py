@@ -96,3 +96,28 @@ def test_reports_over_text_logs(spark, tmp_path):
     printed = lambda name: [r.value for r in spark.read.text(str(tmp_path / "out" / name)).collect()]
     assert printed("categories_text") == ["CategoryCountInfo(7,6000,0,0)"]
     assert len(printed("sessions_text")) == 1 and sorted(printed("conversion_text"))[0] == "1-2=1.0"
+
+
+def test_small_faults_are_mended_and_other_files_stay_out(spark, tmp_path):
+    """Landed lines made up for the test, with a header, spaces, full-width digits and line ends."""
+    from clickpath.schema import LINE_FIELDS
+
+    def line(user, city="1"):
+        return "\t".join(["2024-01-01", user, "s1", "1", " 10:00", "null", "5", "6", "null", "null", "null", "null", city])
+
+    files = {
+        "good": [line("1")],
+        "small": ["\t".join(name for name, _ in LINE_FIELDS), line(" ５.0"), "  ", line("7", "3 \r"), line("8") + "\tmore "],
+        "large": [line("1"), line("5.5"), "short"],
+        "ends": [line("1", "3\r\r")],
+    }
+    landing = datetime.datetime(2024, 1, 1)
+    lines = spark.createDataFrame([(f, i + 1, text, landing) for f, texts in files.items() for i, text in enumerate(texts)], LANDED)
+    paths = [str(tmp_path / name) for name in ("table", "rejected", "quarantine", "beyond", "mended")]
+    jobs.ingest_landed(lines, *paths[:3])
+    for _ in range(2):
+        got = sorted((r.line_no, r.user_id, r.city_id, r.action_time, r.repaired) for r in jobs.repair_landed(lines, paths[0], *paths[3:]).collect())
+        assert got == [(2, 5, 1, " 10:00", True), (4, 7, 3, " 10:00", True), (5, 8, 1, " 10:00", False)]
+        stored = spark.read.parquet(paths[0]).where("file_name IS NOT NULL").groupBy("file_name").count()
+        assert {tuple(r) for r in stored.collect()} == {("good", 1), ("small", 3)}
+    assert {tuple(r) for r in spark.read.parquet(paths[3]).collect()} == {("large", 2), ("ends", 1)}

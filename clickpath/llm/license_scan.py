@@ -76,16 +76,20 @@ def _best_stretch(pairs: Column, notice: Column) -> Column:
     """The stretch of a text nearest to a notice: struct of dice, n (pairs of the notice), license, first and last."""
     places = F.filter(F.transform(pairs, lambda p, i: F.when(F.array_contains(notice["pairs"], p), i)), lambda i: i.isNotNull())
 
-    def measured(first: Column, place: Column) -> Column:
-        near = F.filter(F.slice(places, place + 1, notice["n"]), lambda i: i < first + notice["n"])
-        return F.struct(first.alias("first"), F.array_max(near).alias("last"))
-
     def rated(s: Column) -> Column:
         stretch = F.array_distinct(F.slice(pairs, s["first"] + 1, s["last"] - s["first"] + 1))
         dice = 2 * F.size(F.array_intersect(stretch, notice["pairs"])) / (F.size(stretch) + notice["n"])
         return F.struct(dice.alias("dice"), notice["n"].alias("n"), notice["license"].alias("license"), s["first"].alias("first"), s["last"].alias("last"))
 
-    return F.array_max(F.transform(F.transform(places, measured), rated))
+    def nearest(known: Column) -> Column:
+        def measured(first: Column, place: Column) -> Column:
+            near = F.filter(F.slice(known, place + 1, notice["n"]), lambda i: i < first + notice["n"])
+            return F.struct(first.alias("first"), F.array_max(near).alias("last"))
+
+        return F.array_max(F.transform(F.transform(known, measured), rated))
+
+    # As the argument of a lambda, the places are found once, not again for each of them.
+    return F.transform(F.array(places), nearest)[0]
 
 
 def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min_dice: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -8,8 +8,9 @@ restart continues rather than repeats:
 * transitions keep their per-session state as tables, because a late row must
   be put back into its session's time order, which a fixed-size state cannot
   do;
-* ingest commits each landed file as one partition overwrite;
-* hourly clicks use an event-time watermark with a one-hour delay.
+* ingest commits each batch of whole landed files as one folder;
+* hourly clicks follow an event-time watermark with a one-hour delay, which moves with every landing, also
+  inside a batch; the windows still open are kept as a table.
 
 ``foreachBatch`` sinks write one folder per batch id (``clickpath.streaming.state``):
 a replayed batch rewrites its own folder from the same input and state, so no
@@ -66,6 +67,8 @@ WINDOW_SCHEMA = T.StructType(
         T.StructField("closed", T.BooleanType()),
     ]
 )
+# ``latest`` is the greatest event time of a window.
+OPEN_SCHEMA = T.StructType(WINDOW_SCHEMA.fields[:3] + [T.StructField("latest", T.TimestampType())])
 
 
 def action_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -77,13 +80,13 @@ def action_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1
     )
 
 
-def landed_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed lines (file_name, line_no, line, landed_at) from Parquet files in ``source_dir``."""
-    return (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+def landed_line_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed lines (file_name, line_no, line, landed_at) from Parquet files in ``source_dir``.
+
+    A batch takes in all that has landed since the one before, so the number of batches does not
+    follow the number of files, and lines that landed together stay together.
+    """
+    return spark.readStream.schema(LANDED_SCHEMA).parquet(source_dir)
 
 
 def _drain(writer) -> None:
@@ -262,7 +265,7 @@ def run_ingest(
 ) -> DataFrame:
     """Load landed files as they arrive; each file is committed whole or not at all.
 
-    A batch holds whole landed files (the source reads one file per batch).
+    A batch holds all files that landed since the one before, each of them whole.
     Its valid files are appended to the typed table as the batch's folder, and
     its malformed lines go to the quarantine table. The stream's checkpoint
     records which files were committed, so a restart resumes after them.
@@ -282,83 +285,73 @@ def run_ingest(
 
 # ---------------------------------------------------------------- hourly clicks with a watermark
 
-def hourly_clicks(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Clicks per clock hour and category from landed lines, late lines dropped.
 
-    Lines are judged one by one (a malformed line is skipped, its file's other
-    lines count). The watermark trails the greatest event time seen in earlier
-    batches by ``delay``, clicks or not; a line whose hour ended at or before it is dropped.
-    Lines without a click are counted under category -1, so that they move the watermark.
+def landing_counts(lines: DataFrame) -> DataFrame:
+    """Lines per landing, clock hour and category, with the greatest event time of each: landed_at and ``OPEN_SCHEMA``.
+
+    Lines are judged one by one (a malformed line is skipped, its file's other lines count).
+    Lines without a click are counted under category -1, since they move the watermark too.
     """
-    parsed = landed.parse_lines(lines, keep=("file_name", "line_no"))
-    clicks = (
-        parsed.where(F.col("reason").isNull())
-        .select(F.col("click_category_id").cast("string").alias("category_id"), event_time().alias("event_time"))
-        .where(F.col("event_time").isNotNull())
-    )
-    return (
-        clicks.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", "1 hour"), "category_id")
-        .agg(F.count("*").alias("clicks"))
-        .select(F.col("window.start").alias("window_start"), "category_id", "clicks")
-    )
+    valid = landed.typed_lines(landed.check_lines(lines).where(F.col("reason").isNull()), keep=("landed_at",))
+    # A time is costly to read: the text is taken out of its line once, and lines without a time are left out after grouping.
+    time = F.get(F.transform(F.array("action_time"), event_time), 0)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(time) / 3600) * 3600)
+    counts = valid.groupBy("landed_at", hour.alias("window_start"), F.col("click_category_id").cast("string").alias("category_id"))
+    return counts.agg(F.count("*").alias("clicks"), F.max(time).alias("latest")).where(F.col("window_start").isNotNull())
 
 
-def _closed_windows(root: str):
-    """foreachBatch body for append mode: the windows that this batch's watermark closed, under its id.
+def hourly_clicks(counts: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Lines per clock hour and category from ``landing_counts``, late lines dropped: ``OPEN_SCHEMA`` and closed.
 
-    Spark hands over each window once, when it is final. Windows without a click are left out here, where
-    Spark cannot move the filter in front of the watermark.
+    Lines that landed together share a watermark: the greatest event time of all earlier landings, clicks or not,
+    less ``delay``. Lines whose hour ended at or before it are dropped. Windows that earlier batches left open come
+    without ``landed_at``, as the first landing. They hold the greatest event time so far, since its own hour is still open.
+    ``closed`` tells which windows are final after the last landing.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        clicked = batch.where(F.col("category_id") != str(NO_CLICK))
-        clicked.withColumn("closed", F.lit(True)).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+    def ended(latest: str):
+        return F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.col(latest) - F.expr(f"INTERVAL {delay}")
 
-    return apply
+    earlier = Window.orderBy(F.asc_nulls_first("_landed")).rowsBetween(Window.unboundedPreceding, -1)  # one row for each landing
+    landings = counts.groupBy(F.col("landed_at").alias("_landed")).agg(F.max("latest").alias("_latest"))
+    landings = landings.select("_landed", F.max("_latest").over(earlier).alias("_before"))
+    in_time = counts.join(landings, F.col("landed_at").eqNullSafe(F.col("_landed"))).where(F.col("_before").isNull() | ~ended("_before"))
+    windows = in_time.groupBy("window_start", "category_id").agg(F.sum("clicks").alias("clicks"), F.max("latest").alias("latest"))
+    newest = counts.agg(F.max("latest").alias("_newest"))
+    return windows.crossJoin(F.broadcast(newest)).withColumn("closed", ended("_newest")).drop("_newest")
 
 
-def open_windows(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
-    """Windows that are still counting, read from the state that the stream's last batch committed."""
-    if not state.exists(spark, f"{checkpoint_dir}/state"):
-        return spark.createDataFrame([], WINDOW_SCHEMA)
-    kept = spark.read.format("statestore").load(checkpoint_dir)
-    kept = kept.select(
-        F.col("key.window.start").alias("window_start"),
-        F.col("key.category_id").alias("category_id"),
-        F.col("value.count").alias("clicks"),
-        F.lit(False).alias("closed"),
-    )
-    return kept.where(F.col("category_id") != str(NO_CLICK))
+def _window_batch(root: str):
+    """foreachBatch body: windows that this batch closed are written once, under its id; the others are the next batch's state."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = state.read_version(spark, f"{root}/open", state.latest_below(spark, f"{root}/open", batch_id), OPEN_SCHEMA)
+        counts = landing_counts(batch).unionByName(before.withColumn("landed_at", F.lit(None).cast("timestamp"))).persist()
+        windows = hourly_clicks(counts)
+        clicked = windows.where(F.col("closed") & (F.col("category_id") != str(NO_CLICK)))
+        clicked.select(*WINDOW_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{root}/closed/batch={batch_id}")
+        state.write_version(windows.where(~F.col("closed")).select(*OPEN_SCHEMA.fieldNames()), f"{root}/open", batch_id)
+        counts.unpersist()
+
+    return apply
 
 
 def run_hourly_clicks(spark: SparkSession, source_dir: str, checkpoint_dir: str, result_root: str) -> DataFrame:
-    """Hourly clicks per category as landed files arrive, one file per batch.
+    """Hourly clicks per category as landed files arrive, however many landings a batch takes in.
 
     A window is written once, as soon as the watermark passes its end. The windows still open
-    when the input ends follow from the stream's state, with ``closed`` false; they stay in the
+    when the input ends follow from the last batch's state, with ``closed`` false; they stay in the
     state, so a later run goes on counting them.
     """
-    # With a single stateful operator, late lines are judged against the
-    # watermark of the batch itself (the greatest event time of all earlier
-    # batches minus the delay), not the one before it.
-    key = "spark.sql.streaming.statefulOperator.allowMultiple"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        _drain(
-            hourly_clicks(landed_line_stream(spark, source_dir))
-            .writeStream.outputMode("append")
-            .option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(_closed_windows(result_root))
-        )
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-    still_open = open_windows(spark, checkpoint_dir)
-    if not state.exists(spark, result_root):
+    _drain(
+        landed_line_stream(spark, source_dir)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(_window_batch(result_root))
+    )
+    still_open = state.read_latest(spark, f"{result_root}/open", OPEN_SCHEMA).where(F.col("category_id") != str(NO_CLICK))
+    still_open = still_open.withColumn("closed", F.lit(False)).select(*WINDOW_SCHEMA.fieldNames())
+    if not state.exists(spark, f"{result_root}/closed"):
         return still_open
-    closed = spark.read.schema(WINDOW_SCHEMA).option("recursiveFileLookup", "true").parquet(result_root)
+    closed = spark.read.schema(WINDOW_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{result_root}/closed")
     return closed.unionByName(still_open)

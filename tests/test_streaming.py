@@ -135,3 +135,17 @@ def test_hourly_clicks_drop_lines_behind_the_watermark(spark):
     assert rows(run()) == want
     # Nothing new has landed: no window is written again.
     assert rows(run()) == want
+
+
+def test_landings_of_one_batch_keep_their_own_watermarks(spark):
+    root = tempfile.mkdtemp(prefix="hourly-")
+    t0 = datetime.datetime(2024, 1, 2)
+    texts = [
+        [line(1, "2024-01-01 10:10:00", 3), line(1, "2024-01-01 12:30:00", -1)],
+        # The watermark is now 11:30, so the line of 10:50 is late although its batch is the first.
+        [line(1, "2024-01-01 10:50:00", 3), line(1, "2024-01-01 11:10:00", 3)],
+    ]
+    parts = [lines_df(spark, f"f{i}.log", t, t0 + datetime.timedelta(hours=i)) for i, t in enumerate(texts)]
+    land_rows(parts[1].unionByName(parts[0]), os.path.join(root, "landing"), 0)
+    got = jobs.run_hourly_clicks(spark, root + "/landing/*", os.path.join(root, "cp"), os.path.join(root, "out"))
+    assert rows(got) == [(datetime.datetime(2024, 1, 1, h), "3", 1, h == 10) for h in (10, 11)]

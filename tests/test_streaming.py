@@ -149,3 +149,13 @@ def test_landings_of_one_batch_keep_their_own_watermarks(spark):
     land_rows(parts[1].unionByName(parts[0]), os.path.join(root, "landing"), 0)
     got = jobs.run_hourly_clicks(spark, root + "/landing/*", os.path.join(root, "cp"), os.path.join(root, "out"))
     assert rows(got) == [(datetime.datetime(2024, 1, 1, h), "3", 1, h == 10) for h in (10, 11)]
+
+
+def test_ingest_commits_all_landed_files_at_once(spark):
+    root = tempfile.mkdtemp(prefix="ingest-")
+    for i in range(3):
+        df = lines_df(spark, f"f{i}.log", [line(i, "2024-01-01 10:00:00", 3)], datetime.datetime(2024, 1, 1, 12 + i))
+        land_rows(df, os.path.join(root, "landing"), i)
+    got = jobs.run_ingest(spark, root + "/landing/*", os.path.join(root, "cp"), os.path.join(root, "t"), os.path.join(root, "q"))
+    assert rows(got.select("file_name", "page_id")) == [(f"f{i}.log", i) for i in range(3)]
+    assert [d for d in os.listdir(os.path.join(root, "t")) if d.startswith("batch=")] == ["batch=0"]

@@ -137,9 +137,14 @@ def repair_landed(lines: DataFrame, table_path: str, rejected_path: str, mended_
     return loaded.join(mended.select("file_name", "line_no", "repaired"), ["file_name", "line_no"]).select(*LOADED_COLUMNS, "repaired")
 
 
-def deduplicate(actions: DataFrame, path: str) -> DataFrame:
-    """Keep one copy of rows equal in every column and store the cleaned log."""
-    return store(actions.distinct(), path)
+def deduplicate(actions: DataFrame, path: str, task_rows: int = 250_000) -> DataFrame:
+    """Keep one copy of rows equal in every column and store the cleaned log.
+
+    Rows are dealt to tasks of about ``task_rows`` before copies are looked for, so what a task holds
+    in memory follows neither the log's size nor the size of its files.
+    """
+    tasks = max(actions.count() // task_rows + 1, actions.sparkSession.sparkContext.defaultParallelism)
+    return store(actions.repartition(tasks, *actions.columns).distinct(), path)
 
 
 def upsert_daily_counts(actions: DataFrame, stored: DataFrame, path: str) -> DataFrame:

@@ -121,3 +121,10 @@ def test_small_faults_are_mended_and_other_files_stay_out(spark, tmp_path):
         stored = spark.read.parquet(paths[0]).where("file_name IS NOT NULL").groupBy("file_name").count()
         assert {tuple(r) for r in stored.collect()} == {("good", 1), ("small", 3)}
     assert {tuple(r) for r in spark.read.parquet(paths[3]).collect()} == {("large", 2), ("ends", 1)}
+
+
+def test_copies_are_dropped_in_tasks_of_bounded_size(spark, tmp_path):
+    log = spark.range(4000).selectExpr("id % 2000 AS seq", "id % 7 AS page_id", "id % 2000 % 3 AS city_id").coalesce(1)
+    stored = jobs.deduplicate(log, str(tmp_path / "log"), task_rows=100)
+    assert sorted(map(tuple, stored.collect())) == sorted(set(map(tuple, log.collect())))
+    assert len(list((tmp_path / "log").glob("part-*"))) >= 40

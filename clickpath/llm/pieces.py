@@ -51,6 +51,8 @@ from clickpath.llm.textarrays import (
 SHARD_BYTES = 3_000_000
 # Compressed payloads are sent when this much text has gathered in a task.
 FLUSH_BYTES = 48_000_000
+# Of zstd. Pieces are most of what is shuffled; higher levels take much longer and save little more.
+LEVEL = 5
 # Texts travel about this many times inside pieces.
 SPREAD = 3.5
 NO_ID = np.iinfo(np.int64).min
@@ -77,7 +79,7 @@ class Units:
 def pack(**arrays: np.ndarray) -> bytes:
     """Arrays as compressed bytes."""
     raw = pickle.dumps(arrays, protocol=5)
-    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", compression_level=1).compress(raw, asbytes=True)
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", compression_level=LEVEL).compress(raw, asbytes=True)
 
 
 def unpack(payload: bytes) -> dict[str, np.ndarray]:
@@ -140,8 +142,9 @@ def ids_of(batch: pa.RecordBatch, column: int = 0) -> np.ndarray:
 def cut_pieces(docs: DataFrame, doc_id: str, text: str, units: Units, shards: int) -> DataFrame:
     """Payloads of text pieces by shard.
 
-    Arrays of a payload: id, at (first window), count (windows), size (bytes;
-    0 for a piece known to repeat one of a smaller id) and text.
+    Arrays of a payload: id, at (first window), count (windows), more (bytes less
+    windows, which is the same for most pieces of bytes and so takes no room) and text. A piece
+    known to repeat one of a smaller id has no bytes.
     """
 
     def run(batches):
@@ -176,7 +179,7 @@ def cut_pieces(docs: DataFrame, doc_id: str, text: str, units: Units, shards: in
                 id=ids[owner],
                 at=(first - at[owner]).astype(np.int32),
                 count=(last - first + 1).astype(np.int32),
-                size=size.astype(np.int32),
+                more=(size - (last - first + 1)).astype(np.int32),
             )
             if out.bytes > FLUSH_BYTES:
                 yield from out.flush()
@@ -195,9 +198,10 @@ def find_in_shards(pieces: DataFrame, units: Units, find: Callable, shards: int)
 
     def run(table: pa.Table) -> pa.Table:
         all_pieces = join_payloads(table.column("payload").to_pylist())
-        known = all_pieces["size"] == 0
         ids, at, count = all_pieces["id"], all_pieces["at"].astype(np.int64), all_pieces["count"].astype(np.int64)
-        offsets = np.concatenate(([0], np.cumsum(all_pieces["size"][~known], dtype=np.int64)))
+        size = count + all_pieces["more"]
+        known = size == 0
+        offsets = np.concatenate(([0], np.cumsum(size[~known])))
         flags = find(all_pieces["text"], offsets, ids[~known])
         hit = np.flatnonzero(flags)
         until = np.cumsum(count[~known])

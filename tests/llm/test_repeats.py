@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from clickpath.llm.pieces import Units, cut_pieces
 from clickpath.llm.phrase_dedup import remove_repeated_passages
 from clickpath.llm.suffix_dedup import remove_repeated_strings
 
@@ -74,3 +75,14 @@ def test_empty_table_and_null_ids(spark, remove):
     text = " ".join(f"w{i}" for i in range(60))
     rows = remove(spark.createDataFrame([(None, text), (1, text), (1, text), (2, None)], schema)).collect()
     assert sorted((r.doc_id is None, r.doc_id or 0, len(r.kept)) for r in rows) == [(False, 1, 0), (False, 1, 0), (False, 2, 0), (True, 0, len(text))]
+
+
+def test_pieces_of_text_travel_small(spark):
+    # Sentences of random words, made up for the test.
+    dice = random.Random(5)
+    words = ["".join(dice.choices("etaoinshrdlucm", k=dice.randint(2, 9))) for _ in range(2000)]
+    texts = [(i, " ".join(dice.choices(words, k=300))) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    sent = cut_pieces(docs, "doc_id", "text", Units(words=False, window=50, gram=12), 1)
+    share = sum(len(r.payload) for r in sent.collect()) / sum(len(t) for _, t in texts)
+    assert share < 0.7

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from clickpath.llm.pieces import Units, cut_pieces
 from clickpath.llm.phrase_dedup import remove_repeated_passages
-from clickpath.llm.suffix_dedup import remove_repeated_strings
+from clickpath.llm.suffix_dedup import may_repeat, remove_repeated_strings
 
 
 def brute(texts, width, words):
@@ -86,3 +87,16 @@ def test_pieces_of_text_travel_small(spark):
     sent = cut_pieces(docs, "doc_id", "text", Units(words=False, window=50, gram=12), 1)
     share = sum(len(r.payload) for r in sent.collect()) / sum(len(t) for _, t in texts)
     assert share < 0.7
+
+
+def test_only_texts_with_more_than_a_phrase_in_common_are_searched():
+    # Random letters, made up for the test. All texts hold one phrase; the last two have a whole window in common.
+    dice = random.Random(3)
+    letters = lambda n: bytes(dice.choices(range(97, 123), k=n))
+    phrase, window = letters(20), letters(50)
+    texts = [letters(30) + phrase + letters(30) for _ in range(20)] + [window, window]
+    offsets = np.append(0, np.cumsum([len(t) for t in texts]))
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    assert may_repeat(data, offsets, np.arange(22), 50, 12).tolist() == [False] * 20 + [True] * 2
+    assert not may_repeat(data, offsets, np.zeros(22, np.int64), 50, 12).any()
+    assert not len(may_repeat(data[:0], offsets[:1], np.zeros(0, np.int64), 50, 12))

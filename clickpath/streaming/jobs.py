@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from clickpath.functions.actions import event_time
 from clickpath.operators.categories import category_action_counts, category_events, count_by_type, rank_categories
 from clickpath.operators.pageflow import count_transitions
+from clickpath.operators.sequence import HOUR_PREFIX
 from clickpath.schema import NO_CLICK, ACTION_SCHEMA, LANDED_SCHEMA
 from clickpath.sources import landed
 from clickpath.streaming import state
@@ -153,67 +154,50 @@ def run_top_categories(
 # ---------------------------------------------------------------- transitions with late rows
 
 
-def _transition_batch(root: str):
+def _transition_batch(root: str, task_rows: int = 250_000):
     """foreachBatch body that keeps exact transition counts under late arrivals.
 
-    Per batch: for every session in the batch, take its earliest new row
-    (action_time, then seq); the stored rows of that session from the one just
-    before it onwards form the region the new rows can change. The counts
-    change by pairs(region + new rows) - pairs(region); pairs before the region
-    are untouched, so in-order arrivals make the region one row.
-
-    The stored rows are partitioned by arrival batch and by day (the date
-    prefix of action_time, which orders like the text). A batch reads only the
-    days from its earliest new row on; the row before a session's region, when
-    it lies on an earlier day, comes from a table with one last row per
-    session, day and batch instead of from all rows.
+    Sessions are cut into hourly pieces, as ``count_transitions`` does, so that a crawler's session is spread over many
+    tasks. New rows change the pairs inside their own pieces and those between a piece and its neighbours.
+    So the stored rows that matter are all rows of the pieces that got new ones, and of the session's other pieces
+    only the first and last. The counts change by pairs(stored + new) - pairs(stored); the inside of other
+    pieces is the same in both.
+
+    Rows are stored by arrival batch and day (the date prefix of action_time), and a batch reads only the days
+    it has rows of. First and last rows are a table of their own. New rows are dealt by time to tasks of
+    about ``task_rows``.
     """
     rows_root = f"{root}/rows"
-    tails_root = f"{root}/day_tails"
-    key = F.struct("action_time", "seq")
-    last_row = F.max(F.struct("action_time", "seq", "page_id")).alias("p")
+    ends_root = f"{root}/piece_ends"
+    piece = ["session_id", "piece"]
 
     def stored(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
         if not state.exists(spark, path):
-            return spark.createDataFrame([], SEEN_ROW_SCHEMA)
-        return (
-            spark.read.schema(SEEN_ROW_SCHEMA)
-            .option("basePath", path)
-            .parquet(path)
-            .where(F.col("batch") < batch_id)
-        )
+            rows = spark.createDataFrame([], SEEN_ROW_SCHEMA)
+        else:
+            rows = spark.read.schema(SEEN_ROW_SCHEMA).option("basePath", path).parquet(path).where(F.col("batch") < batch_id)
+        return rows.withColumn("piece", F.substring("action_time", 1, HOUR_PREFIX))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.select("session_id", "action_time", "seq", "page_id").withColumn(
-            "day", F.concat(F.lit("d"), F.substring("action_time", 1, 10))
+        new = batch.select("session_id", "action_time", "seq", "page_id").withColumns(
+            {"day": F.concat(F.lit("d"), F.substring("action_time", 1, 10)), "piece": F.substring("action_time", 1, HOUR_PREFIX)}
         )
-        if new.isEmpty():
+        n = new.count()
+        if not n:
             return
+        new = new.repartitionByRange(n // task_rows + 1, "action_time", "session_id", "seq").persist()
         prev_counts = state.read_version(
             spark, f"{root}/counts", state.latest_below(spark, f"{root}/counts", batch_id), TRANSITION_SCHEMA
         )
-        first_new = new.groupBy("session_id").agg(F.min(key).alias("lo"))
-        min_day = first_new.agg(F.min(F.concat(F.lit("d"), F.substring("lo.action_time", 1, 10)))).first()[0]
-
-        recent = stored(spark, rows_root, batch_id).where(F.col("day") >= min_day)
-        touched = recent.drop("batch", "day").join(first_new, "session_id")
-        recent_before = touched.where(key < F.col("lo")).groupBy("session_id").agg(last_row)
-        missing = first_new.join(recent_before, "session_id", "left_anti").select("session_id")
-        older_before = (
-            stored(spark, tails_root, batch_id)
-            .where(F.col("day") < min_day)
-            .join(missing, "session_id", "left_semi")
-            .groupBy("session_id")
-            .agg(last_row)
-        )
-        before = recent_before.unionByName(older_before).select(
-            "session_id", "p.action_time", "p.seq", "p.page_id"
-        )
-        region = touched.where(key >= F.col("lo")).drop("lo").unionByName(before)
-        fresh = new.drop("day")
-        plus = count_transitions(region.unionByName(fresh))
-        minus = count_transitions(region).withColumn("transitions", -F.col("transitions"))
+        days = [r.day for r in new.select("day").distinct().collect()]
+        touched = new.select(*piece).distinct()
+        inside = stored(spark, rows_root, batch_id).where(F.col("day").isin(days)).join(touched, piece, "left_semi")
+        others = stored(spark, ends_root, batch_id).join(touched.select("session_id").distinct(), "session_id", "left_semi")
+        columns = ["session_id", "action_time", "seq", "page_id"]
+        known = inside.select(*columns).unionByName(others.join(touched, piece, "left_anti").select(*columns))
+        plus = count_transitions(known.unionByName(new.select(*columns)))
+        minus = count_transitions(known).withColumn("transitions", -F.col("transitions"))
         merged = (
             prev_counts.unionByName(plus)
             .unionByName(minus)
@@ -222,11 +206,11 @@ def _transition_batch(root: str):
             .where(F.col("transitions") != 0)
         )
         state.write_version(merged, f"{root}/counts", batch_id)
-        new.write.mode("overwrite").partitionBy("day").parquet(f"{rows_root}/batch={batch_id}")
-        tails = new.groupBy("session_id", "day").agg(last_row).select(
-            "session_id", "p.action_time", "p.seq", "p.page_id", "day"
-        )
-        tails.write.mode("overwrite").partitionBy("day").parquet(f"{tails_root}/batch={batch_id}")
+        new.drop("piece").write.mode("overwrite").partitionBy("day").parquet(f"{rows_root}/batch={batch_id}")
+        row = F.struct("action_time", "seq", "page_id")
+        ends = new.groupBy(*piece).agg(F.array_distinct(F.array(F.min(row), F.max(row))).alias("ends"))
+        ends.select("session_id", F.inline("ends")).write.mode("overwrite").parquet(f"{ends_root}/batch={batch_id}")
+        new.unpersist()
 
     return apply
 

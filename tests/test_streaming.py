@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import random
 import tempfile
 
 from builders import action, actions_df
@@ -11,7 +12,7 @@ from builders import action, actions_df
 from clickpath.operators import categories as cat
 from clickpath.operators import pageflow as pf
 from clickpath.sources import landed
-from clickpath.streaming import jobs
+from clickpath.streaming import jobs, state
 
 
 def land_rows(df, folder, part):
@@ -72,6 +73,21 @@ def test_transitions_place_late_rows_by_time(spark):
     assert rows(got) == rows(pf.transition_counts(pf.page_transitions(whole)))
 
 
+def test_a_session_of_many_late_rows_is_counted_in_small_tasks(spark):
+    # Made-up rows of three days in random order; nearly all are of one session.
+    dice = random.Random(4)
+    times = [f"2024-01-0{dice.randint(1, 3)} {dice.randint(8, 12):02d}:{dice.randint(0, 59):02d}:00" for _ in range(600)]
+    log = [action(i, session_id="s1" if i % 10 else "s2", page_id=dice.randint(1, 4), action_time=t) for i, t in enumerate(times)]
+    root = tempfile.mkdtemp(prefix="stream-")
+    add = jobs._transition_batch(root, task_rows=50)
+    for i, part in enumerate((log[:200], log[200:590], log[590:], log[590:])):
+        add(actions_df(spark, part).coalesce(1), min(i, 2))  # the last batch is replayed
+    got = state.read_latest(spark, f"{root}/counts", jobs.TRANSITION_SCHEMA)
+    assert rows(got) == rows(pf.transition_counts(pf.page_transitions(actions_df(spark, log))))
+    files = spark.read.parquet(f"{root}/rows").groupBy("_metadata.file_path").count()
+    assert max(r["count"] for r in files.collect()) <= 100
+
+
 def lines_df(spark, file_name, texts, landed_at):
     return spark.createDataFrame(
         [(file_name, i + 1, t, landed_at) for i, t in enumerate(texts)],

@@ -6,6 +6,7 @@ import random
 
 from builders import action, actions_df, data_dir
 
+from clickpath.operators import recommend
 from clickpath.operators.recommend import recommend_products, user_tastes
 from clickpath.sources.tables import read_actions
 
@@ -47,3 +48,21 @@ def test_users_who_only_look_get_popular_products_and_few_are_left_for_others(sp
     assert got == {(1, "6"), (2, "5"), (3, "5"), (3, "6")}
     assert recommend_products(actions_df(spark, rows[2:])).collect() == []
     assert recommend_products(actions_df(spark, [])).collect() == []
+
+
+def test_best_products_are_found_across_blocks_and_passed_on_without_clicked_ones(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "BLOCK", 16)
+    monkeypatch.setattr(recommend, "USERS_AT_ONCE", 5)
+    rng = random.Random(2)
+    vector = lambda: [float(rng.randint(-50, 50)), rng.random()]
+    # Made-up users; the first clicked everything, the second all but two products, the third nothing.
+    clicked = [list(range(50)), list(range(2, 50)), []] + [rng.sample(range(50), rng.randint(0, 45)) for _ in range(37)]
+    users, items = [(u, vector(), c) for u, c in enumerate(clicked)], [(i, vector()) for i in range(50)]
+    got = recommend.best_unclicked(
+        spark.createDataFrame(users, "user int, features array<float>, clicked array<int>"), spark.createDataFrame(items, "item int, features array<float>"), 4
+    )
+    want = []
+    for u, a, known in users:
+        fits = sorted((-(a[0] * b[0] + a[1] * b[1]), i) for i, b in items if i not in known)
+        want += [(u, rank, i) for rank, (_, i) in enumerate(fits[:4], 1)]
+    assert sorted((r.user, r["rank"], r.item) for r in got.collect()) == want
